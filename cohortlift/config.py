@@ -34,8 +34,8 @@ DEFAULT_NETWORK_ALIASES: tuple[tuple[str, str], ...] = (
     ("supersonic", "ironsource"),
 )
 
-# The nine top-revenue markets the original job reported on, and its platforms.
-REFERENCE_MARKETS: tuple[str, ...] = (
+# The nine top-revenue markets of the standard report, and its two platforms.
+STANDARD_MARKETS: tuple[str, ...] = (
     "United States",
     "Germany",
     "France",
@@ -46,7 +46,7 @@ REFERENCE_MARKETS: tuple[str, ...] = (
     "Switzerland",
     "Netherlands",
 )
-REFERENCE_PLATFORMS: tuple[str, ...] = ("Android", "iOS")
+STANDARD_PLATFORMS: tuple[str, ...] = ("Android", "iOS")
 
 
 @dataclass(frozen=True)
@@ -91,7 +91,7 @@ class LtvConfig:
     epsilon       added to installs in the ARPI denominator
     segment       grouping columns of every cohort figure
     alignment     'reference' books a returning user one day early for every
-                  cohort but a segment's first (the original rotation);
+                  cohort but a segment's first (the classic triangle rotation);
                   'calendar' books on the true day
     paid_only     count only paid users in installs and retention
     zero_fill     a matured revenue cell without purchases is 0, not NULL

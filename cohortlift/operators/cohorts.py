@@ -28,6 +28,7 @@ def cohort_cells(udays: DataFrame, keys: list[str], tmax: DataFrame, config: Ltv
                   (max_date - join_date < age) or while no net value entered
     paid_rev      the same for paid users
     maturity      max_date - join_date
+    first_cohort, newest_cohort   whether the cohort is its segment's earliest / latest
     Revenue is weighted by the fact-row multiplicities of ``profile_units``.
     """
     bucket = F.greatest(F.col("age"), F.lit(0))
@@ -43,11 +44,15 @@ def cohort_cells(udays: DataFrame, keys: list[str], tmax: DataFrame, config: Ltv
         F.sum(paid_net).alias("paid_net"),
         F.count(paid_net).alias("paid_n"),
     ).withColumnRenamed("age_bucket", "age")
-    cohorts = grouped.select(*keys, "join_date").distinct()
-    grid = cohorts.select(
+    # Every cohort has its install-day row at age 0, so the age-0 cells list the
+    # cohorts without a separate distinct.
+    grid = grouped.filter(F.col("age") == 0).select(
         *keys, "join_date", F.explode(F.sequence(F.lit(0), F.lit(config.horizon))).alias("age")
     )
     dense = grid.join(grouped, [*keys, "join_date", "age"], "left").crossJoin(F.broadcast(tmax))
+    # The segment-wide window comes first: its partitioning by the segment keys
+    # also serves the per-cohort running sums, so both share one exchange.
+    segment = Window.partitionBy(*keys)
     running = (
         Window.partitionBy(*keys, "join_date")
         .orderBy("age")
@@ -55,7 +60,12 @@ def cohort_cells(udays: DataFrame, keys: list[str], tmax: DataFrame, config: Ltv
     )
     maturity = F.datediff("max_date", "join_date")
     mature = maturity >= F.col("age")
-    return dense.select(
+    flagged = dense.select(
+        "*",
+        (F.col("join_date") == F.min("join_date").over(segment)).alias("first_cohort"),
+        (F.col("join_date") == F.max("join_date").over(segment)).alias("newest_cohort"),
+    )
+    return flagged.select(
         *keys,
         "join_date",
         F.col("age").cast("int").alias("age"),
@@ -67,6 +77,8 @@ def cohort_cells(udays: DataFrame, keys: list[str], tmax: DataFrame, config: Ltv
         .cast("decimal(38,2)")
         .alias("paid_rev"),
         maturity.alias("maturity"),
+        "first_cohort",
+        "newest_cohort",
     )
 
 
@@ -134,12 +146,11 @@ def retained_by_day(cells: DataFrame, keys: list[str], alignment: str = "referen
 
     active(c, k) for k >= 1 is booked on day c + k - o.  With
     ``alignment='reference'`` o is 0 for a segment's earliest cohort and 1 for
-    every other (the original job's one-day shift); with ``'calendar'`` o is
+    every other (the classic triangle rotation's one-day shift); with ``'calendar'`` o is
     always 0.  One row per segment and cohort date; 0 when nothing is booked.
     """
-    first = Window.partitionBy(*keys)
     if alignment == "reference":
-        offset = F.when(F.col("join_date") == F.min("join_date").over(first), 0).otherwise(1)
+        offset = F.when(F.col("first_cohort"), 0).otherwise(1)
     else:
         offset = F.lit(0)
     booked = (

@@ -5,19 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# A lookup is broadcast only when it has at most this many rows.
-MAX_BROADCAST_ROWS = 1_000_000
-
-
-def broadcast_if_small(df: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
-    """Mark ``df`` for broadcast after checking that it holds at most ``max_rows`` rows.
-
-    The check reads the (small) table once.  A larger table is returned
-    unmarked and the planner joins it with a shuffle instead.
-    """
-    if df.limit(max_rows + 1).count() <= max_rows:
-        return F.broadcast(df)
-    return df
+# Join strategy for the lookups is left to the planner: the country lookup
+# is a few dozen rows, so both the static size estimate and the runtime size
+# that adaptive execution measures fall far below the broadcast threshold,
+# and a lookup that grew past it would be joined with a shuffle instead.
 
 
 def country_code_pairs(countries: DataFrame) -> DataFrame:
@@ -49,9 +40,7 @@ def country_lookup_join(activity: DataFrame, countries: DataFrame) -> DataFrame:
     lower-case, unknown or NULL activity codes get a NULL name.  A row that
     matches two lookup rows appears once per match.
     """
-    lookup = broadcast_if_small(
-        countries.select(F.upper("country_code").alias("lookup_code"), "country_name")
-    )
+    lookup = countries.select(F.upper("country_code").alias("lookup_code"), "country_name")
     joined = activity.join(lookup, activity["country_code"] == lookup["lookup_code"], "left")
     return joined.select(
         "activity_date", "user_id", "join_date", activity["country_code"], "platform", "country_name"

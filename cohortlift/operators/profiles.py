@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from cohortlift.config import LtvConfig
 from cohortlift.functions.channels import normalize_channel
-from cohortlift.operators.lookups import broadcast_if_small, country_name_by_code
+from cohortlift.operators.lookups import country_name_by_code
 
 TOUCH_COLUMNS = ("campaign_name_id", "campaign_group_id", "campaign_name", "source_app", "creative")
 PROFILE_COLUMNS = (
@@ -72,7 +72,7 @@ def install_day_profile(activity: DataFrame, countries: DataFrame, config: LtvCo
         .select("user_id", "join_date", "pick.country_code", "pick.platform")
         .filter(F.col("join_date") >= F.lit(config.window_start))
     )
-    names = broadcast_if_small(country_name_by_code(countries))
+    names = country_name_by_code(countries)
     return chosen.join(names, chosen["country_code"] == names["lookup_code"], "left").select(
         "user_id", "join_date", chosen["country_code"], "platform", "country_name"
     )

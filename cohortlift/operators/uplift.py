@@ -11,7 +11,7 @@ cumulative revenue per effective install (ARPI).
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cohortlift.functions.numeric import round_half_even, safe_divide
@@ -36,14 +36,12 @@ def cohort_uplift(
     share         uplift / org_installs, not capped at 1 (NULL for 0 organic installs)
     effective     installs + uplift
     """
-    age0 = cells.filter(F.col("age") == 0).select(
+    age0 = cells.filter((F.col("age") == 0) & ~F.col("newest_cohort")).select(
         *keys,
         "join_date",
         F.col("paid_active" if paid_only else "active").alias("installs"),
         F.col("org_active").alias("org_installs"),
     )
-    newest = F.max("join_date").over(Window.partitionBy(*keys))
-    age0 = age0.withColumn("is_newest", F.col("join_date") == newest).filter(~F.col("is_newest")).drop("is_newest")
     retained = retained_by_day(cells, keys, alignment, "paid_active" if paid_only else "active")
     day_users = dau.select(*keys, F.col("activity_date").alias("join_date"), "dau")
     table = age0.join(retained, [*keys, "join_date"], "left").join(day_users, [*keys, "join_date"], "left")

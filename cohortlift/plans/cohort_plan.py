@@ -63,7 +63,7 @@ class CohortPlan:
             s = self.sources
             units = facts.profile_units(self.profiles, keys, s.guild_joins)
             udays = facts.unit_days(units, s.activity, s.purchases, self.config)
-            self._cells[tag] = materialize(cohorts.cohort_cells(udays, keys, self.max_date, self.config))
+            self._cells[tag] = materialize(cohorts.cohort_cells(udays, keys, self.max_date, self.config), "cells")
         return self._cells[tag]
 
     @cached_property
@@ -114,7 +114,7 @@ class CohortPlan:
 
     @cached_property
     def fits(self) -> DataFrame:
-        return materialize(curves.fit_segment_curves(self.points, self.keys, self.config.fit_bounds))
+        return materialize(curves.fit_segment_curves(self.points, self.keys, self.config.fit_bounds), "fits")
 
     def ltv_profiles(self, run_ts: dt.datetime | None = None, channel: str | None = "No Channel") -> DataFrame:
         """Published form of the fits: one row per segment with the equation text."""

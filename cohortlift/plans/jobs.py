@@ -13,11 +13,14 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cohortlift.config import DEFAULT_CONFIG, REFERENCE_MARKETS, REFERENCE_PLATFORMS, LtvConfig
+from cohortlift.config import DEFAULT_CONFIG, STANDARD_MARKETS, STANDARD_PLATFORMS, LtvConfig
 from cohortlift.functions.channels import normalize_channel as channel_of
-from cohortlift.operators import cohorts, curves, facts, lookups, profiles, uplift
+from cohortlift.functions.segments import segment_label
+from cohortlift.operators import approx, cohorts, curves, facts, lookups, profiles, reshape, roi, spend, uplift
+from cohortlift.plans import backfill
+from cohortlift.plans.channel_report import ChannelReportPlan
 from cohortlift.plans.cohort_plan import CohortPlan
-from cohortlift.plans.storage import default_output_dir
+from cohortlift.plans.storage import default_output_dir, materialize
 from cohortlift.sources import sinks
 from cohortlift.sources.readers import load_sources, source_summary, utc_date
 
@@ -275,11 +278,11 @@ def ltv_profiles_reference_markets(
     config: LtvConfig = DEFAULT_CONFIG,
     target: str | None = None,
 ) -> DataFrame:
-    """The flagship for the nine original markets on Android and iOS only."""
+    """The flagship for the nine standard reporting markets on Android and iOS only."""
     return ltv_profiles(
         spark,
         source_dir,
-        config.with_(markets=REFERENCE_MARKETS, platforms=REFERENCE_PLATFORMS),
+        config.with_(markets=STANDARD_MARKETS, platforms=STANDARD_PLATFORMS),
         target,
     )
 
@@ -288,3 +291,168 @@ def ltv_profiles_by_channel(spark: SparkSession, source_dir: str, config: LtvCon
     """Curve per country, platform and acquisition channel; organic figures stay per segment."""
     plan = _plan(spark, source_dir, config, keys=[*SEGMENT, "channel"])
     return plan.fits.select(*SEGMENT, "channel", "b", "c", "n_points")
+
+
+# -- display forms ---------------------------------------------------------------
+
+
+def retention_triangle_wide(spark: SparkSession, source_dir: str, config: LtvConfig = DEFAULT_CONFIG) -> DataFrame:
+    """One row per cohort: label, installs and d1..d<horizon> active users.
+
+    The label is the smallest country code among the cohort's users, '_',
+    platform (NULL when the code is NULL).
+    """
+    plan = _plan(spark, source_dir, config, inputs=("activity", "countries", "installs"))
+    ages = list(range(config.horizon + 1))
+    names = ["installs"] + [f"d{a}" for a in ages[1:]]
+    wide = reshape.triangle_wide(cohorts.retention_triangle(plan.cells(), plan.keys), plan.keys, "active", ages, names)
+    codes = plan.profiles.groupBy(*plan.keys, "join_date").agg(F.min("country_code").alias("country_code"))
+    labelled = wide.join(codes, [*plan.keys, "join_date"], "left")
+    return labelled.select(
+        segment_label(F.col("country_code"), F.col("platform")).alias("label"), *plan.keys, "join_date", *names
+    ).orderBy(*plan.keys, "join_date")
+
+
+def arpi_triangle_wide(spark: SparkSession, source_dir: str, config: LtvConfig = DEFAULT_CONFIG) -> DataFrame:
+    """One row per cohort with ARPI at ages 0..horizon in columns d0..d<horizon>."""
+    plan = _plan(spark, source_dir, config)
+    ages = list(range(config.horizon + 1))
+    return reshape.triangle_wide(plan.arpi, plan.keys, "arpi", ages, [f"d{a}" for a in ages])
+
+
+def triangle_transpose(spark: SparkSession, source_dir: str, config: LtvConfig = DEFAULT_CONFIG) -> DataFrame:
+    """Cohort ARPI with ages as rows and cohort dates as columns, per segment."""
+    plan = _plan(spark, source_dir, config)
+    return reshape.transpose_cohorts(plan.arpi.select(*plan.keys, "join_date", "age", "arpi"), plan.keys, "arpi")
+
+
+# -- cohort curves of the channel report ----------------------------------------------
+
+
+def distinct_ranked_cohort_curve(spark: SparkSession, source_dir: str, config: LtvConfig = DEFAULT_CONFIG) -> DataFrame:
+    plan = _plan(spark, source_dir, config)
+    return curves.distinct_ranked_cohort_curve(plan.arpi, plan.keys)
+
+
+def _cohort_fits(plan: CohortPlan) -> DataFrame:
+    points = curves.distinct_ranked_cohort_curve(plan.arpi, plan.keys)
+    listed = plan.uplift.select(*plan.keys, "join_date")
+    return materialize(curves.fit_cohort_curves(points, listed, plan.keys), "cohort_fits")
+
+
+def fit_cohort_curves(spark: SparkSession, source_dir: str, config: LtvConfig = DEFAULT_CONFIG) -> DataFrame:
+    """Tiered bounded Gompertz fit of every cohort's own ranked ARPI curve."""
+    return _cohort_fits(_plan(spark, source_dir, config))
+
+
+def coefficient_table(spark: SparkSession, source_dir: str, config: LtvConfig = DEFAULT_CONFIG) -> DataFrame:
+    plan = _plan(spark, source_dir, config)
+    return curves.coefficient_table(_cohort_fits(plan), plan.keys)
+
+
+def forecast_arpi(spark: SparkSession, source_dir: str, config: LtvConfig = DEFAULT_CONFIG) -> DataFrame:
+    plan = _plan(spark, source_dir, config)
+    return curves.forecast_arpi(plan.arpi, _cohort_fits(plan), plan.keys, config.forecast_horizon)
+
+
+# -- spend and the channel report --------------------------------------------------
+
+
+def daily_channel_spend(spark: SparkSession, source_dir: str, config: LtvConfig = DEFAULT_CONFIG) -> DataFrame:
+    s = load_sources(spark, source_dir, ["ad_spend"])
+    return spend.daily_channel_spend(s.ad_spend, config)
+
+
+def spend_date_spine(spark: SparkSession, source_dir: str, config: LtvConfig = DEFAULT_CONFIG) -> DataFrame:
+    """Spend per network on every cohort date (all segments), 0 where the network spent nothing."""
+    s = load_sources(spark, source_dir, ["ad_spend", "activity", "countries", "installs"])
+    plan = CohortPlan(s, config)
+    dates = plan.profiles.select("join_date")
+    return spend.spend_date_spine(spend.daily_channel_spend(s.ad_spend, config), dates)
+
+
+def channel_retention(spark: SparkSession, source_dir: str, config: LtvConfig = DEFAULT_CONFIG) -> DataFrame:
+    """Retention triangle per segment and channel, for channels that have spend."""
+    s = load_sources(spark, source_dir, ["ad_spend", "activity", "countries", "installs"])
+    plan = CohortPlan(s, config)
+    kept = spend.channels_with_spend(plan.profiles, spend.daily_channel_spend(s.ad_spend, config), config)
+    keys = [*SEGMENT, "channel"]
+    units = facts.profile_units(kept, keys, None)
+    udays = facts.unit_days(units, s.activity, None, config)
+    cells = cohorts.cohort_cells(udays, keys, plan.max_date, config)
+    return cohorts.retention_triangle(cells, keys)
+
+
+def _report(spark: SparkSession, source_dir: str, config: LtvConfig) -> ChannelReportPlan:
+    s = load_sources(spark, source_dir, (*LIVE_INPUTS, "ad_spend"))
+    return ChannelReportPlan(s, config, CohortPlan(s, config).profiles)
+
+
+def adjusted_cpi(spark: SparkSession, source_dir: str, config: LtvConfig = DEFAULT_CONFIG) -> DataFrame:
+    """Spend per effective install (installs plus credited uplift) per channel and cohort date."""
+    return _report(spark, source_dir, config).cohorts.select(
+        "channel", "join_date", "spend", "installs", "uplift", "effective", "acpi"
+    )
+
+
+def roi_at_horizons(spark: SparkSession, source_dir: str, config: LtvConfig = DEFAULT_CONFIG) -> DataFrame:
+    r = _report(spark, source_dir, config)
+    return roi.roi_at_horizons(r.forecast, r.cohorts, ["channel"], config.roi_ages)
+
+
+def payback_day(spark: SparkSession, source_dir: str, config: LtvConfig = DEFAULT_CONFIG) -> DataFrame:
+    r = _report(spark, source_dir, config)
+    return roi.payback_day(r.forecast, r.cohorts, ["channel"])
+
+
+def current_yield(spark: SparkSession, source_dir: str, config: LtvConfig = DEFAULT_CONFIG) -> DataFrame:
+    r = _report(spark, source_dir, config)
+    return roi.current_yield(r.forecast, r.cohorts, ["channel"])
+
+
+def net_of_fee_metrics(spark: SparkSession, source_dir: str, config: LtvConfig = DEFAULT_CONFIG) -> DataFrame:
+    """ROI, payback and yield recomputed on ARPI scaled by the store-fee factor."""
+    return _report(spark, source_dir, config).net_of_fee()
+
+
+def channel_report(
+    spark: SparkSession,
+    source_dir: str,
+    config: LtvConfig = DEFAULT_CONFIG,
+    target: str | None = None,
+) -> DataFrame:
+    """Write the channel report over ``target`` (replacing it) and return what was written."""
+    rows = _report(spark, source_dir, config).metrics()
+    target = target or default_output_dir(spark, "channel_report")
+    sinks.overwrite_report(rows, target)
+    return sinks.read_back(spark, target)
+
+
+# -- approximate counts ------------------------------------------------------------
+
+
+def approx_daily_active_users(spark: SparkSession, source_dir: str, config: LtvConfig = DEFAULT_CONFIG) -> DataFrame:
+    s = load_sources(spark, source_dir, ["activity", "countries"])
+    return approx.approx_daily_active_users(s.activity, s.countries, config, SEGMENT)
+
+
+def approx_retention_triangle(spark: SparkSession, source_dir: str, config: LtvConfig = DEFAULT_CONFIG) -> DataFrame:
+    plan = _plan(spark, source_dir, config, inputs=("activity", "countries", "installs"))
+    return approx.approx_retention_triangle(plan.profiles, plan.sources.activity, plan.max_date, SEGMENT, config)
+
+
+# -- backfill --------------------------------------------------------------------
+
+
+def ltv_profiles_backfill(
+    spark: SparkSession,
+    source_dir: str,
+    config: LtvConfig = DEFAULT_CONFIG,
+    first: dt.date = dt.date(2024, 4, 1),
+    last: dt.date = dt.date(2024, 4, 30),
+    target: str | None = None,
+) -> DataFrame:
+    """Profiles recomputed for each as-of day in [first, last], one append per day."""
+    s = load_sources(spark, source_dir, LIVE_INPUTS)
+    target = target or default_output_dir(spark, "ltv_profiles_backfill")
+    return backfill.backfill_profiles(spark, s, config, first, last, target)

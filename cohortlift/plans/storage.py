@@ -24,28 +24,35 @@ def checkpoint_dir(spark: SparkSession) -> str | None:
     return None
 
 
-def materialize(df: DataFrame) -> DataFrame:
-    """Write ``df`` to the reliable checkpoint folder and continue from there.
-
-    A small table that many branches read (the cohort cells, the fitted
-    coefficients) is computed once and survives the loss of the executors
-    that built it.  Without a configured checkpoint folder the lineage is
-    kept as it is, which is still correct.
+def materialize(df: DataFrame, name: str = "table") -> DataFrame:
+    """Write ``df`` as a Parquet table in the shared checkpoint folder and read it back.
+
+    Used for small tables that many branches read (the cohort cells, the
+    fitted coefficients): they are computed once, in one job, and the
+    branches that follow survive the loss of the executors that built them.
+    Without a configured checkpoint folder the lineage is kept as it is,
+    which is still correct.
     """
-    if checkpoint_dir(df.sparkSession) is None:
+    base = checkpoint_dir(df.sparkSession)
+    if base is None:
         return df
-    return df.checkpoint(eager=True)
+    path = f"{base.rstrip('/')}/cohortlift-{name}-{uuid.uuid4().hex}"
+    df.write.parquet(path)
+    return df.sparkSession.read.parquet(path)
 
 
 def default_output_dir(spark: SparkSession, name: str) -> str:
     """A fresh folder for a published table when the caller gives none.
 
-    It is taken from ``spark.cohortlift.outputDir`` if set, else from under the
-    shared checkpoint folder.
+    Taken, in order, from ``spark.cohortlift.outputDir``, the shared
+    checkpoint folder, or the session's warehouse folder (where the cluster
+    keeps its managed tables).
     """
-    base = spark.conf.get("spark.cohortlift.outputDir", None) or checkpoint_dir(spark)
+    base = (
+        spark.conf.get("spark.cohortlift.outputDir", None)
+        or checkpoint_dir(spark)
+        or spark.conf.get("spark.sql.warehouse.dir", None)
+    )
     if not base:
-        raise ValueError(
-            f"no target for {name}: pass a path, or set spark.cohortlift.outputDir or spark.checkpoint.dir"
-        )
-    return f"{base.rstrip('/')}/{name}-{uuid.uuid4().hex}"
+        raise ValueError(f"no target for {name}: pass a path or set spark.cohortlift.outputDir")
+    return f"{base.rstrip('/')}/cohortlift-{name}-{uuid.uuid4().hex}"

@@ -65,7 +65,21 @@ def _close(a, b, rel=1e-9, abs_=1e-9):
 
 
 def rows_of_spark(df):
-    return [tuple(_norm(v) for v in r) for r in df.collect()]
+    pdf = df.toPandas()
+    return [tuple(_norm(_py(v)) for v in r) for r in pdf.itertuples(index=False, name=None)]
+
+
+def _py(v):
+    """pandas/numpy scalars as plain Python values (NaT and NA become None)."""
+    import pandas as pd
+
+    if v is None or v is pd.NaT or v is pd.NA:
+        return None
+    if isinstance(v, pd.Timestamp):
+        return v.to_pydatetime()
+    if hasattr(v, "item") and not isinstance(v, (str, bytes, Decimal)):
+        return v.item()
+    return v
 
 
 def rows_of_duck(con, sql):
