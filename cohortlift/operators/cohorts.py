@@ -17,25 +17,18 @@ from cohortlift.operators.lookups import country_lookup_join
 CELL_COUNTS = ("active", "paid_active", "org_active")
 
 
-def cohort_cells(udays: DataFrame, keys: list[str], tmax: DataFrame, config: LtvConfig) -> DataFrame:
-    """Dense (keys, join_date, age 0..horizon) table with every live cohort measure.
+def cohort_age_totals(udays: DataFrame, keys: list[str]) -> DataFrame:
+    """The one heavy aggregate: unit-days summed per (keys, join_date, age).
 
-    active        distinct users of the cohort active at exactly that age
-    paid_active   the same, for users with a paid first touch
-    org_active    the same, for users with an organic first touch
-    org_rev       cumulative organic net revenue over ages <= age (negative ages
-                  fold into age 0); NULL before the cohort reaches the age
-                  (max_date - join_date < age) or while no net value entered
-    paid_rev      the same for paid users
-    maturity      max_date - join_date
-    first_cohort, newest_cohort   whether the cohort is its segment's earliest / latest
-    Revenue is weighted by the fact-row multiplicities of ``profile_units``.
+    Negative ages (activity before the install day) land in age 0 for
+    revenue and are left out of the active counts.  Revenue is weighted by
+    the fact-row multiplicities of ``profile_units``.
     """
     bucket = F.greatest(F.col("age"), F.lit(0))
     at_age = F.col("age") >= 0
     org_net = F.when(F.col("org_weight") > 0, F.col("net") * F.col("org_weight"))
     paid_net = F.when(F.col("paid_weight") > 0, F.col("net") * F.col("paid_weight"))
-    grouped = udays.groupBy(*keys, "join_date", bucket.alias("age_bucket")).agg(
+    return udays.groupBy(*keys, "join_date", bucket.alias("age_bucket")).agg(
         F.count(F.when(at_age, 1)).alias("active"),
         F.count(F.when(at_age & (F.col("paid_weight") > 0), 1)).alias("paid_active"),
         F.count(F.when(at_age & (F.col("org_weight") > 0), 1)).alias("org_active"),
@@ -44,6 +37,24 @@ def cohort_cells(udays: DataFrame, keys: list[str], tmax: DataFrame, config: Ltv
         F.sum(paid_net).alias("paid_net"),
         F.count(paid_net).alias("paid_n"),
     ).withColumnRenamed("age_bucket", "age")
+
+
+def cohort_cells(grouped: DataFrame, keys: list[str], tmax: DataFrame, config: LtvConfig) -> DataFrame:
+    """Dense (keys, join_date, age 0..horizon) table with every live cohort measure.
+
+    ``grouped`` is the output of ``cohort_age_totals``; it should be a
+    materialized table, since it is read twice (grid and values).
+
+    active        distinct users of the cohort active at exactly that age
+    paid_active   the same, for users with a paid first touch
+    org_active    the same, for users with an organic first touch
+    org_rev       cumulative organic net revenue over ages <= age (negative ages
+                  fold into age 0); NULL before the cohort reaches the age
+                  (max_date - join_date < age) or while no net value entered
+    paid_rev      the same for paid users
+    maturity      max_date - join_date
+    first_cohort, newest_cohort   whether the cohort is its segment's earliest / latest
+    """
     # Every cohort has its install-day row at age 0, so the age-0 cells list the
     # cohorts without a separate distinct.
     grid = grouped.filter(F.col("age") == 0).select(
@@ -52,7 +63,7 @@ def cohort_cells(udays: DataFrame, keys: list[str], tmax: DataFrame, config: Ltv
     dense = grid.join(grouped, [*keys, "join_date", "age"], "left").crossJoin(F.broadcast(tmax))
     # The segment-wide window comes first: its partitioning by the segment keys
     # also serves the per-cohort running sums, so both share one exchange.
-    segment = Window.partitionBy(*keys)
+    segment = Window.partitionBy(*keys) if keys else None
     running = (
         Window.partitionBy(*keys, "join_date")
         .orderBy("age")
@@ -60,11 +71,20 @@ def cohort_cells(udays: DataFrame, keys: list[str], tmax: DataFrame, config: Ltv
     )
     maturity = F.datediff("max_date", "join_date")
     mature = maturity >= F.col("age")
-    flagged = dense.select(
-        "*",
-        (F.col("join_date") == F.min("join_date").over(segment)).alias("first_cohort"),
-        (F.col("join_date") == F.max("join_date").over(segment)).alias("newest_cohort"),
-    )
+    if keys:
+        flagged = dense.select(
+            "*",
+            (F.col("join_date") == F.min("join_date").over(segment)).alias("first_cohort"),
+            (F.col("join_date") == F.max("join_date").over(segment)).alias("newest_cohort"),
+        )
+    else:
+        # No segment keys: the bounds are one global row, attached without a window.
+        bounds = grouped.agg(F.min("join_date").alias("first_date"), F.max("join_date").alias("newest_date"))
+        flagged = dense.crossJoin(F.broadcast(bounds)).select(
+            "*",
+            (F.col("join_date") == F.col("first_date")).alias("first_cohort"),
+            (F.col("join_date") == F.col("newest_date")).alias("newest_cohort"),
+        ).drop("first_date", "newest_date")
     return flagged.select(
         *keys,
         "join_date",

@@ -46,7 +46,8 @@ class ChannelReportPlan:
         s = self.sources
         units = facts.profile_units(profiles, keys, s.guild_joins)
         udays = facts.unit_days(units, s.activity, s.purchases, self.config)
-        return materialize(cohorts.cohort_cells(udays, keys, self.max_date, self.config), "cells")
+        totals = materialize(cohorts.cohort_age_totals(udays, keys), "cohort_totals")
+        return materialize(cohorts.cohort_cells(totals, keys, self.max_date, self.config), "cells")
 
     @cached_property
     def channel_cells(self) -> DataFrame:

@@ -63,7 +63,8 @@ class CohortPlan:
             s = self.sources
             units = facts.profile_units(self.profiles, keys, s.guild_joins)
             udays = facts.unit_days(units, s.activity, s.purchases, self.config)
-            self._cells[tag] = materialize(cohorts.cohort_cells(udays, keys, self.max_date, self.config), "cells")
+            totals = materialize(cohorts.cohort_age_totals(udays, keys), "cohort_totals")
+            self._cells[tag] = materialize(cohorts.cohort_cells(totals, keys, self.max_date, self.config), "cells")
         return self._cells[tag]
 
     @cached_property

@@ -379,7 +379,8 @@ def channel_retention(spark: SparkSession, source_dir: str, config: LtvConfig =
     keys = [*SEGMENT, "channel"]
     units = facts.profile_units(kept, keys, None)
     udays = facts.unit_days(units, s.activity, None, config)
-    cells = cohorts.cohort_cells(udays, keys, plan.max_date, config)
+    totals = materialize(cohorts.cohort_age_totals(udays, keys), "cohort_totals")
+    cells = cohorts.cohort_cells(totals, keys, plan.max_date, config)
     return cohorts.retention_triangle(cells, keys)
 
 

@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import uuid
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 
 
@@ -30,12 +31,13 @@ def materialize(df: DataFrame, name: str = "table") -> DataFrame:
     Used for small tables that many branches read (the cohort cells, the
     fitted coefficients): they are computed once, in one job, and the
     branches that follow survive the loss of the executors that built them.
-    Without a configured checkpoint folder the lineage is kept as it is,
-    which is still correct.
+    Without a configured checkpoint folder the table is persisted instead:
+    lineage is kept (lost blocks are recomputed) but it is computed once.
     """
     base = checkpoint_dir(df.sparkSession)
     if base is None:
-        return df
+        # No shared folder: keep the lineage, but compute the table only once.
+        return df.persist(StorageLevel.MEMORY_AND_DISK)
     path = f"{base.rstrip('/')}/cohortlift-{name}-{uuid.uuid4().hex}"
     df.write.parquet(path)
     return df.sparkSession.read.parquet(path)

@@ -79,10 +79,10 @@ def test_channel_rules(spark):
     assert [got[u]["channel"] for u in users] == ["vungle", "unity ads", "newnet", "organic"]
 
 
-def _curve_at(spark, config, **tables):
+def _curve_at(spark, config, cohort, **tables):
     s = frames(spark, countries=US, **tables)
     plan = CohortPlan(s, config)
-    return {r["age"]: r for r in plan.cells().collect()}
+    return {r["age"]: r for r in plan.cells().filter(F.col("join_date") == F.lit(cohort)).collect()}
 
 
 def test_tied_touches_multiply_revenue_unless_broken(spark):
@@ -90,15 +90,15 @@ def test_tied_touches_multiply_revenue_unless_broken(spark):
     ts = at(2, 1)
     touches = [install("tied_user", 2, ts=ts, campaign="c1"), install("tied_user", 2, ts=ts, campaign="c2")]
     buys = [buy(1, "tied_user", 3, 1.50)]
-    kept = _curve_at(spark, CONFIG, activity=rows, installs=touches, purchases=buys)
+    kept = _curve_at(spark, CONFIG, day(2), activity=rows, installs=touches, purchases=buys)
     assert kept[1]["paid_rev"] == Decimal("3.00")
     assert kept[1]["active"] == 1
-    one = _curve_at(spark, CONFIG.with_(ties="first"), activity=rows, installs=touches, purchases=buys)
+    one = _curve_at(spark, CONFIG.with_(ties="first"), day(2), activity=rows, installs=touches, purchases=buys)
     assert one[1]["paid_rev"] == Decimal("1.50")
 
 
 def test_revenue_ages_fold_and_cap(spark):
-    config = LtvConfig(as_of=dt.date(2024, 7, 20))
+    config = LtvConfig(as_of=dt.date(2024, 7, 15))
     join = dt.date(2024, 4, 10)
 
     def row(offset):
@@ -111,11 +111,12 @@ def test_revenue_ages_fold_and_cap(spark):
 
     rows = [row(-1), row(0), row(90), row(91)]
     buys = [pay(1, -1, "1.00"), pay(2, 90, "2.00"), pay(3, 91, "4.00")]
-    cells = _curve_at(spark, config, activity=rows, purchases=buys)
+    cells = _curve_at(spark, config, join, activity=rows, purchases=buys)
     assert cells[0]["org_rev"] == Decimal("1.00")  # age -1 counts from age 0
     assert cells[89]["org_rev"] == Decimal("1.00")
     assert cells[90]["org_rev"] == Decimal("3.00")  # age 90 counts
-    assert cells[97]["org_rev"] == Decimal("3.00")  # age 91 never does
+    assert cells[91]["org_rev"] == Decimal("3.00")  # age 91 never does
+    assert cells[92]["org_rev"] is None  # the cohort has not reached age 92
     assert cells[91]["active"] == 0 and cells[90]["active"] == 1
 
 
