@@ -98,12 +98,26 @@ def conform(name: str, df: DataFrame) -> DataFrame:
     )
 
 
+def spread_small_scan(df: DataFrame) -> DataFrame:
+    """Spread a scan that has fewer splits than the cluster has cores.
+
+    A table stored as a few large row groups is read by a few tasks, and
+    everything up to the first shuffle then runs on those tasks alone.  Such a
+    scan is redistributed round-robin over the default parallelism; a large
+    table, with more splits than cores, is left as it is.
+    """
+    parallelism = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < parallelism:
+        return df.repartition(parallelism)
+    return df
+
+
 def read_table(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
     """Open ``<source_dir>/<name>.parquet`` and conform it to its declared schema."""
     if name not in SCHEMAS:
         raise KeyError(f"unknown table {name!r}; known tables: {', '.join(TABLE_NAMES)}")
     path = f"{source_dir.rstrip('/')}/{name}.parquet"
-    return conform(name, spark.read.parquet(path))
+    return spread_small_scan(conform(name, spark.read.parquet(path)))
 
 
 @dataclass
