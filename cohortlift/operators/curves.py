@@ -51,6 +51,17 @@ def _key_fields(df: DataFrame, keys: list[str]) -> list[T.StructField]:
     return [df.schema[k] for k in keys]
 
 
+def _spread_groups(df: DataFrame, keys: list[str]) -> DataFrame:
+    """Hash-partition fit groups over the default parallelism.
+
+    The fit input is small in bytes but each group costs a solver run;
+    without an explicit partition count adaptive execution would merge it
+    into one or two partitions and run every fit in one Python worker.  The
+    grouped call that follows reuses this partitioning.
+    """
+    return df.repartition(df.sparkSession.sparkContext.defaultParallelism, *keys)
+
+
 def fit_segment_curves(points: DataFrame, keys: list[str], bounds: FitBounds, min_points: int = 3) -> DataFrame:
     """Bounded least-squares Gompertz fit of each group's (x, y) points.
 
@@ -79,7 +90,7 @@ def fit_segment_curves(points: DataFrame, keys: list[str], bounds: FitBounds, mi
         row.update(a=r.a, b=r.b, c=r.c, sse=r.sse, n_points=r.n_points, converged=r.converged)
         return pd.DataFrame([row])
 
-    return points.select(*keys, "x", "y").groupBy(*keys).applyInPandas(fit_group, schema)
+    return _spread_groups(points.select(*keys, "x", "y"), keys).groupBy(*keys).applyInPandas(fit_group, schema)
 
 
 def curve_diagnostics(fits: DataFrame, points: DataFrame, keys: list[str], bounds: FitBounds, tol: float = 1e-6) -> DataFrame:
@@ -158,7 +169,7 @@ def fit_cohort_curves(
         return pd.DataFrame([row])
 
     with_points = cohorts.select(*group).join(points.select(*group, "x", "y"), group, "left")
-    return with_points.groupBy(*group).applyInPandas(fit_group, schema)
+    return _spread_groups(with_points, group).groupBy(*group).applyInPandas(fit_group, schema)
 
 
 def coefficient_table(fits: DataFrame, keys: list[str]) -> DataFrame:
