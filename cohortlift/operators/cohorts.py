@@ -135,6 +135,18 @@ def zero_fill_matured(cells: DataFrame, keys: list[str], last_purchase_date: Dat
     )
 
 
+def fill_matured_revenue(cells: DataFrame) -> DataFrame:
+    """Cells with a NULL revenue set to 0 once the cohort has reached that age (maturity >= age)."""
+    mature = F.col("maturity") >= F.col("age")
+    zero = F.lit(0).cast("decimal(38,2)")
+    return cells.withColumns(
+        {
+            "org_rev": F.when(F.col("org_rev").isNull() & mature, zero).otherwise(F.col("org_rev")),
+            "paid_rev": F.when(F.col("paid_rev").isNull() & mature, zero).otherwise(F.col("paid_rev")),
+        }
+    )
+
+
 def daily_active_users(activity: DataFrame, countries: DataFrame, config: LtvConfig, keys: list[str]) -> DataFrame:
     """Exact distinct users per segment and day over the trailing window.
 

@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cohortlift.config import LtvConfig
+from cohortlift.functions.numeric import dollars, percent
 from cohortlift.operators import cohorts, curves, facts, roi, spend
 from cohortlift.plans.storage import materialize
 from cohortlift.sources.readers import Sources
@@ -108,5 +109,19 @@ class ChannelReportPlan:
             *[f"d{a}_roi" for a in self.config.roi_ages],
         )
 
+    def formatted(self, report: DataFrame | None = None) -> DataFrame:
+        """The report for reading: money as dollar text, ROI and yield as percentages."""
+        r = self.metrics() if report is None else report
+        ratios = ["current_yield", *[f"d{a}_roi" for a in self.config.roi_ages]]
+        return r.select(
+            "date",
+            "channel_name",
+            dollars(F.col("acpi")).alias("acpi"),
+            "installs",
+            dollars(F.col("spend")).alias("spend"),
+            "days_to_backout",
+            *[percent(F.col(c)).alias(c) for c in ratios],
+        )
+
     def net_of_fee(self) -> DataFrame:
         return self.metrics(roi.scale_arpi(self.forecast, self.config.fee_factor))

@@ -82,12 +82,18 @@ class CohortPlan:
             self.base_cells, self.dau, self.base_keys, self.config.alignment, self.config.paid_only
         )
 
+    def _revenue_cells(self, cells: DataFrame) -> DataFrame:
+        """Cells whose matured empty revenue is 0 when ``zero_fill`` is set, else unchanged."""
+        if not self.config.zero_fill:
+            return cells
+        return cohorts.fill_matured_revenue(cells)
+
     @cached_property
     def arpi(self) -> DataFrame:
         return uplift.cohort_arpi(
-            self.cells(),
+            self._revenue_cells(self.cells()),
             self.keys,
-            self.base_cells,
+            self._revenue_cells(self.base_cells),
             self.base_keys,
             self.uplift,
             self.config.epsilon,
@@ -96,10 +102,7 @@ class CohortPlan:
 
     @cached_property
     def arpi_cells(self) -> DataFrame:
-        """ARPI, with gaps filled by 0 on matured ages when ``zero_fill`` is set."""
-        if not self.config.zero_fill:
-            return self.arpi
-        return uplift.mask_immature(self.arpi, self.cells(), self.keys).select(*self.keys, "join_date", "age", "arpi")
+        return self.arpi
 
     # -- curves -------------------------------------------------------------
 

@@ -27,6 +27,8 @@ def duck(source_dir: str) -> duckdb.DuckDBPyConnection:
 
 
 def _norm(v):
+    if v is None:
+        return None
     if isinstance(v, Decimal):
         return ("n", float(v))
     if isinstance(v, float):

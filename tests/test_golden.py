@@ -75,3 +75,24 @@ def test_calendar_alignment(spark):
 def test_paid_only_installs(spark):
     p = CohortPlan(golden(spark), CONFIG.with_(paid_only=True))
     assert sorted(_by_cohort(p.uplift, "installs").values()) == [1, 1, 1]
+
+
+def test_zero_fill_counts_matured_cohorts_without_purchases(spark):
+    p = CohortPlan(golden(spark), CONFIG.with_(zero_fill=True))
+    cells = {(r["join_date"], r["age"]): r["arpi"] for r in p.arpi.filter("age <= 2").collect()}
+    # cohort 04-03: no organic revenue, 5.00 paid at age 1, installs 2 + uplift 1
+    assert cells[(day(3), 0)] == pytest.approx(0.0)
+    assert cells[(day(3), 1)] == pytest.approx(5.0 / 3.01)
+    assert cells[(day(3), 2)] is None  # not reached yet
+
+
+def test_display_formats(spark):
+    from pyspark.sql import functions as F
+
+    from cohortlift.functions.numeric import dollars, percent
+
+    row = spark.createDataFrame([(1234.5, 0.253), (None, None)], "amount double, ratio double").select(
+        dollars(F.col("amount")).alias("d"), percent(F.col("ratio")).alias("p")
+    ).collect()
+    assert (row[0]["d"], row[0]["p"]) == ("$1,234.50", "25.3%")
+    assert (row[1]["d"], row[1]["p"]) == (None, None)
