@@ -98,17 +98,25 @@ def conform(name: str, df: DataFrame) -> DataFrame:
     )
 
 
-def spread_small_scan(df: DataFrame) -> DataFrame:
-    """Spread a scan that has fewer splits than the cluster has cores.
+# A scan of at most this many splits may be rebalanced (see spread_small_scan).
+SMALL_SCAN_SPLITS = 8
+
 
-    A table stored as a few large row groups is read by a few tasks, and
-    everything up to the first shuffle then runs on those tasks alone.  Such a
-    scan is redistributed round-robin over the default parallelism; a large
-    table, with more splits than cores, is left as it is.
+def spread_small_scan(df: DataFrame) -> DataFrame:
+    """Let adaptive execution spread a table that is stored in very few splits.
+
+    A table written as one or two large row groups is read by one or two
+    tasks, and all work up to the first shuffle waits on them.  Such a scan
+    (at most ``SMALL_SCAN_SPLITS`` splits, and fewer than the cluster has
+    cores) gets a rebalance hint: adaptive execution then sizes the
+    partitions from the bytes read, so a lookup of a few rows stays in one
+    partition and a table of some megabytes is spread over the cores.  A
+    table with more splits is left as it is: its scan is already parallel
+    and an extra exchange would only move it once more.
     """
-    parallelism = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < parallelism:
-        return df.repartition(parallelism)
+    splits = df.rdd.getNumPartitions()
+    if splits <= SMALL_SCAN_SPLITS and splits < df.sparkSession.sparkContext.defaultParallelism:
+        return df.hint("rebalance")
     return df
 
 
