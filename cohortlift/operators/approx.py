@@ -45,8 +45,7 @@ def approx_retention_triangle(
         users.join(activity.select("user_id", "activity_date"), "user_id")
         .withColumn("age", F.datediff("activity_date", "join_date"))
         .filter((F.col("age") >= 0) & (F.col("age") <= config.max_age))
-        .crossJoin(F.broadcast(max_date))
-        .filter(F.col("join_date") <= F.col("max_date"))
+        .filter(F.col("join_date") <= max_date.scalar())
     )
     counts = rows.groupBy(*keys, "join_date", "age").agg(
         F.approx_count_distinct("user_id", rsd).cast("double").alias("active")

@@ -60,7 +60,8 @@ def cohort_cells(grouped: DataFrame, keys: list[str], tmax: DataFrame, config: L
     grid = grouped.filter(F.col("age") == 0).select(
         *keys, "join_date", F.explode(F.sequence(F.lit(0), F.lit(config.horizon))).alias("age")
     )
-    dense = grid.join(grouped, [*keys, "join_date", "age"], "left").crossJoin(F.broadcast(tmax))
+    # The maturity cut-off is one value, computed once as a scalar subquery.
+    dense = grid.join(grouped, [*keys, "join_date", "age"], "left").withColumn("max_date", tmax.scalar())
     # The segment-wide window comes first: its partitioning by the segment keys
     # also serves the per-cohort running sums, so both share one exchange.
     segment = Window.partitionBy(*keys) if keys else None
@@ -78,13 +79,15 @@ def cohort_cells(grouped: DataFrame, keys: list[str], tmax: DataFrame, config: L
             (F.col("join_date") == F.max("join_date").over(segment)).alias("newest_cohort"),
         )
     else:
-        # No segment keys: the bounds are one global row, attached without a window.
-        bounds = grouped.agg(F.min("join_date").alias("first_date"), F.max("join_date").alias("newest_date"))
-        flagged = dense.crossJoin(F.broadcast(bounds)).select(
+        # No segment keys: the bounds are two global values, scalar subqueries
+        # instead of a window over one partition.
+        first_date = grouped.agg(F.min("join_date")).scalar()
+        newest_date = grouped.agg(F.max("join_date")).scalar()
+        flagged = dense.select(
             "*",
-            (F.col("join_date") == F.col("first_date")).alias("first_cohort"),
-            (F.col("join_date") == F.col("newest_date")).alias("newest_cohort"),
-        ).drop("first_date", "newest_date")
+            (F.col("join_date") == first_date).alias("first_cohort"),
+            (F.col("join_date") == newest_date).alias("newest_cohort"),
+        )
     return flagged.select(
         *keys,
         "join_date",
@@ -122,11 +125,11 @@ def zero_fill_matured(cells: DataFrame, keys: list[str], last_purchase_date: Dat
     """Revenue curves with a NULL cell set to 0 once the cohort has reached that age.
 
     Maturity here is measured against the latest purchase date
-    (``last_purchase_date`` has one row and a column ``max_purchase_date``).
+    (``last_purchase_date`` has one row and one column, the date; it is read
+    as a scalar subquery).
     """
-    mature = F.datediff("max_purchase_date", "join_date") >= F.col("age")
-    filled = cells.crossJoin(F.broadcast(last_purchase_date))
-    return filled.select(
+    mature = F.datediff(last_purchase_date.scalar(), F.col("join_date")) >= F.col("age")
+    return cells.select(
         *keys,
         "join_date",
         "age",

@@ -77,8 +77,7 @@ def user_day_facts(
         profiles.join(days, "user_id")
         .withColumn("age", F.datediff("activity_date", "join_date"))
         .filter(F.col("age") <= config.max_age)
-        .crossJoin(F.broadcast(tmax))
-        .filter(F.col("join_date") <= F.col("max_date"))
+        .filter(F.col("join_date") <= tmax.scalar())
         .join(revenue, ["user_id", "activity_date"], "left")
         .join(first_buy, "user_id", "left")
         .join(guild, "user_id", "left")

@@ -35,13 +35,12 @@ def spend_date_spine(spend: DataFrame, dates: DataFrame) -> DataFrame:
     """Spend for every (cohort date, network) pair, 0 where the network spent nothing that day.
 
     ``dates`` has one column ``join_date``.  The network list is a dimension
-    of a few dozen names; it is gathered into one array row and attached to
-    each date, so the spine is built without a pairwise join.
+    of a few dozen names; it is gathered into one array value (a scalar
+    subquery) and exploded on each date, so the spine is built without a
+    pairwise join.
     """
-    networks = spend.agg(F.sort_array(F.collect_set("ad_network")).alias("networks"))
-    spine = dates.distinct().crossJoin(F.broadcast(networks)).select(
-        "join_date", F.explode("networks").alias("ad_network")
-    )
+    networks = spend.agg(F.sort_array(F.collect_set("ad_network"))).scalar()
+    spine = dates.distinct().select("join_date", F.explode(networks).alias("ad_network"))
     by_day = spend.select(F.col("spend_date").alias("join_date"), "ad_network", "spend")
     return spine.join(by_day, ["join_date", "ad_network"], "left").select(
         "join_date", "ad_network", F.coalesce(F.col("spend"), F.lit(0).cast("decimal(28,2)")).alias("spend")
