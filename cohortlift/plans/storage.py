@@ -1,60 +1,47 @@
 """Where intermediate and published tables live.
 
-Lineage is cut only with reliable checkpoints in the folder the cluster
-names in ``spark.checkpoint.dir``; published tables go wherever the caller
-says.  Nothing here uses a machine-local temporary folder.
+Intermediate tables are written as Parquet in the folder the cluster names in
+``spark.checkpoint.dir``, or in the warehouse folder where that is unset; both
+are shared by all executors. Published tables go wherever the caller says.
 """
 
 from __future__ import annotations
 
 import uuid
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 
 
-def checkpoint_dir(spark: SparkSession) -> str | None:
-    """The session's shared checkpoint folder, if one is configured."""
-    d = spark.sparkContext.getCheckpointDir()
-    if d:
-        return d
-    conf = spark.conf.get("spark.checkpoint.dir", None)
-    if conf:
-        spark.sparkContext.setCheckpointDir(conf)
-        return spark.sparkContext.getCheckpointDir()
-    return None
+def shared_dir(spark: SparkSession) -> str:
+    """The shared folder for intermediate tables; fails if the session names none."""
+    found = (
+        spark.sparkContext.getCheckpointDir()
+        or spark.conf.get("spark.checkpoint.dir", None)
+        or spark.conf.get("spark.sql.warehouse.dir", None)
+    )
+    if not found:
+        raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
+    return found.rstrip("/")
 
 
 def materialize(df: DataFrame, name: str = "table") -> DataFrame:
-    """Write ``df`` as a Parquet table in the shared checkpoint folder and read it back.
+    """Write ``df`` as a Parquet table in the shared folder and read it back.
 
-    Used for small tables that many branches read (the cohort cells, the
-    fitted coefficients): they are computed once, in one job, and the
-    branches that follow survive the loss of the executors that built them.
-    Without a configured checkpoint folder the table is persisted instead:
-    lineage is kept (lost blocks are recomputed) but it is computed once.
+    The table is computed once, in one job, and what reads it survives the loss
+    of the executors that built it. It is removed when the application ends.
     """
-    base = checkpoint_dir(df.sparkSession)
-    if base is None:
-        # No shared folder: keep the lineage, but compute the table only once.
-        return df.persist(StorageLevel.MEMORY_AND_DISK)
-    path = f"{base.rstrip('/')}/cohortlift-{name}-{uuid.uuid4().hex}"
+    spark = df.sparkSession
+    path = f"{shared_dir(spark)}/cohortlift-{name}-{uuid.uuid4().hex}"
     df.write.parquet(path)
-    return df.sparkSession.read.parquet(path)
+    location = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    location.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).deleteOnExit(location)
+    return spark.read.schema(df.schema).parquet(path)
 
 
 def default_output_dir(spark: SparkSession, name: str) -> str:
     """A fresh folder for a published table when the caller gives none.
 
-    Taken, in order, from ``spark.cohortlift.outputDir``, the shared
-    checkpoint folder, or the session's warehouse folder (where the cluster
-    keeps its managed tables).
+    Taken from ``spark.cohortlift.outputDir``, else from the shared folder.
     """
-    base = (
-        spark.conf.get("spark.cohortlift.outputDir", None)
-        or checkpoint_dir(spark)
-        or spark.conf.get("spark.sql.warehouse.dir", None)
-    )
-    if not base:
-        raise ValueError(f"no target for {name}: pass a path or set spark.cohortlift.outputDir")
+    base = spark.conf.get("spark.cohortlift.outputDir", None) or shared_dir(spark)
     return f"{base.rstrip('/')}/cohortlift-{name}-{uuid.uuid4().hex}"
