@@ -74,7 +74,7 @@ def _pack(buckets: np.ndarray, sets: np.ndarray, sizes: np.ndarray, of: np.ndarr
     counts = np.diff(np.append(runs, len(of))).astype(np.int32)
     run_of, run_bucket = of[runs], buckets[runs]
     names, first = np.unique(run_bucket, return_index=True)
-    stops = np.append(first[1:], len(runs))
+    stops = np.append(first, len(runs))[1:]
     rows = []
     for a, b in zip(first, stops, strict=True):
         at, to = runs[a], runs[b] if b < len(runs) else len(of)

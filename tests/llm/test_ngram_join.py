@@ -47,3 +47,8 @@ def test_empty_table_and_repeated_rows(spark):
     rows = [(1, "a b c d e f"), (1, "a b c d e f"), (None, "a b c d e f"), (2, None)]
     got = sorted((r.doc_id or 0, r.n_shingles, r.component_id) for r in ngram_components(spark.createDataFrame(rows, schema)).collect())
     assert got == [(0, 2, 1), (1, 2, 1), (1, 2, 1), (2, 0, 2)]
+
+
+def test_nothing_in_common(spark):
+    docs = spark.range(40).selectExpr("id as doc_id", "concat_ws(' ', transform(sequence(0, 30), x -> concat(id, '-', x))) as text")
+    assert all(r.component_id == r.doc_id and r.n_shingles == 27 for r in ngram_components(docs).collect())
