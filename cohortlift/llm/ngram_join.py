@@ -27,14 +27,11 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cohortlift.llm.components import connected
+from cohortlift.llm.packed import Hashes, bucket_count, shared_hashes
 from cohortlift.llm.words import mix, shingle_sets, slices, words_of
 from cohortlift.plans.storage import materialize
 
-#: Shingles that one reducing task holds at once.
-BUCKET_SHINGLES = 2_000_000
-
 _U = np.uint64
-_SETS = "bucket int, sets binary, sizes binary, counts binary, hashes binary"
 
 
 def _sets_of(texts: pa.Array, n: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
@@ -65,106 +62,18 @@ def set_keys(docs: DataFrame, id_column: str, text: str, n: int) -> DataFrame:
     return docs.select(id_column, text).mapInArrow(keyed, f"id {kind}, n_shingles bigint, set_key bigint")
 
 
-def _pack(buckets: np.ndarray, sets: np.ndarray, sizes: np.ndarray, of: np.ndarray, hashes: np.ndarray) -> pa.RecordBatch:
-    """A row for each bucket, holding its hashes set by set. of: the place in sets and sizes of each hash."""
-    order = np.lexsort((of, buckets))
-    buckets, of, hashes = buckets[order], of[order], hashes[order]
-    new = np.append(True, (buckets[1:] != buckets[:-1]) | (of[1:] != of[:-1])) if len(of) else np.zeros(0, bool)
-    runs = np.flatnonzero(new)
-    counts = np.diff(np.append(runs, len(of))).astype(np.int32)
-    run_of, run_bucket = of[runs], buckets[runs]
-    names, first = np.unique(run_bucket, return_index=True)
-    stops = np.append(first, len(runs))[1:]
-    rows = []
-    for a, b in zip(first, stops, strict=True):
-        at, to = runs[a], runs[b] if b < len(runs) else len(of)
-        six = hashes[at:to].astype("<u8").view(np.uint8).reshape(-1, 8)[:, :6]
-        rows.append((sets[run_of[a:b]].tobytes(), sizes[run_of[a:b]].astype(np.int32).tobytes(), counts[a:b].tobytes(), six.tobytes()))
-    columns = list(zip(*rows, strict=True)) or [[], [], [], []]
-    return pa.RecordBatch.from_arrays(
-        [pa.array(names, pa.int32()), *(pa.array(c, pa.binary()) for c in columns)],
-        ["bucket", "sets", "sizes", "counts", "hashes"],
-    )
-
-
-def _unpack(table: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """sets, sizes, of and hashes of all rows of one bucket."""
-    read = lambda name, kind: np.frombuffer(b"".join(table[name].to_pylist()), kind)
-    six = read("hashes", np.uint8).reshape(-1, 6)
-    hashes = np.zeros((len(six), 8), np.uint8)
-    hashes[:, :6] = six
-    counts = read("counts", np.int32)
-    return read("sets", np.int64), read("sizes", np.int32), np.repeat(np.arange(len(counts)), counts), hashes.view("<u8")[:, 0]
-
-
 def shared_shingles(docs: DataFrame, text: str, n: int, buckets: int, similarity: tuple[int, int]) -> DataFrame:
-    """(set_key, n, shared): the sets of which enough shingles occur in another set, and those shingles.
-
-    Shingles travel packed, six bytes each, to the bucket of their hash. Those
-    that a map task finds in several sets are known to be shared: they skip
-    the comparison, and one marker tells the other tasks' copies. So a shingle
-    that a third of all documents hold sends one row per task to its bucket.
-    """
-    part, whole = similarity
+    """(set_key, n, shared): the sets of which enough shingles occur in another set, and those shingles."""
 
-    def spread(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for piece in slices(batch, text, 1 << 22):
-                sizes, keys, of, hashes = _sets_of(piece[text], n)
-                _, first = np.unique(keys, return_index=True)  # copies count once
-                once = np.zeros(len(keys), bool)
-                once[first] = True
-                of, hashes = of[once[of]], hashes[once[of]]
-                if not len(of):
-                    continue
-                packed = (hashes << _U(16)) | of.astype(np.uint64)
-                packed.sort()
-                hashes, of = packed >> _U(16), (packed & _U(0xFFFF)).astype(np.int64)
-                same = hashes[1:] == hashes[:-1]
-                several = np.append(same, False) | np.append(False, same)
-                marker = several & ~np.append(False, same)
-                home = (hashes * _U(buckets) >> _U(48)).astype(np.int64) if buckets < 1 << 16 else (hashes % _U(buckets)).astype(np.int64)
-                known = buckets + keys[of[several]].view(np.uint64) % _U(buckets)
-                yield _pack(
-                    np.concatenate([home[~several], home[marker], known.astype(np.int64)]),
-                    np.append(keys, 0), np.append(sizes, 0),
-                    np.concatenate([of[~several], np.full(marker.sum(), len(keys)), of[several]]),
-                    np.concatenate([hashes[~several], hashes[marker], hashes[several]]),
-                )
+    def hashed(batch: pa.RecordBatch) -> Iterator[Hashes]:
+        for piece in slices(batch, text, 1 << 22):
+            sizes, keys, of, hashes = _sets_of(piece[text], n)
+            _, first = np.unique(keys, return_index=True)  # copies count once
+            once = np.zeros(len(keys), bool)
+            once[first] = True
+            yield Hashes(keys, sizes, of[once[of]], hashes[once[of]])
 
-    def keep_shared(key: tuple, table: pa.Table) -> pa.Table:
-        sets, sizes, of, hashes = _unpack(table)
-        if key[0].as_py() < buckets:
-            order = np.argsort(hashes)
-            same = hashes[order][1:] == hashes[order][:-1]
-            shared = np.zeros(len(hashes), bool)
-            shared[order] = np.append(same, False) | np.append(False, same)
-            shared &= sets[of] != 0
-            of, hashes = of[shared], hashes[shared]
-        home = (sets[of].view(np.uint64) % _U(buckets)).astype(np.int64)
-        return pa.Table.from_batches([_pack(home, sets, sizes, of, hashes)])
-
-    def by_set(table: pa.Table) -> pa.Table:
-        sets, sizes, of, hashes = _unpack(table)
-        order = np.lexsort((hashes, sets[of]))
-        owner, hashes, size = sets[of][order], hashes[order], sizes[of][order]
-        new = np.append(True, (owner[1:] != owner[:-1]) | (hashes[1:] != hashes[:-1])) if len(of) else np.zeros(0, bool)
-        owner, hashes, size = owner[new], hashes[new], size[new]
-        names, first, counts = np.unique(owner, return_index=True, return_counts=True)
-        total = size[first].astype(np.int64)
-        enough = whole * counts >= part * total
-        kept = np.repeat(enough, counts)
-        offsets = np.append(0, np.cumsum(counts[enough])).astype(np.int32)
-        return pa.table({
-            "set_key": pa.array(names[enough]), "n": pa.array(total[enough]),
-            "shared": pa.ListArray.from_arrays(pa.array(offsets), pa.array(hashes[kept].astype(np.int64))),
-        })
-
-    spread_out = docs.select(text).mapInArrow(spread, _SETS)
-    return (
-        spread_out.groupBy("bucket").applyInArrow(keep_shared, _SETS)
-        .groupBy("bucket").applyInArrow(by_set, "set_key bigint, n bigint, shared array<bigint>")
-    )
+    return shared_hashes(docs.select(text), hashed, buckets, similarity).withColumnRenamed("key", "set_key")
 
 
 def _needed(a: Column, b: Column, part: int, whole: int) -> Column:
@@ -251,11 +160,9 @@ def ngram_components(
     table gives an empty result. Other columns play no part.
     """
     part, whole = similarity
-    spark: SparkSession = docs.sparkSession
     keyed = materialize(set_keys(docs, id_column, text, n), "keys")
     total = keyed.agg(F.sum("n_shingles")).first()[0] or 0
-    buckets = max(int(spark.conf.get("spark.sql.shuffle.partitions")), -(-total // BUCKET_SHINGLES))
-    sets = materialize(shared_shingles(docs, text, n, buckets, similarity), "shared")
+    sets = materialize(shared_shingles(docs, text, n, bucket_count(docs.sparkSession, total), similarity), "shared")
     roots = linked_sets(sets, part, whole).select(F.col("node").alias("set_key"), "root")
     smallest = keyed.where("set_key is not null").groupBy("set_key").agg(F.min("id").alias("least"), F.count("*").alias("k"))
     named = materialize(smallest.join(roots, "set_key", "left").where("root is not null or k > 1"), "named")

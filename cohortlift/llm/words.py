@@ -61,7 +61,7 @@ class Words:
     """Words of consecutive texts.
 
     data: the texts' UTF-8 bytes; offsets: where each text starts in data (one more than texts).
-    hashes, starts, ends: of each word; first: index of each text's first word (one more than texts).
+    hashes, starts, ends: of each word; sums: running sums from which ranges are hashed; first: index of each text's first word (one more than texts).
     """
 
     data: np.ndarray
@@ -70,6 +70,11 @@ class Words:
     starts: np.ndarray
     ends: np.ndarray
     first: np.ndarray
+    sums: np.ndarray
+
+    def hash_bytes(self, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+        """Hash of the bytes of each range of data."""
+        return mix((self.sums[ends] - self.sums[starts]) * _power(_INVERSE, len(self.data) + 1)[starts])
 
     @property
     def counts(self) -> np.ndarray:
@@ -129,7 +134,7 @@ def words_of(texts: pa.Array, lower: bool = False) -> Words:
     data, offsets = text_bytes(texts)
     if not len(data):
         none = np.zeros(0, np.int64)
-        return Words(data, offsets, np.zeros(0, np.uint64), none, none, np.zeros(len(offsets), np.int64))
+        return Words(data, offsets, np.zeros(0, np.uint64), none, none, np.zeros(len(offsets), np.int64), np.zeros(1, np.uint64))
     inside = ~SPACE[data]
     filled = offsets[1:] > offsets[:-1]
     begins = inside.copy()
@@ -143,8 +148,9 @@ def words_of(texts: pa.Array, lower: bool = False) -> Words:
     starts, ends = np.flatnonzero(begins), np.flatnonzero(stops) + 1
     sums = np.zeros(len(data) + 1, dtype=np.uint64)
     np.cumsum((_LOWER_VALUES if lower else _VALUES)[data] * _power(_BASE, len(data)), out=sums[1:])
-    hashes = mix((sums[ends] - sums[starts]) * _power(_INVERSE, len(data))[starts])
-    return Words(data, offsets, hashes, starts, ends, np.searchsorted(starts, offsets))
+    words = Words(data, offsets, sums, starts, ends, np.searchsorted(starts, offsets), sums)
+    words.hashes = words.hash_bytes(starts, ends)
+    return words
 
 
 def slices(batch: pa.RecordBatch, text: str = "text", size: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:
