@@ -23,6 +23,9 @@ SLICE_ROWS = 1 << 16
 _U = np.uint64
 _MASK = (1 << 64) - 1
 _BASE = 0x9E3779B97F4A7C15
+
+#: Bytes between words where punctuation does not count: all of ASCII but letters and digits.
+NO_PUNCTUATION = np.array([b < 128 and not chr(b).isalnum() for b in range(256)])
 _INVERSE = pow(_BASE, -1, 1 << 64)
 
 SPACE = np.zeros(256, dtype=bool)
@@ -32,6 +35,10 @@ _VALUES = np.random.default_rng(20240229).integers(1, _MASK, 256, dtype=np.uint6
 _LOWER_VALUES = _VALUES.copy()
 _LOWER_VALUES[65:91] = _VALUES[97:123]
 
+#: Byte values for words_of under which case and digits make no difference.
+FOLDED_VALUES = _LOWER_VALUES.copy()
+FOLDED_VALUES[48:58] = _VALUES[48]
+
 _powers: dict[int, np.ndarray] = {}
 
 
@@ -85,6 +92,12 @@ class Words:
         """Index of the text of each word."""
         return np.repeat(np.arange(len(self.counts)), self.counts)
 
+    def runs(self, first: np.ndarray, last: np.ndarray) -> np.ndarray:
+        """Hash of the words from each first up to, but without, its last."""
+        sums = np.zeros(len(self.hashes) + 1, dtype=np.uint64)
+        np.cumsum(self.hashes * _power(_BASE, len(self.hashes)), out=sums[1:])
+        return mix((sums[last] - sums[first]) * _power(_INVERSE, len(self.hashes) + 1)[first])
+
     def windows(self, n: int) -> tuple[np.ndarray, np.ndarray]:
         """Hash of the n words from each word on, and whether they all lie in the word's text."""
         h = self.hashes
@@ -129,13 +142,13 @@ def text_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return np.frombuffer(data, np.uint8)[offsets[0] : offsets[-1]], offsets - offsets[0]
 
 
-def words_of(texts: pa.Array, lower: bool = False) -> Words:
-    """Words of every text; with lower, A-Z hash like a-z."""
+def words_of(texts: pa.Array, lower: bool = False, parts: np.ndarray = SPACE, values: np.ndarray | None = None) -> Words:
+    """Words of every text; with lower, A-Z hash like a-z. parts: which of the 256 bytes stand between words; values: what each byte counts as."""
     data, offsets = text_bytes(texts)
     if not len(data):
         none = np.zeros(0, np.int64)
         return Words(data, offsets, np.zeros(0, np.uint64), none, none, np.zeros(len(offsets), np.int64), np.zeros(1, np.uint64))
-    inside = ~SPACE[data]
+    inside = ~parts[data]
     filled = offsets[1:] > offsets[:-1]
     begins = inside.copy()
     begins[1:] &= ~inside[:-1]
@@ -147,7 +160,7 @@ def words_of(texts: pa.Array, lower: bool = False) -> Words:
     stops[at] = inside[at]
     starts, ends = np.flatnonzero(begins), np.flatnonzero(stops) + 1
     sums = np.zeros(len(data) + 1, dtype=np.uint64)
-    np.cumsum((_LOWER_VALUES if lower else _VALUES)[data] * _power(_BASE, len(data)), out=sums[1:])
+    np.cumsum((values if values is not None else _LOWER_VALUES if lower else _VALUES)[data] * _power(_BASE, len(data)), out=sums[1:])
     words = Words(data, offsets, sums, starts, ends, np.searchsorted(starts, offsets), sums)
     words.hashes = words.hash_bytes(starts, ends)
     return words
