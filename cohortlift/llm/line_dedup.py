@@ -32,7 +32,7 @@ def lines_of(texts: pa.Array, similarity: float) -> dict[str, np.ndarray | list]
     """Every line with a word: its text, place, normalised key and size; for long ones fingerprint and words.
 
     A line is long if an edit of one word can leave it similar; words holds one
-    character for each word.
+    character for each word, of the 1,920 that take two bytes.
     """
     words = words_of(texts, parts=NO_PUNCTUATION, values=FOLDED_VALUES)
     starts = np.unique(np.concatenate([words.offsets[:-1], np.flatnonzero(words.data == 10) + 1]))
@@ -47,9 +47,14 @@ def lines_of(texts: pa.Array, similarity: float) -> dict[str, np.ndarray | list]
     bits = np.unpackbits(words.hashes.view(np.uint8).reshape(-1, 8), axis=1)
     ones = np.add.reduceat(bits, first, axis=0, dtype=np.int32) if len(first) else np.zeros((0, 64), np.int32)
     prints = np.packbits(2 * ones > size[:, None], axis=1).view(np.uint64).reshape(-1)
-    letters = (words.hashes % _U(0xD600) + _U(0x100)).astype("<u2").tobytes().decode("utf-16-le")
+    letters = (words.hashes % _U(0x780) + _U(0x80)).astype("<u2").tobytes().decode("utf-16-le")
+    key = words.runs(first, last).view(np.int64)
+    # Copies need their words only once.
+    once = np.zeros(len(key), bool)
+    once[np.unique(key, return_index=True)[1]] = True
+    long &= once
     return {
-        "text": text, "line": number, "key": words.runs(first, last).view(np.int64), "size": size, "print": prints.view(np.int64),
+        "text": text, "line": number, "key": key, "size": size, "print": prints.view(np.int64),
         "words": [letters[a:b] if x else None for a, b, x in zip(first.tolist(), last.tolist(), long.tolist(), strict=True)],
     }
 

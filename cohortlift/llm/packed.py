@@ -83,18 +83,19 @@ def _exchange(
 
     def settled(found: Hashes, order: np.ndarray) -> np.ndarray:
         """Which of the ordered hashes are already known to belong to the result."""
-        first = _runs(found.hashes[order])
+        first, keys = _runs(found.hashes[order]), found.keys[found.of[order]]
+        starts = np.flatnonzero(first)
+        run = np.cumsum(first) - 1
         if later:
-            keys = found.keys[found.of[order]]
-            return keys > keys[np.flatnonzero(first)][np.cumsum(first) - 1] if len(keys) else first
-        return ~first | np.append(~first[1:], False)[: len(first)]
+            return keys > keys[starts][run]
+        return (keys[starts] != keys[np.append(starts, len(keys))[1:] - 1])[run]
 
     def spread(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for found in hashed(batch):
                 if not len(found.hashes):
                     continue
-                order = np.lexsort((found.keys[found.of], found.hashes)) if later else np.argsort(found.hashes)
+                order = np.lexsort((found.keys[found.of], found.hashes))
                 known = settled(found, order)
                 of, hashes = found.of[order], found.hashes[order]
                 marker = known & _runs(hashes) & (not later)
@@ -113,7 +114,7 @@ def _exchange(
     def compare(key: tuple, table: pa.Table) -> pa.Table:
         found = _unpack(table, width)
         if key[0].as_py() < buckets:
-            order = np.lexsort((found.keys[found.of], found.hashes)) if later else np.argsort(found.hashes)
+            order = np.lexsort((found.keys[found.of], found.hashes))
             order = order[settled(found, order)]
             order = order[found.keys[found.of[order]] != _MARKER]
             found = Hashes(found.keys, found.sizes, found.of[order], found.hashes[order])
