@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 #: Rows that one window holds, on average.
-BIN_ROWS = 20_000
+BIN_ROWS = 5_000
 
 
 def running_total(
