@@ -30,8 +30,8 @@ def channel_cohorts(
     ``channel_cells`` are cohort cells keyed by channel, ``day_cells`` the
     same pooled over channels (keys ``[]``), ``dau`` daily active users by
     ``activity_date`` and ``spend`` the spend per ``spend_date`` and
-    ``ad_network``.  Cohorts that have not reached ``min_age`` are left out
-    so that every reported cohort has its first week of revenue.
+    ``ad_network``.  ``min_age`` leaves out cohorts younger than that;
+    0 keeps all.
     """
     org = day_cells.filter(F.col("age") == 0).select("join_date", F.col("org_active").alias("org_installs"))
     rate = org.join(dau.select(F.col("activity_date").alias("join_date"), "dau"), "join_date", "left").select(

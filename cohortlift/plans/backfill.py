@@ -39,7 +39,7 @@ def midnight(day: dt.date) -> dt.datetime:
 def finished_days(spark: SparkSession, target: str) -> set[dt.date]:
     """As-of days already in the profiles table (an absent table has none)."""
     try:
-        done = spark.read.parquet(target).select(F.to_date("run_ts").alias("d")).distinct().collect()
+        done = spark.read.parquet(target).select(utc_date(F.col("run_ts")).alias("d")).distinct().collect()
     except Exception as err:
         if "PATH_NOT_FOUND" in str(err) or "does not exist" in str(err):
             return set()

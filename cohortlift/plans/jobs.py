@@ -310,7 +310,7 @@ def retention_triangle_wide(spark: SparkSession, source_dir: str, config: LtvCon
     labelled = wide.join(codes, [*plan.keys, "join_date"], "left")
     return labelled.select(
         segment_label(F.col("country_code"), F.col("platform")).alias("label"), *plan.keys, "join_date", *names
-    ).orderBy(*plan.keys, "join_date")
+    ).orderBy("join_date", *plan.keys)
 
 
 def arpi_triangle_wide(spark: SparkSession, source_dir: str, config: LtvConfig = DEFAULT_CONFIG) -> DataFrame:

@@ -7,9 +7,6 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from cohortlift.sources.schemas import SCHEMAS
 
-# Rows may reach the collector up to this many days after their activity date.
-DEFAULT_LATE_DAYS = 10
-
 
 def read_feed(spark: SparkSession, name: str, folder: str, files_per_batch: int | None = None) -> DataFrame:
     """Stream the Parquet files of input ``name`` from ``folder`` with its declared schema."""

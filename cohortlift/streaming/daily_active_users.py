@@ -1,11 +1,8 @@
 """Daily active users per segment, maintained from the activity feed.
 
-A (segment, day, user) triple is counted the first time it arrives.  The
-dedup state is bounded by a watermark on the activity day: rows reach the
-collector at most ``late_days`` days late and the feed is read in arrival
-order, so once the newest activity day seen is more than ``late_days + 1``
-days past a day, no row of that day can still come and its state is
-dropped.  Each batch adds the count of its new triples per segment and day.
+Each micro-batch stores its distinct (segment, day, user) triples under its
+own id; reading counts each triple once over all batches. Nothing is dropped
+for being late, however late it comes, and no state is held between batches.
 """
 
 from __future__ import annotations
@@ -16,27 +13,19 @@ from pyspark.sql import types as T
 
 from cohortlift.config import LtvConfig
 from cohortlift.operators.lookups import country_code_pairs
-from cohortlift.streaming.common import DEFAULT_LATE_DAYS, read_feed, read_increments, start
+from cohortlift.streaming.common import read_feed, read_increments, start
 
 SEGMENT = ["country_name", "platform"]
 
 
-def new_active_triples(activity: DataFrame, countries: DataFrame, config: LtvConfig, late_days: int = DEFAULT_LATE_DAYS) -> DataFrame:
-    """First arrivals of (segment, day, user) in the trailing window, from a streaming activity frame."""
+def active_triples(activity: DataFrame, countries: DataFrame, config: LtvConfig) -> DataFrame:
+    """(segment, day, user) of each row in the trailing window, from a streaming activity frame."""
     pairs = country_code_pairs(countries)
     rows = activity.filter(F.col("activity_date") >= F.lit(config.window_start)).join(
         pairs, activity["country_code"] == pairs["lookup_code"], "left"
     )
-    rows = rows.filter(F.col("country_name").isNotNull() & F.col("platform").isNotNull()).select(
-        *SEGMENT, "activity_date", "user_id", F.to_timestamp("activity_date").alias("event_time")
-    )
-    return rows.withWatermark("event_time", f"{late_days + 1} days").dropDuplicates(
-        [*SEGMENT, "activity_date", "user_id", "event_time"]
-    )
-
-
-def count_increment(batch: DataFrame) -> DataFrame:
-    return batch.groupBy(*SEGMENT, "activity_date").agg(F.count(F.lit(1)).alias("n_new"))
+    rows = rows.filter(F.col("country_name").isNotNull() & F.col("platform").isNotNull())
+    return rows.select(*SEGMENT, "activity_date", "user_id")
 
 
 INCREMENT_SCHEMA = T.StructType(
@@ -44,7 +33,7 @@ INCREMENT_SCHEMA = T.StructType(
         T.StructField("country_name", T.StringType()),
         T.StructField("platform", T.StringType()),
         T.StructField("activity_date", T.DateType()),
-        T.StructField("n_new", T.LongType()),
+        T.StructField("user_id", T.StringType()),
     ]
 )
 
@@ -61,11 +50,11 @@ def start_daily_active_users(
 ):
     """Start the streaming job; returns the ``StreamingQuery``."""
     stream = read_feed(spark, "activity", activity_folder, files_per_batch)
-    triples = new_active_triples(stream, countries, config)
-    return start(triples, count_increment, target, checkpoint, available_now, "daily_active_users")
+    triples = active_triples(stream, countries, config)
+    return start(triples, lambda batch: batch.distinct(), target, checkpoint, available_now, "daily_active_users")
 
 
 def read_daily_active_users(spark: SparkSession, target: str) -> DataFrame:
-    """Current daily active users: the sum of all increments per segment and day."""
+    """Current daily active users: distinct users over all batches per segment and day."""
     inc = read_increments(spark, target, INCREMENT_SCHEMA)
-    return inc.groupBy(*SEGMENT, "activity_date").agg(F.sum("n_new").cast("bigint").alias("dau"))
+    return inc.select(*SEGMENT, "activity_date", "user_id").distinct().groupBy(*SEGMENT, "activity_date").agg(F.count(F.lit(1)).alias("dau"))

@@ -1,8 +1,7 @@
 """Cohort retention maintained from the activity feed.
 
-The stream keeps the distinct activity rows (user, day, join date, code,
-platform) that have arrived, deduplicated within the lateness watermark,
-as an append-only table.  The triangle is the batch retention job over that
+Each micro-batch stores its distinct activity rows (user, day, join date,
+code, platform) under its own id, so no row is dropped for being late.  The triangle is the batch retention job over that
 table, so a late install-day row that creates or changes a profile is
 reflected the next time the triangle is read.
 """
@@ -10,28 +9,17 @@ reflected the next time the triangle is read.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from cohortlift.config import LtvConfig
 from cohortlift.operators import cohorts
 from cohortlift.plans.cohort_plan import CohortPlan
 from cohortlift.sources.readers import Sources
 from cohortlift.sources.schemas import SCHEMAS
-from cohortlift.streaming.common import DEFAULT_LATE_DAYS, read_feed, read_increments, start
+from cohortlift.streaming.common import read_feed, read_increments, start
 
 ROW_KEYS = ["user_id", "activity_date", "join_date", "country_code", "platform"]
 
 
-def new_activity_rows(activity: DataFrame, late_days: int = DEFAULT_LATE_DAYS) -> DataFrame:
-    """First arrivals of each distinct activity row, from a streaming activity frame."""
-    rows = activity.withColumn("event_time", F.to_timestamp("activity_date"))
-    return (
-        rows.withWatermark("event_time", f"{late_days + 1} days")
-        .dropDuplicates([*ROW_KEYS, "event_time"])
-        .drop("event_time")
-    )
-
-
 def start_activity_store(
     spark: SparkSession,
     activity_folder: str,
@@ -42,7 +30,7 @@ def start_activity_store(
 ):
     stream = read_feed(spark, "activity", activity_folder, files_per_batch)
     columns = [f.name for f in SCHEMAS["activity"].fields]
-    return start(new_activity_rows(stream), lambda b: b.select(*columns), target, checkpoint, available_now, "activity_store")
+    return start(stream, lambda b: b.select(*columns).dropDuplicates(ROW_KEYS), target, checkpoint, available_now, "activity_store")
 
 
 def read_retention_triangle(

@@ -1,43 +1,11 @@
-"""Reading inputs: declared schema, and which scans are rebalanced."""
+"""Reading inputs: every row arrives under the declared schema, without an exchange."""
 
-import contextlib
-import io
+from cohortlift.sources.readers import read_table
 
-from cohortlift.sources.readers import SMALL_SCAN_SPLITS, read_table
 
-
-def _logical_plan(df) -> str:
-    out = io.StringIO()
-    with contextlib.redirect_stdout(out):
-        df.explain(extended=True)
-    return out.getvalue()
-
-
-def _write_countries(spark, folder, n_files):
+def test_table_keeps_every_row_and_its_splits(spark, tmp_path):
     rows = [(f"C{i:02d}", f"Country {i}") for i in range(40)] + [("XX", None), (None, "No code")]
-    df = spark.createDataFrame(rows, "country_code string, country_name string")
-    df.repartition(n_files).write.parquet(f"{folder}/countries.parquet")
-    return rows
-
-
-def test_one_split_scan_is_rebalanced_and_keeps_every_row(spark, tmp_path):
-    rows = _write_countries(spark, tmp_path, 1)
+    spark.createDataFrame(rows, "country_code string, country_name string").coalesce(1).write.parquet(f"{tmp_path}/countries.parquet")
     df = read_table(spark, str(tmp_path), "countries")
-    assert "RebalancePartitions" in _logical_plan(df)
+    assert "Exchange" not in df._jdf.queryExecution().executedPlan().toString()
     assert sorted(df.collect(), key=repr) == sorted([tuple(r) for r in rows], key=repr)
-
-
-def test_scan_of_many_splits_is_left_alone(spark, tmp_path):
-    rows = _write_countries(spark, tmp_path, SMALL_SCAN_SPLITS + 4)
-    # Small files are normally packed into one split; a high open cost keeps
-    # each file its own split, as large files are.
-    key = "spark.sql.files.openCostInBytes"
-    before = spark.conf.get(key)
-    spark.conf.set(key, str(256 * 1024 * 1024))
-    try:
-        df = read_table(spark, str(tmp_path), "countries")
-        assert df.rdd.getNumPartitions() > SMALL_SCAN_SPLITS
-        assert "RebalancePartitions" not in _logical_plan(df)
-        assert df.count() == len(rows)
-    finally:
-        spark.conf.set(key, before)
