@@ -124,7 +124,6 @@ class LtvConfig:
     forecast_horizon: int = 365
     roi_ages: tuple[int, ...] = (7, 30, 90)
     fee_factor: float = 0.7
-    min_cohort_age: int = 0
     run_ts: dt.datetime | None = None
 
     def __post_init__(self) -> None:

@@ -176,13 +176,16 @@ def global_daily_active_users(activity: DataFrame, config: LtvConfig) -> DataFra
     )
 
 
-def retained_by_day(cells: DataFrame, keys: list[str], alignment: str = "reference", measure: str = "active") -> DataFrame:
+def retained_by_day(
+    cells: DataFrame, keys: list[str], alignment: str = "reference", measure: str = "active", dates: DataFrame | None = None
+) -> DataFrame:
     """Returning cohort users booked per calendar day.
 
     active(c, k) for k >= 1 is booked on day c + k - o.  With
     ``alignment='reference'`` o is 0 for a segment's earliest cohort and 1 for
     every other (the classic triangle rotation's one-day shift); with ``'calendar'`` o is
-    always 0.  One row per segment and cohort date; 0 when nothing is booked.
+    always 0.  One row per segment and cohort date, or per row of ``dates``
+    (keys and join_date) if given; 0 when nothing is booked.
     """
     if alignment == "reference":
         offset = F.when(F.col("first_cohort"), 0).otherwise(1)
@@ -194,7 +197,8 @@ def retained_by_day(cells: DataFrame, keys: list[str], alignment: str = "referen
         .groupBy(*keys, "day")
         .agg(F.sum(measure).alias("retained"))
     )
-    dates = cells.filter(F.col("age") == 0).select(*keys, "join_date")
+    if dates is None:
+        dates = cells.filter(F.col("age") == 0).select(*keys, "join_date")
     joined = dates.join(
         booked.withColumnRenamed("day", "join_date"), [*keys, "join_date"], "left"
     )

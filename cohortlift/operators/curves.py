@@ -31,6 +31,25 @@ def mean_arpi_curve(arpi: DataFrame, keys: list[str], horizon: int) -> DataFrame
     )
 
 
+def age_coverage(arpi: DataFrame, cells: DataFrame, keys: list[str], horizon: int) -> DataFrame:
+    """How well each age of the mean curve is supported, for ages 1..horizon.
+
+    Per segment and age: its cohorts, those old enough to have reached the
+    age, and those with an ARPI there, which are the ones the mean averages.
+    """
+    maturity = cells.filter(F.col("age") == 0).select(*keys, "join_date", "maturity")
+    return (
+        arpi.filter((F.col("age") >= 1) & (F.col("age") <= horizon))
+        .join(maturity, [*keys, "join_date"])
+        .groupBy(*keys, "age")
+        .agg(
+            F.count("*").alias("n_cohorts"),
+            F.count_if(F.col("maturity") >= F.col("age")).alias("n_reached"),
+            F.count("arpi").alias("n_with_value"),
+        )
+    )
+
+
 def ranked_curve(mean_curve: DataFrame, keys: list[str]) -> DataFrame:
     """Mean ARPI values sorted ascending (ties by age); x is the position from 1."""
     order = Window.partitionBy(*keys).orderBy("mean_arpi", "age")
@@ -141,35 +160,40 @@ def fit_cohort_curves(
     Tiers, tested in order: at most 2 points is ``too_small`` (a = b = c = 0);
     largest y <= ``low_value_max`` is ``low_value``; otherwise ``normal``,
     where A is also free.  ``cohorts`` lists every cohort, so cohorts without
-    any point come out as too small.
+    any point come out as too small.  Only cohorts with a curve reach Python.
+    ``converged`` is NULL where nothing was fitted.
     """
     group = [*keys, "join_date"]
     schema = T.StructType(
-        _key_fields(cohorts, group)
+        _key_fields(points, group)
         + [
             T.StructField("tier", T.StringType()),
             T.StructField("a", T.DoubleType()),
             T.StructField("b", T.DoubleType()),
             T.StructField("c", T.DoubleType()),
             T.StructField("sse", T.DoubleType()),
+            T.StructField("converged", T.BooleanType()),
         ]
     )
 
     def fit_group(pdf: pd.DataFrame) -> pd.DataFrame:
+        x, y = pdf["x"].to_numpy(float), pdf["y"].to_numpy(float)
+        tier, bounds = ("low_value", low_value) if y.max() <= low_value_max else ("normal", normal)
+        r = fit_gompertz(x, y, bounds)
         row = {k: pdf[k].iloc[0] for k in group}
-        pts = pdf.dropna(subset=["x", "y"])
-        if len(pts) <= 2:
-            row.update(tier="too_small", a=0.0, b=0.0, c=0.0, sse=None)
-        else:
-            x = pts["x"].to_numpy(float)
-            y = pts["y"].to_numpy(float)
-            tier, bounds = ("low_value", low_value) if y.max() <= low_value_max else ("normal", normal)
-            r = fit_gompertz(x, y, bounds)
-            row.update(tier=tier, a=r.a, b=r.b, c=r.c, sse=r.sse)
+        row.update(tier=tier, a=r.a, b=r.b, c=r.c, sse=r.sse, converged=r.converged)
         return pd.DataFrame([row])
 
-    with_points = cohorts.select(*group).join(points.select(*group, "x", "y"), group, "left")
-    return _spread_groups(with_points, group).groupBy(*group).applyInPandas(fit_group, schema)
+    usable = _spread_groups(points.select(*group, "x", "y").dropna(subset=["x", "y"]), group)
+    curves = usable.withColumn("n", F.count("*").over(Window.partitionBy(*group))).where("n > 2").drop("n")
+    fitted = curves.groupBy(*group).applyInPandas(fit_group, schema)
+    return cohorts.select(*group).join(fitted, group, "left").select(
+        *group,
+        F.coalesce("tier", F.lit("too_small")).alias("tier"),
+        *[F.coalesce(c, F.lit(0.0)).alias(c) for c in ("a", "b", "c")],
+        "sse",
+        "converged",
+    )
 
 
 def coefficient_table(fits: DataFrame, keys: list[str]) -> DataFrame:

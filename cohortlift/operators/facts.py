@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cohortlift.config import LtvConfig
+from cohortlift.plans.storage import materialize
 from cohortlift.sources.readers import utc_date
 
 
@@ -131,18 +132,29 @@ def unit_days(
     purchases: DataFrame | None,
     config: LtvConfig,
 ) -> DataFrame:
-    """Units joined to their distinct active days (age <= max_age) and that day's net revenue."""
-    days = active_days(activity)
+    """Units joined to their distinct active days (age <= max_age) and that day's net revenue.
+
+    Days before the cohort window are left out unless the user bought
+    something on them.
+    """
+    if purchases is None:
+        # Without revenue only ages from 0 on count, and no cohort is older than the window.
+        days = active_days(activity.filter(F.col("activity_date") >= F.lit(config.window_start)))
+    else:
+        revenue = daily_user_revenue(purchases).select("user_id", F.col("purchase_date").alias("activity_date"), "net")
+        # A day before the window matters only for what was bought on it.
+        inside = F.col("activity_date") >= F.lit(config.window_start)
+        bought = materialize(
+            revenue.filter(~inside).join(units.select("user_id").distinct(), "user_id", "left_semi").select("user_id", "activity_date"),
+            "early_purchase_days",
+        )
+        early = activity.filter(~inside).select("user_id", "activity_date").join(bought, ["user_id", "activity_date"], "left_semi")
+        days = active_days(activity.filter(inside)).unionByName(early.distinct())
     out = (
         units.join(days, "user_id")
         .withColumn("age", F.datediff("activity_date", "join_date"))
         .filter(F.col("age") <= config.max_age)
     )
-    if purchases is not None:
-        revenue = daily_user_revenue(purchases).select(
-            "user_id", F.col("purchase_date").alias("activity_date"), "net"
-        )
-        out = out.join(revenue, ["user_id", "activity_date"], "left")
-    else:
-        out = out.withColumn("net", F.lit(None).cast("decimal(28,2)"))
-    return out
+    if purchases is None:
+        return out.withColumn("net", F.lit(None).cast("decimal(28,2)"))
+    return out.join(revenue, ["user_id", "activity_date"], "left")

@@ -6,11 +6,11 @@ one segment's or cohort's curve (at most a few hundred points) inside an
 
 Method.  For fixed (B, C) the model is linear in A, so A is solved in closed
 form and clipped to its bounds.  A coarse lattice over the (B, C) box gives
-starting points; projected Levenberg-Marquardt polishes each one over all
-free parameters.  Because B and C are strongly correlated and the optimum
-often lies on a bound, the same polish is also run along each edge of the
-box with that coordinate held on the bound, and the best of the interior,
-edge and corner solutions is returned.
+starting points; damped Gauss-Newton steps polish each one.  A parameter that
+a step pushes against its bound is left out of that step, since the
+parameters are strongly correlated and the optimum often lies on a bound.
+The same is done with each parameter held on each of its bounds, and the
+best of all solutions is returned.
 """
 
 from __future__ import annotations
@@ -44,11 +44,6 @@ def _residuals(t: np.ndarray, y: np.ndarray, p: np.ndarray):
     return y - f, f, g, ct
 
 
-def _sse(t, y, p) -> float:
-    r = _residuals(t, y, p)[0]
-    return float(r @ r)
-
-
 def _best_a(g: np.ndarray, y: np.ndarray, lo: float, hi: float) -> np.ndarray:
     """Closed-form A for each row of ``g`` (shape [k, n]), clipped to [lo, hi]."""
     if lo == hi:
@@ -60,51 +55,66 @@ def _best_a(g: np.ndarray, y: np.ndarray, lo: float, hi: float) -> np.ndarray:
     return np.clip(a, lo, hi)
 
 
-def _lm(t, y, p0, free, lo, hi, max_iter=500, tol=1e-15):
-    """Projected Levenberg-Marquardt over the parameters flagged in ``free``."""
-    p = np.clip(p0.astype(float), lo, hi)
+def _step(jac, grad, damping, p, free, lo, hi):
+    """Damped Gauss-Newton step; parameters whose step would leave the box stay on their bound."""
+    low, high = p <= lo, p >= hi
+    moving = free & ~(low & (grad <= 0)) & ~(high & (grad >= 0))
+    step = np.zeros(3)
+    while moving.any():
+        j = jac[:, moving]
+        h = j.T @ j
+        h[np.diag_indices_from(h)] *= 1 + damping
+        step[:] = 0.0
+        step[moving] = np.linalg.lstsq(h, grad[moving], rcond=None)[0]
+        outward = moving & ((low & (step < 0)) | (high & (step > 0)))
+        if not outward.any():
+            break
+        moving &= ~outward
+        step[:] = 0.0
+    return step
+
+
+def _inside(p, step, lo, hi):
+    """The point at the end of ``step``, or where it first meets a bound."""
+    with np.errstate(divide="ignore", invalid="ignore"):
+        room = np.where(step > 0, (hi - p) / step, np.where(step < 0, (lo - p) / step, np.inf))
+    length = min(1.0, room.min())
+    end = np.clip(p + length * step, lo, hi)
+    return np.where(room <= length, np.where(step > 0, hi, lo), end)
+
+
+def _descend(t, y, start, free, lo, hi):
+    """Least-squares point reached from ``start`` by changing the ``free`` parameters: (p, sse, converged).
+
+    Every accepted step lowers the error, and the search ends when no step
+    does so by more than rounding.  Converged means that the error's slope is
+    then flat in every parameter that is not held by a bound.
+    """
+    p = np.clip(np.asarray(start, dtype=float), lo, hi)
     r, f, g, ct = _residuals(t, y, p)
-    sse = float(r @ r)
-    lam = 1e-3
-    converged = False
-    if not free.any():
-        return p, sse, True
-    for _ in range(max_iter):
-        jac = np.empty((t.size, 3))
-        jac[:, 0] = g
-        jac[:, 1] = -f * ct
-        jac[:, 2] = -f * p[1] * t * ct / p[2]
-        j = jac[:, free]
-        jtj = j.T @ j
-        grad = j.T @ r
-        scale = np.diag(jtj).copy()
-        scale[scale <= 0] = 1.0
-        accepted = False
-        for _ in range(40):
-            try:
-                step = np.linalg.solve(jtj + lam * np.diag(scale), grad)
-            except np.linalg.LinAlgError:
-                lam *= 10.0
-                continue
-            cand = p.copy()
-            cand[free] = np.clip(p[free] + step, lo[free], hi[free])
-            rn, fn, gn, ctn = _residuals(t, y, cand)
-            sn = float(rn @ rn)
-            if np.isfinite(sn) and sn < sse:
-                moved = np.max(np.abs(cand - p) / np.maximum(np.abs(p), 1e-12))
-                gain = sse - sn
-                p, r, f, g, ct, sse = cand, rn, fn, gn, ctn, sn
-                lam = max(lam / 10.0, 1e-15)
-                accepted = True
+    sse, damping = float(r @ r), 1e-3
+    while True:
+        jac = np.stack([g, -f * ct, -f * p[1] * t * ct / p[2]], axis=1)
+        grad = jac.T @ r
+        gain = 0.0
+        while damping < 1e16:
+            step = _step(jac, grad, damping, p, free, lo, hi)
+            if not step.any():
                 break
-            lam *= 10.0
-        if not accepted:
-            converged = True
-            break
-        if gain <= tol * max(sse, 1e-300) or moved <= 1e-14:
-            converged = True
+            end = _inside(p, step, lo, hi)
+            rn, fn, gn, ctn = _residuals(t, y, end)
+            now = float(rn @ rn)
+            if now < sse:
+                gain, sse = sse - now, now
+                p, r, f, g, ct = end, rn, fn, gn, ctn
+                damping = max(damping / 10, 1e-15)
+                break
+            damping *= 10
+        if gain <= 1e-15 * sse:
             break
-    return p, sse, converged
+    slope = np.abs(grad) / np.maximum(np.linalg.norm(jac, axis=0) * np.linalg.norm(y), 1e-300)
+    held = ~free | ((p <= lo) & (grad <= 0)) | ((p >= hi) & (grad >= 0))
+    return p, sse, bool((held | (slope <= 1e-6)).all())
 
 
 def fit_gompertz(x, y, bounds: FitBounds, grid: int = 41) -> FitResult:
@@ -131,22 +141,24 @@ def fit_gompertz(x, y, bounds: FitBounds, grid: int = 41) -> FitResult:
     sse_grid = np.einsum("kn,kn->k", res, res)
     order = np.argsort(sse_grid, kind="stable")
 
-    candidates = []
-    for idx in order[:3]:
-        start = np.array([aa[idx], bb[idx], cc[idx]])
-        candidates.append(_lm(t, y, start, free_all, lo, hi))
-    # Edges: hold one of B, C on a bound and polish the rest from the best lattice point of that edge.
-    for dim, grid_vals in ((1, bb), (2, cc)):
-        if not free_all[dim]:
-            continue
+    candidates = [_descend(t, y, (aa[i], bb[i], cc[i]), free_all, lo, hi) for i in order[:3]]
+    # Each parameter in turn held on each of its bounds, from the best lattice point there.
+    for dim in np.flatnonzero(free_all):
+        free = free_all.copy()
+        free[dim] = False
         for bound in (lo[dim], hi[dim]):
-            on_edge = np.isclose(grid_vals, bound)
-            idx = np.flatnonzero(on_edge)[np.argmin(sse_grid[on_edge])]
-            start = np.array([aa[idx], bb[idx], cc[idx]])
+            if dim == 0:
+                there = np.full(len(bb), True)
+                res = y[None, :] - bound * g
+                errors = np.einsum("kn,kn->k", res, res)
+            else:
+                there = np.isclose((bb, cc)[dim - 1], bound)
+                errors = sse_grid
+            i = np.flatnonzero(there)[np.argmin(errors[there])]
+            start = np.array([aa[i], bb[i], cc[i]])
             start[dim] = bound
-            free = free_all.copy()
-            free[dim] = False
-            candidates.append(_lm(t, y, start, free, lo, hi))
-    best = min(candidates, key=lambda c: c[1])
-    p, sse, conv = best
-    return FitResult(float(p[0]), float(p[1]), float(p[2]), float(sse), n, bool(conv))
+            candidates.append(_descend(t, y, start, free, lo, hi))
+    # From the best of them with every parameter free, so that a bound holds only what the error pushes against it.
+    candidates.append(_descend(t, y, min(candidates, key=lambda c: c[1])[0], free_all, lo, hi))
+    p, sse, converged = min(reversed(candidates), key=lambda c: c[1])
+    return FitResult(float(p[0]), float(p[1]), float(p[2]), float(sse), n, converged)

@@ -48,29 +48,23 @@ def install_day_profile(activity: DataFrame, countries: DataFrame, config: LtvCo
     join date is taken over all history before the window filter, so a
     returning user is never mistaken for a new one.
     """
-    first = activity.groupBy("user_id").agg(F.min("join_date").alias("join_date"))
-    # Pre-aggregated so that a user with many rows on the day ships one row per
-    # (code, platform) through the join.
-    install_rows = (
-        activity.filter(F.col("activity_date") == F.col("join_date"))
-        .select("user_id", "join_date", "country_code", "platform")
-        .distinct()
+    # One scan: a row per (user, code, platform), then the user's earliest install-day row.
+    places = activity.groupBy("user_id", "country_code", "platform").agg(
+        F.min("join_date").alias("first_join"),
+        F.min(F.when(F.col("activity_date") == F.col("join_date"), F.col("join_date"))).alias("install_day"),
+    )
+    place = F.struct(
+        "install_day",
+        F.col("country_code").isNull().alias("code_missing"),
+        F.col("country_code"),
+        F.col("platform").isNull().alias("platform_missing"),
+        F.col("platform"),
     )
     chosen = (
-        first.join(install_rows, ["user_id", "join_date"])
-        .groupBy("user_id", "join_date")
-        .agg(
-            F.min(
-                F.struct(
-                    F.col("country_code").isNull().alias("code_missing"),
-                    F.col("country_code"),
-                    F.col("platform").isNull().alias("platform_missing"),
-                    F.col("platform"),
-                )
-            ).alias("pick")
-        )
+        places.groupBy("user_id")
+        .agg(F.min("first_join").alias("join_date"), F.min(F.when(F.col("install_day").isNotNull(), place)).alias("pick"))
+        .filter((F.col("pick.install_day") == F.col("join_date")) & (F.col("join_date") >= F.lit(config.window_start)))
         .select("user_id", "join_date", "pick.country_code", "pick.platform")
-        .filter(F.col("join_date") >= F.lit(config.window_start))
     )
     names = country_name_by_code(countries)
     return chosen.join(names, chosen["country_code"] == names["lookup_code"], "left").select(

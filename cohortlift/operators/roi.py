@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from cohortlift.functions.numeric import round_half_even, safe_divide
 from cohortlift.operators.cohorts import retained_by_day
+from cohortlift.operators.spend import spend_date_spine
 
 
 def channel_cohorts(
@@ -23,30 +24,27 @@ def channel_cohorts(
     dau: DataFrame,
     spend: DataFrame,
     alignment: str,
-    min_age: int,
 ) -> DataFrame:
     """Per channel and cohort date: installs, uplift, share, spend and aCPI.
 
     ``channel_cells`` are cohort cells keyed by channel, ``day_cells`` the
     same pooled over channels (keys ``[]``), ``dau`` daily active users by
     ``activity_date`` and ``spend`` the spend per ``spend_date`` and
-    ``ad_network``.  ``min_age`` leaves out cohorts younger than that;
-    0 keeps all.
+    ``ad_network``.  Every channel with spend has a row on every cohort date,
+    so money spent on a day without installs stays in the table.
     """
-    org = day_cells.filter(F.col("age") == 0).select("join_date", F.col("org_active").alias("org_installs"))
+    org = day_cells.filter(F.col("age") == 0).select("join_date", "maturity", F.col("org_active").alias("org_installs"))
     rate = org.join(dau.select(F.col("activity_date").alias("join_date"), "dau"), "join_date", "left").select(
-        "join_date", "org_installs", "dau", safe_divide(F.col("org_installs"), F.col("dau")).alias("rate")
+        "join_date", "maturity", "org_installs", "dau", safe_divide(F.col("org_installs"), F.col("dau")).alias("rate")
     )
-    installs = channel_cells.filter((F.col("age") == 0) & (F.col("maturity") >= min_age)).select(
-        "channel", "join_date", F.col("active").alias("installs"), "maturity"
-    )
-    retained = retained_by_day(channel_cells, ["channel"], alignment)
-    spent = spend.select(F.col("ad_network").alias("channel"), F.col("spend_date").alias("join_date"), "spend")
+    installs = channel_cells.filter(F.col("age") == 0).select("channel", "join_date", F.col("active").alias("installs"))
+    spent = spend_date_spine(spend, org.select("join_date")).withColumnRenamed("ad_network", "channel")
+    retained = retained_by_day(channel_cells, ["channel"], alignment, dates=spent.select("channel", "join_date"))
     table = (
-        installs.join(retained, ["channel", "join_date"], "left")
+        spent.join(installs, ["channel", "join_date"], "left")
+        .join(retained, ["channel", "join_date"], "left")
         .join(rate, "join_date", "left")
-        .join(spent, ["channel", "join_date"], "left")
-        .withColumn("spend", F.coalesce(F.col("spend"), F.lit(0).cast("decimal(28,2)")))
+        .withColumn("installs", F.coalesce("installs", F.lit(0)).cast("bigint"))
         .withColumn("uplift", round_half_even(F.col("rate") * F.col("retained")))
     )
     effective = F.col("installs") + F.col("uplift")

@@ -9,6 +9,17 @@ from cohortlift.config import LtvConfig
 from cohortlift.functions.channels import alias_network
 
 
+def spend_rows(ad_spend: DataFrame, config: LtvConfig) -> DataFrame:
+    """Spend rows of the game with aliased network names; rows equal in every column kept count once."""
+    return ad_spend.filter(F.col("app_id") == F.lit(config.app_id)).select(
+        "spend_date",
+        "campaign_name",
+        alias_network(F.col("ad_network"), config.network_aliases).alias("ad_network"),
+        "platform",
+        "spend",
+    ).distinct()
+
+
 def daily_channel_spend(ad_spend: DataFrame, config: LtvConfig) -> DataFrame:
     """Spend of the game per day and network.
 
@@ -17,15 +28,8 @@ def daily_channel_spend(ad_spend: DataFrame, config: LtvConfig) -> DataFrame:
     spend values are summed exactly; a day and network whose values are all
     NULL gets 0.  Platform is summed over.
     """
-    rows = ad_spend.filter(F.col("app_id") == F.lit(config.app_id)).select(
-        "spend_date",
-        "campaign_name",
-        alias_network(F.col("ad_network"), config.network_aliases).alias("ad_network"),
-        "platform",
-        "spend",
-    )
     return (
-        rows.distinct()
+        spend_rows(ad_spend, config)
         .groupBy("spend_date", "ad_network")
         .agg(F.coalesce(F.sum("spend"), F.lit(0).cast("decimal(28,2)")).cast("decimal(28,2)").alias("spend"))
     )

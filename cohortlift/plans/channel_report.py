@@ -43,21 +43,26 @@ class ChannelReportPlan:
     def max_date(self) -> DataFrame:
         return facts.max_activity_date(self.sources.activity)
 
-    def _cells(self, profiles: DataFrame, keys: list[str]) -> DataFrame:
+    @cached_property
+    def user_days(self) -> DataFrame:
+        """Active days of all profiled users with their revenue; channels and the pooled figures both read it."""
         s = self.sources
-        units = facts.profile_units(profiles, keys, s.guild_joins)
-        udays = facts.unit_days(units, s.activity, s.purchases, self.config)
-        totals = materialize(cohorts.cohort_age_totals(udays, keys), "cohort_totals")
+        units = facts.profile_units(self.all_profiles, [], s.guild_joins)
+        return materialize(facts.unit_days(units, s.activity, s.purchases, self.config), "user_days")
+
+    def _cells(self, days: DataFrame, keys: list[str]) -> DataFrame:
+        totals = materialize(cohorts.cohort_age_totals(days, keys), "cohort_totals")
         return materialize(cohorts.cohort_cells(totals, keys, self.max_date, self.config), "cells")
 
     @cached_property
     def channel_cells(self) -> DataFrame:
-        return self._cells(self.profiles, KEYS)
+        units = facts.profile_units(self.profiles, KEYS, self.sources.guild_joins).drop("join_date")
+        return self._cells(self.user_days.drop("org_weight", "paid_weight").join(units, "user_id"), KEYS)
 
     @cached_property
     def day_cells(self) -> DataFrame:
         """Cells of all profiled users pooled by cohort date: the shared organic figures."""
-        return self._cells(self.all_profiles, [])
+        return self._cells(self.user_days, [])
 
     @cached_property
     def dau(self) -> DataFrame:
@@ -65,14 +70,8 @@ class ChannelReportPlan:
 
     @cached_property
     def cohorts(self) -> DataFrame:
-        return roi.channel_cohorts(
-            self.channel_cells,
-            self.day_cells,
-            self.dau,
-            self.spend,
-            self.config.alignment,
-            self.config.min_cohort_age,
-        )
+        table = roi.channel_cohorts(self.channel_cells, self.day_cells, self.dau, self.spend, self.config.alignment)
+        return materialize(table, "channel_cohorts")
 
     @cached_property
     def arpi(self) -> DataFrame:

@@ -120,6 +120,13 @@ class CohortPlan:
     def fits(self) -> DataFrame:
         return materialize(curves.fit_segment_curves(self.points, self.keys, self.config.fit_bounds), "fits")
 
+    @cached_property
+    def cohort_fits(self) -> DataFrame:
+        """Tiered fit of every cohort's own curve."""
+        points = curves.distinct_ranked_cohort_curve(self.arpi, self.keys)
+        listed = self.uplift.select(*self.keys, "join_date")
+        return materialize(curves.fit_cohort_curves(points, listed, self.keys), "cohort_fits")
+
     def ltv_profiles(self, run_ts: dt.datetime | None = None, channel: str | None = "No Channel") -> DataFrame:
         """Published form of the fits: one row per segment with the equation text."""
         ts = run_ts or self.config.run_ts or dt.datetime.now(dt.timezone.utc).replace(microsecond=0)

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from cohortlift.config import DEFAULT_CONFIG, STANDARD_MARKETS, STANDARD_PLATFORMS, LtvConfig
 from cohortlift.functions.channels import normalize_channel as channel_of
 from cohortlift.functions.segments import segment_label
-from cohortlift.operators import approx, cohorts, curves, facts, lookups, profiles, reshape, roi, spend, uplift
+from cohortlift.operators import approx, cohorts, curves, facts, lookups, outcomes, profiles, reshape, roi, spend, uplift
 from cohortlift.plans import backfill
 from cohortlift.plans.channel_report import ChannelReportPlan
 from cohortlift.plans.cohort_plan import CohortPlan
@@ -334,25 +334,19 @@ def distinct_ranked_cohort_curve(spark: SparkSession, source_dir: str, config: L
     return curves.distinct_ranked_cohort_curve(plan.arpi, plan.keys)
 
 
-def _cohort_fits(plan: CohortPlan) -> DataFrame:
-    points = curves.distinct_ranked_cohort_curve(plan.arpi, plan.keys)
-    listed = plan.uplift.select(*plan.keys, "join_date")
-    return materialize(curves.fit_cohort_curves(points, listed, plan.keys), "cohort_fits")
-
-
 def fit_cohort_curves(spark: SparkSession, source_dir: str, config: LtvConfig = DEFAULT_CONFIG) -> DataFrame:
     """Tiered bounded Gompertz fit of every cohort's own ranked ARPI curve."""
-    return _cohort_fits(_plan(spark, source_dir, config))
+    return _plan(spark, source_dir, config).cohort_fits.drop("converged")
 
 
 def coefficient_table(spark: SparkSession, source_dir: str, config: LtvConfig = DEFAULT_CONFIG) -> DataFrame:
     plan = _plan(spark, source_dir, config)
-    return curves.coefficient_table(_cohort_fits(plan), plan.keys)
+    return curves.coefficient_table(plan.cohort_fits, plan.keys)
 
 
 def forecast_arpi(spark: SparkSession, source_dir: str, config: LtvConfig = DEFAULT_CONFIG) -> DataFrame:
     plan = _plan(spark, source_dir, config)
-    return curves.forecast_arpi(plan.arpi, _cohort_fits(plan), plan.keys, config.forecast_horizon)
+    return curves.forecast_arpi(plan.arpi, plan.cohort_fits, plan.keys, config.forecast_horizon)
 
 
 # -- spend and the channel report --------------------------------------------------
@@ -384,14 +378,14 @@ def channel_retention(spark: SparkSession, source_dir: str, config: LtvConfig =
     return cohorts.retention_triangle(cells, keys)
 
 
-def _report(spark: SparkSession, source_dir: str, config: LtvConfig) -> ChannelReportPlan:
-    s = load_sources(spark, source_dir, (*LIVE_INPUTS, "ad_spend"))
+def _report(spark: SparkSession, source_dir: str, config: LtvConfig, inputs=LIVE_INPUTS) -> ChannelReportPlan:
+    s = load_sources(spark, source_dir, (*inputs, "ad_spend"))
     return ChannelReportPlan(s, config, CohortPlan(s, config).profiles)
 
 
 def adjusted_cpi(spark: SparkSession, source_dir: str, config: LtvConfig = DEFAULT_CONFIG) -> DataFrame:
     """Spend per effective install (installs plus credited uplift) per channel and cohort date."""
-    return _report(spark, source_dir, config).cohorts.select(
+    return _report(spark, source_dir, config, ("activity", "countries", "installs")).cohorts.select(
         "channel", "join_date", "spend", "installs", "uplift", "effective", "acpi"
     )
 
@@ -422,11 +416,61 @@ def channel_report(
     config: LtvConfig = DEFAULT_CONFIG,
     target: str | None = None,
 ) -> DataFrame:
-    """Write the channel report over ``target`` (replacing it) and return what was written."""
+    """Write the channel report over ``target`` (replacing it) and return what was written, newest day first."""
     rows = _report(spark, source_dir, config).metrics()
     target = target or default_output_dir(spark, "channel_report")
     sinks.overwrite_report(rows, target)
-    return sinks.read_back(spark, target)
+    return sinks.read_back(spark, target).orderBy(F.desc("date"), "channel_name")
+
+
+def channel_report_text(spark: SparkSession, source_dir: str, config: LtvConfig = DEFAULT_CONFIG) -> DataFrame:
+    """The channel report for reading: dollar amounts and percentages as text, newest day first."""
+    return _report(spark, source_dir, config).formatted().orderBy(F.desc("date"), "channel_name")
+
+
+# -- outcomes ------------------------------------------------------------------------
+
+
+def cohort_age_coverage(spark: SparkSession, source_dir: str, config: LtvConfig = DEFAULT_CONFIG) -> DataFrame:
+    """Cohorts per segment and age, those that reached it, and those with an ARPI there."""
+    plan = _plan(spark, source_dir, config)
+    return curves.age_coverage(plan.arpi, plan.cells(), plan.keys, config.horizon)
+
+
+def milestone_conversion(spark: SparkSession, source_dir: str, config: LtvConfig = DEFAULT_CONFIG) -> DataFrame:
+    """Share of new players with a first purchase or a guild by each age, per segment."""
+    plan = _plan(spark, source_dir, config)
+    s = plan.sources
+    return outcomes.milestone_conversion(plan.profiles, s.purchases, s.guild_joins, plan.max_date, plan.keys, config)
+
+
+def campaign_return(spark: SparkSession, source_dir: str, config: LtvConfig = DEFAULT_CONFIG) -> DataFrame:
+    """Spend, installs, cost per install and return on spend of each ad campaign."""
+    plan = _plan(spark, source_dir, config, inputs=("activity", "countries", "installs", "purchases", "ad_spend"))
+    return outcomes.campaign_return(plan.profiles, plan.sources.purchases, plan.sources.ad_spend, plan.max_date, config)
+
+
+def revenue_bridge(spark: SparkSession, source_dir: str, config: LtvConfig = DEFAULT_CONFIG) -> DataFrame:
+    """Booked purchases reconciled with the revenue the cohort model uses."""
+    plan = _plan(spark, source_dir, config)
+    s = plan.sources
+    days = facts.user_day_facts(plan.profiles, s.activity, s.purchases, s.guild_joins, config)
+    return outcomes.revenue_bridge(plan.profiles, s.activity, s.purchases, s.guild_joins, days, config)
+
+
+def revenue_outlook(spark: SparkSession, source_dir: str, config: LtvConfig = DEFAULT_CONFIG) -> DataFrame:
+    """Net revenue expected on each of the next 90 days from players already acquired."""
+    plan = _plan(spark, source_dir, config)
+    return outcomes.revenue_outlook(plan.fits, plan.uplift, plan.keys, config.as_of)
+
+
+def forecast_backtest(
+    spark: SparkSession, source_dir: str, config: LtvConfig = DEFAULT_CONFIG, cut: dt.date = dt.date(2024, 3, 31)
+) -> DataFrame:
+    """How well curves fitted on ``cut`` predicted what the same cohorts have brought since."""
+    new = _plan(spark, source_dir, config)
+    old = CohortPlan(backfill.as_of_view(new.sources, cut), config.with_(as_of=cut))
+    return outcomes.forecast_backtest(new.arpi, old.arpi, old.fits, old.cohort_fits, new.keys, cut)
 
 
 # -- approximate counts ------------------------------------------------------------
