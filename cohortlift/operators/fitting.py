@@ -55,17 +55,17 @@ def _best_a(g: np.ndarray, y: np.ndarray, lo: float, hi: float) -> np.ndarray:
     return np.clip(a, lo, hi)
 
 
-def _step(jac, grad, damping, p, free, lo, hi):
+def _step(jac, r, grad, damping, p, free, lo, hi):
     """Damped Gauss-Newton step; parameters whose step would leave the box stay on their bound."""
     low, high = p <= lo, p >= hi
     moving = free & ~(low & (grad <= 0)) & ~(high & (grad >= 0))
     step = np.zeros(3)
     while moving.any():
-        j = jac[:, moving]
-        h = j.T @ j
-        h[np.diag_indices_from(h)] *= 1 + damping
+        # Columns of length 1, since the parameters differ by orders of magnitude.
+        length = np.maximum(np.linalg.norm(jac[:, moving], axis=0), 1e-300)
+        damped = np.vstack([jac[:, moving] / length, np.sqrt(damping) * np.eye(len(length))])
         step[:] = 0.0
-        step[moving] = np.linalg.lstsq(h, grad[moving], rcond=None)[0]
+        step[moving] = np.linalg.lstsq(damped, np.append(r, np.zeros(len(length))), rcond=None)[0] / length
         outward = moving & ((low & (step < 0)) | (high & (step > 0)))
         if not outward.any():
             break
@@ -98,7 +98,7 @@ def _descend(t, y, start, free, lo, hi):
         grad = jac.T @ r
         gain = 0.0
         while damping < 1e16:
-            step = _step(jac, grad, damping, p, free, lo, hi)
+            step = _step(jac, r, grad, damping, p, free, lo, hi)
             if not step.any():
                 break
             end = _inside(p, step, lo, hi)

@@ -3,19 +3,22 @@
 Each day d sees activity up to d and purchases up to UTC day d (attribution,
 guild joins and the country lookup whole), uses d as the as-of day and is
 stamped with d at midnight UTC.  Days are independent and each is appended
-to the profiles table in its own write; days already present in the table
-are skipped, so a restarted backfill continues where it stopped.
+to the profiles table in its own write, then noted in a table of finished days
+beside it (a day may have no fit and so no rows).  A restarted backfill skips
+the days found in either.
 """
 
 from __future__ import annotations
 
 import datetime as dt
+from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cohortlift.config import LtvConfig
 from cohortlift.plans.cohort_plan import CohortPlan
+from cohortlift.plans.storage import materialize
 from cohortlift.sources import sinks
 from cohortlift.sources.readers import Sources, utc_date
 
@@ -36,10 +39,15 @@ def midnight(day: dt.date) -> dt.datetime:
     return dt.datetime.combine(day, dt.time(0), tzinfo=dt.timezone.utc)
 
 
-def finished_days(spark: SparkSession, target: str) -> set[dt.date]:
-    """As-of days already in the profiles table (an absent table has none)."""
+def days_table(target: str) -> str:
+    """Where the finished days of the profiles table ``target`` are noted."""
+    return f"{target.rstrip('/')}-finished-days"
+
+
+def finished_days(spark: SparkSession, table: str) -> set[dt.date]:
+    """UTC days of ``run_ts`` in a table (an absent table has none)."""
     try:
-        done = spark.read.parquet(target).select(utc_date(F.col("run_ts")).alias("d")).distinct().collect()
+        done = spark.read.parquet(table).select(utc_date(F.col("run_ts")).alias("d")).distinct().collect()
     except Exception as err:
         if "PATH_NOT_FOUND" in str(err) or "does not exist" in str(err):
             return set()
@@ -56,13 +64,17 @@ def backfill_profiles(
     target: str,
 ) -> DataFrame:
     """Append the profiles of every day in [first, last] not yet in ``target``; return the table."""
-    done = finished_days(spark, target)
+    done = finished_days(spark, target) | finished_days(spark, days_table(target))
+    # Every day reads activity anew, so its repeated rows are removed once for all days.
+    compact = materialize(sources.activity.withColumn("received_at", F.lit(None).cast("timestamp")).distinct(), "activity")
+    sources = replace(sources, activity=compact)
     day = first
     while day <= last:
         if day not in done:
             day_config = config.with_(as_of=day, run_ts=midnight(day))
             plan = CohortPlan(as_of_view(sources, day), day_config)
             sinks.append_profiles(plan.ltv_profiles(midnight(day)), target)
+            spark.range(1).select(F.lit(midnight(day)).cast("timestamp").alias("run_ts")).write.mode("append").parquet(days_table(target))
         day += dt.timedelta(days=1)
     return sinks.read_back(spark, target).filter(
         (F.col("run_ts") >= F.lit(midnight(first)).cast("timestamp"))

@@ -1,5 +1,7 @@
 """The bounded Gompertz fit on curves with known answers."""
 
+from dataclasses import replace
+
 import numpy as np
 import pytest
 
@@ -53,3 +55,15 @@ def test_free_amplitude_is_recovered_within_bounds():
 def test_inverted_bounds_are_rejected():
     with pytest.raises(ValueError):
         FitBounds(20000, 20000, 14.5, 13.5, 0.94, 0.90)
+
+
+@pytest.mark.parametrize("seed", range(8))
+def test_free_amplitude_is_never_worse_than_a_fixed_one(seed):
+    rng = np.random.default_rng(seed)
+    for _ in range(25):
+        x = np.arange(1, rng.integers(4, 99), dtype=float)
+        y = gompertz(x, rng.uniform(30000, 60000), rng.uniform(10.5, 13.5), rng.uniform(0.88, 0.95))
+        y = np.sort(y * (1 + 0.2 * rng.standard_normal(x.size)))
+        r = fit_gompertz(x, y, NORMAL_FIT_BOUNDS)
+        fixed = [fit_gompertz(x, y, replace(NORMAL_FIT_BOUNDS, a_low=a, a_high=a)).sse for a in (40000.0, 44000.0, 50000.0)]
+        assert r.converged and r.sse <= min(fixed) * (1 + 1e-9)

@@ -31,12 +31,22 @@ def test_user_day_aggregate_is_distributed_and_pruned(plan):
     text = plan_text(facts.unit_days(units, s.activity, s.purchases, DEFAULT_CONFIG))
     assert "SinglePartition" not in text
     assert "EvalPython" not in text and "FlatMapGroupsInPandas" not in text
-    # the window filter reaches the activity scan of the install-day rows
-    assert "GreaterThanOrEqual(join_date,2024-01-24)" in text
+    # the window filter reaches the scan of active days
+    assert "GreaterThanOrEqual(activity_date,2024-01-24)" in text
     # no scan of activity reads its arrival time
     assert "received_at" not in text
 
 
+def test_retention_reads_no_days_before_the_window(plan):
+    units = facts.profile_units(plan.profiles, plan.keys, None)
+    days = plan_text(facts.unit_days(units, plan.sources.activity, None, DEFAULT_CONFIG))
+    assert "GreaterThanOrEqual(activity_date,2024-01-24)" in days
+
+
+def test_profiles_scan_activity_once(plan):
+    assert plan_text(plan.profiles).count("/activity.parquet") == 1
+
+
 def test_cohort_tables_stay_jvm_side(plan):
     for df in (plan.uplift, plan.arpi, plan.mean_curve, plan.points):
         text = plan_text(df)
