@@ -8,10 +8,16 @@ are shared by all executors. Published tables go wherever the caller says.
 from __future__ import annotations
 
 import uuid
+from collections.abc import Callable
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
 
+#: Tables that materialize writes while materialize_only runs its steps.
+_steps: ContextVar[list | None] = ContextVar("steps", default=None)
+
+
 def shared_dir(spark: SparkSession) -> str:
     """The shared folder for intermediate tables; fails if the session names none."""
     found = (
@@ -34,10 +40,30 @@ def materialize(df: DataFrame, name: str = "table") -> DataFrame:
     path = f"{shared_dir(spark)}/cohortlift-{name}-{uuid.uuid4().hex}"
     df.write.parquet(path)
     location = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
-    location.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).deleteOnExit(location)
+    files = location.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    files.deleteOnExit(location)
+    if (steps := _steps.get()) is not None:
+        steps.append((files, location))
     return spark.read.schema(df.schema).parquet(path)
 
 
+def materialize_only(build: Callable[[], DataFrame], name: str = "table") -> DataFrame:
+    """Write what ``build`` returns, and remove the tables that it materialized on the way.
+
+    Nothing outside ``build`` may read those tables.
+    """
+    steps: list = []
+    outer = _steps.set(steps)
+    try:
+        result = build()
+    finally:
+        _steps.reset(outer)
+    table = materialize(result, name)
+    for files, location in steps:
+        files.delete(location, True)
+    return table
+
+
 def default_output_dir(spark: SparkSession, name: str) -> str:
     """A fresh folder for a published table when the caller gives none.
 
