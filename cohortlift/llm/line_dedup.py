@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from cohortlift.llm.components import connected
 from cohortlift.llm.packed import Hashes, bucket_count, shared_hashes
 from cohortlift.llm.words import FOLDED_VALUES, NO_PUNCTUATION, mix, slices, words_of
-from cohortlift.plans.storage import materialize
+from cohortlift.plans.storage import materialize, materialize_only
 
 MOST_BITS = 3
 BLOCKS = (13, 13, 13, 13, 12)
@@ -77,30 +77,31 @@ def _similar_groups(lines: DataFrame, similarity: float, count: int) -> DataFram
         yield Hashes(keys, np.zeros(len(keys)), np.repeat(np.arange(len(keys)), pairs.shape[1]), pairs.reshape(-1))
 
     found = shared_hashes(long.select("key", "print"), hashed, bucket_count(lines.sparkSession, count * 10))
-    lists = materialize(found.select("key", F.explode("shared").alias("token")), "blocks")
-    several = lists.groupBy("token").agg(F.min("key").alias("head"), F.max("key").alias("other")).where("head != other").select("token", "head")
-    asked = lists.join(several, "token").select("key").distinct()
-    details = materialize(
-        long.join(asked, "key").groupBy("key").agg(F.first("print").alias("print"), F.first("size").alias("size"), F.first("words").alias("words")), "long-lines"
-    )
-    brief = details.select("key", "print", "size")
+    prints = long.groupBy("key").agg(F.first("print").alias("print"))
+    sharing = materialize(found.select("key", "shared").join(prints, "key"), "blocks")
+    token = F.explode("shared").alias("token")
     most = f"cast(floor({1 - similarity} * greatest(size_a, size_b) + 1e-9) as int)"
 
     def links(pairs: DataFrame) -> DataFrame:
+        # Words are large, so only lines with a close fingerprint fetch theirs.
+        pairs = materialize(pairs, "close")
+        compared = pairs.select(F.explode(F.array("a", "b")).alias("key")).distinct()
+        details = materialize(long.select("key", "size", "words").join(compared, "key").groupBy("key").agg(F.first("size").alias("size"), F.first("words").alias("words")), "words")
         side = lambda x: details.select(F.col("key").alias(x), F.col("size").alias(f"size_{x}"), F.col("words").alias(f"words_{x}"))
         return pairs.join(side("a"), "a").join(side("b"), "b").where(f"levenshtein(words_a, words_b, {most}) >= 0").select("a", "b")
 
-    near = f"bit_count(a_print ^ b_print) <= {MOST_BITS} and abs(a_size - b_size) <= {1 - similarity} * greatest(a_size, b_size) + 1e-9"
-    side = lambda x: brief.select(F.col("key").alias(x), F.col("print").alias(f"{x}_print"), F.col("size").alias(f"{x}_size"))
-    heads = lists.join(several, "token").where("key != head").select(F.col("key").alias("a"), F.col("head").alias("b")).distinct()
-    first = materialize(links(heads.join(side("a"), "a").join(side("b"), "b").where(near).select("a", "b")), "links")
-    roots = connected(first)
-    # Lines that the first comparisons have joined need none with each other.
-    labelled = lists.join(several.select("token"), "token").join(roots.withColumnRenamed("node", "key"), "key", "left").withColumn("root", F.coalesce("root", "key"))
+    # Every line is compared with the smallest key of each of its block pairs first.
+    lists = sharing.select(token, "key", "print")
+    heads = lists.groupBy("token").agg(F.min(F.struct("key", "print")).alias("head"))
+    close = lists.join(heads, "token").where(f"key != head.key and bit_count(print ^ head.print) <= {MOST_BITS}")
+    first = materialize(links(close.select(F.col("key").alias("a"), F.col("head.key").alias("b")).distinct()), "links")
+    roots = connected(first).withColumnRenamed("node", "key")
+    # Lines that those comparisons have joined need none with each other.
+    labelled = sharing.join(roots, "key", "left").select(token, "key", "print", F.coalesce("root", "key").alias("root"))
     split = labelled.groupBy("token").agg((F.min("root") != F.max("root")).alias("split")).where("split").select("token")
-    rest = materialize(labelled.join(split, "token").join(brief, "key"), "rest")
-    one = lambda x: rest.select("token", *(F.col(c).alias(n) for c, n in (("key", x), ("root", f"{x}_root"), ("print", f"{x}_print"), ("size", f"{x}_size"))))
-    pairs = one("a").join(one("b"), "token").where("a < b and a_root != b_root").where(near).select("a", "b").distinct()
+    rest = materialize(labelled.join(split, "token"), "rest")
+    one = lambda x: rest.select("token", *(F.col(c).alias(n) for c, n in (("key", x), ("root", f"{x}_root"), ("print", f"{x}_print"))))
+    pairs = one("a").join(one("b"), "token").where(f"a < b and a_root != b_root and bit_count(a_print ^ b_print) <= {MOST_BITS}").select("a", "b").distinct()
     return connected(first.unionByName(links(pairs))).select(F.col("node").alias("key"), "root")
 
 
@@ -128,15 +129,18 @@ def remove_repeated_lines(
                 found = {name: pa.array(found[name], kind) for name, kind in (("line", pa.int32()), ("key", pa.int64()), ("size", pa.int32()), ("print", pa.int64()), ("words", pa.string()))}
                 yield pa.RecordBatch.from_arrays([ids, *found.values()], ["id", *found])
 
-    lines = docs.where("id is not null").mapInArrow(split, f"id {kind}, line int, key bigint, size int, print bigint, words string")
-    lines = materialize(lines.where(F.col("size") >= least_words), "lines")
-    groups = _similar_groups(lines, similarity, lines.count())
-    grouped = lines.select("id", "line", "key").join(groups, "key", "left").select("id", "line", F.coalesce("root", "key").alias("group"))
-    first = grouped.groupBy("group").agg(F.min(F.struct("id", "line")).alias("first"), F.count("*").alias("k")).where("k > 1").drop("k")
-    gone = (
-        grouped.join(first, "group").where(F.struct("id", "line") != F.col("first"))
-        .groupBy(F.col("id").alias("of")).agg(F.collect_set("line").alias("gone"))
-    )
+    def repeated() -> DataFrame:
+        lines = docs.where("id is not null").mapInArrow(split, f"id {kind}, line int, key bigint, size int, print bigint, words string")
+        lines = materialize(lines.where(F.col("size") >= least_words), "lines")
+        groups = _similar_groups(lines, similarity, lines.count())
+        grouped = lines.select("id", "line", "key").join(groups, "key", "left").select("id", "line", F.coalesce("root", "key").alias("group"))
+        first = grouped.groupBy("group").agg(F.min(F.struct("id", "line")).alias("first"), F.count("*").alias("k")).where("k > 1").drop("k")
+        return (
+            grouped.join(first, "group").where(F.struct("id", "line") != F.col("first"))
+            .groupBy(F.col("id").alias("of")).agg(F.collect_set("line").alias("gone"))
+        )
+
+    gone = materialize_only(repeated, "repeated-lines")
 
     def rewrite(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
