@@ -77,7 +77,7 @@ def _similar_groups(lines: DataFrame, similarity: float, count: int) -> DataFram
         yield Hashes(keys, np.zeros(len(keys)), np.repeat(np.arange(len(keys)), pairs.shape[1]), pairs.reshape(-1))
 
     found = shared_hashes(long.select("key", "print"), hashed, bucket_count(lines.sparkSession, count * 10))
-    prints = long.groupBy("key").agg(F.first("print").alias("print"))
+    prints = long.groupBy("key").agg(F.first("print").alias("print"), F.first("size").alias("size"))
     sharing = materialize(found.select("key", "shared").join(prints, "key"), "blocks")
     token = F.explode("shared").alias("token")
     most = f"cast(floor({1 - similarity} * greatest(size_a, size_b) + 1e-9) as int)"
@@ -90,18 +90,19 @@ def _similar_groups(lines: DataFrame, similarity: float, count: int) -> DataFram
         side = lambda x: details.select(F.col("key").alias(x), F.col("size").alias(f"size_{x}"), F.col("words").alias(f"words_{x}"))
         return pairs.join(side("a"), "a").join(side("b"), "b").where(f"levenshtein(words_a, words_b, {most}) >= 0").select("a", "b")
 
+    near = lambda a, b: f"bit_count({a}print ^ {b}print) <= {MOST_BITS} and abs({a}size - {b}size) <= {1 - similarity} * greatest({a}size, {b}size) + 1e-9"
     # Every line is compared with the smallest key of each of its block pairs first.
-    lists = sharing.select(token, "key", "print")
-    heads = lists.groupBy("token").agg(F.min(F.struct("key", "print")).alias("head"))
-    close = lists.join(heads, "token").where(f"key != head.key and bit_count(print ^ head.print) <= {MOST_BITS}")
+    lists = sharing.select(token, "key", "print", "size")
+    heads = lists.groupBy("token").agg(F.min(F.struct("key", "print", "size")).alias("head"))
+    close = lists.join(heads, "token").where("key != head.key").where(near("", "head."))
     first = materialize(links(close.select(F.col("key").alias("a"), F.col("head.key").alias("b")).distinct()), "links")
     roots = connected(first).withColumnRenamed("node", "key")
     # Lines that those comparisons have joined need none with each other.
-    labelled = sharing.join(roots, "key", "left").select(token, "key", "print", F.coalesce("root", "key").alias("root"))
+    labelled = sharing.join(roots, "key", "left").select(token, "key", "print", "size", F.coalesce("root", "key").alias("root"))
     split = labelled.groupBy("token").agg((F.min("root") != F.max("root")).alias("split")).where("split").select("token")
     rest = materialize(labelled.join(split, "token"), "rest")
-    one = lambda x: rest.select("token", *(F.col(c).alias(n) for c, n in (("key", x), ("root", f"{x}_root"), ("print", f"{x}_print"))))
-    pairs = one("a").join(one("b"), "token").where(f"a < b and a_root != b_root and bit_count(a_print ^ b_print) <= {MOST_BITS}").select("a", "b").distinct()
+    one = lambda x: rest.select("token", *(F.col(c).alias(n) for c, n in (("key", x), ("root", f"{x}_root"), ("print", f"{x}_print"), ("size", f"{x}_size"))))
+    pairs = one("a").join(one("b"), "token").where("a < b and a_root != b_root").where(near("a_", "b_")).select("a", "b").distinct()
     return connected(first.unionByName(links(pairs))).select(F.col("node").alias("key"), "root")
 
 
