@@ -1,8 +1,8 @@
 """Removal of lines that repeat, up to small edits, anywhere in the corpus.
 
 Lines are normalised: case, digits and punctuation do not count. Long lines get
-a SimHash of their words. Two fingerprints of five blocks that differ in three
-bits at most have two blocks in common, so lines that share a pair of blocks are
+a SimHash of their words. Two fingerprints of seven blocks that differ in four
+bits at most have three blocks in common, so lines that share three blocks are
 compared: by fingerprint first, then by edit similarity. Of every connected
 group of lines the first occurrence stays.
 """
@@ -22,12 +22,35 @@ from cohortlift.llm.packed import Hashes, bucket_count, shared_hashes
 from cohortlift.llm.words import FOLDED_VALUES, NO_PUNCTUATION, mix, slices, words_of
 from cohortlift.plans.storage import materialize, materialize_only
 
-MOST_BITS = 3
-BLOCKS = (13, 13, 13, 13, 12)
+MOST_BITS = 4
+BLOCKS = (10, 9, 9, 9, 9, 9, 9)
+#: Sets of blocks of which close fingerprints share one.
+BLOCK_SETS = list(combinations(range(len(BLOCKS)), len(BLOCKS) - MOST_BITS))
 
 _U = np.uint64
 
 
+def fingerprints(hashes: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    """SimHash of each line, given the hashes of all words and how many each line has.
+
+    A word counts once for its line. Otherwise the few most common words would
+    decide the bits of long lines, and unrelated ones would look alike.
+    """
+    if not len(hashes):
+        return np.zeros(len(sizes), np.uint64)
+    words = np.repeat(np.arange(len(sizes), dtype=np.uint64), sizes) << _U(36) | hashes >> _U(28)
+    words.sort()
+    words = words[np.append(True, words[1:] != words[:-1])]
+    line = words >> _U(36)
+    first = np.flatnonzero(np.append(True, line[1:] != line[:-1]))
+    bits = np.unpackbits(mix(words & _U((1 << 36) - 1)).view(np.uint8).reshape(-1, 8), axis=1)
+    # Eight counts of one byte are added as one number, for 255 words at most.
+    cuts = np.union1d(first, np.arange(0, len(words), 255))
+    counts = np.add.reduceat(bits.view(np.uint64), cuts, axis=0).view(np.uint8)
+    ones = np.add.reduceat(counts, np.searchsorted(cuts, first), axis=0, dtype=np.int32)
+    return np.packbits(2 * ones > np.diff(np.append(first, len(words)))[:, None], axis=1).view(np.uint64).reshape(-1)
+
+
 def lines_of(texts: pa.Array, similarity: float) -> dict[str, np.ndarray | list]:
     """Every line with a word: its text, place, normalised key and size; for long ones fingerprint and words.
 
@@ -44,27 +67,28 @@ def lines_of(texts: pa.Array, similarity: float) -> dict[str, np.ndarray | list]
     number = line_of[first] - np.searchsorted(starts, words.offsets[text])
     size = last - first
     long = size * (1 - similarity) >= 1 - 1e-9
-    bits = np.unpackbits(words.hashes.view(np.uint8).reshape(-1, 8), axis=1)
-    ones = np.add.reduceat(bits, first, axis=0, dtype=np.int32) if len(first) else np.zeros((0, 64), np.int32)
-    prints = np.packbits(2 * ones > size[:, None], axis=1).view(np.uint64).reshape(-1)
     letters = (words.hashes % _U(0x780) + _U(0x80)).astype("<u2").tobytes().decode("utf-16-le")
     key = words.runs(first, last).view(np.int64)
-    # Copies need their words only once.
+    # Copies need their words and fingerprint only once.
     once = np.zeros(len(key), bool)
     once[np.unique(key, return_index=True)[1]] = True
     long &= once
+    prints = np.zeros(len(key), np.uint64)
+    prints[long] = fingerprints(words.hashes[np.repeat(long, size)], size[long])
     return {
         "text": text, "line": number, "key": key, "size": size, "print": prints.view(np.int64),
         "words": [letters[a:b] if x else None for a, b, x in zip(first.tolist(), last.tolist(), long.tolist(), strict=True)],
     }
 
 
-def block_pairs(prints: np.ndarray) -> np.ndarray:
-    """48-bit keys of every pair of blocks of each fingerprint."""
+def block_keys(prints: np.ndarray) -> np.ndarray:
+    """48-bit keys of every set of blocks of each fingerprint."""
     ends = np.cumsum(BLOCKS)
     blocks = [(prints >> _U(int(end - width))) & _U((1 << width) - 1) for end, width in zip(ends, BLOCKS, strict=True)]
-    pairs = combinations(range(len(BLOCKS)), 2)
-    return np.stack([mix((blocks[a] << _U(20) | blocks[b]) + _U((i + 1) << 40)) >> _U(16) for i, (a, b) in enumerate(pairs)], axis=1)
+    keys = np.empty((len(prints), len(BLOCK_SETS)), np.uint64)
+    for i, (a, b, c) in enumerate(BLOCK_SETS):
+        keys[:, i] = mix((blocks[a] << _U(20) | blocks[b] << _U(10) | blocks[c]) + _U((i + 1) << 40)) >> _U(16)
+    return keys
 
 
 def _similar_groups(lines: DataFrame, similarity: float, count: int) -> DataFrame:
@@ -73,10 +97,10 @@ def _similar_groups(lines: DataFrame, similarity: float, count: int) -> DataFram
 
     def hashed(batch: pa.RecordBatch) -> Iterator[Hashes]:
         keys, first = np.unique(batch["key"].to_numpy(), return_index=True)
-        pairs = block_pairs(batch["print"].to_numpy().view(np.uint64)[first])
-        yield Hashes(keys, np.zeros(len(keys)), np.repeat(np.arange(len(keys)), pairs.shape[1]), pairs.reshape(-1))
+        found = block_keys(batch["print"].to_numpy().view(np.uint64)[first])
+        yield Hashes(keys, np.zeros(len(keys)), np.repeat(np.arange(len(keys)), found.shape[1]), found.reshape(-1))
 
-    found = shared_hashes(long.select("key", "print"), hashed, bucket_count(lines.sparkSession, count * 10))
+    found = shared_hashes(long.select("key", "print"), hashed, bucket_count(lines.sparkSession, count * len(BLOCK_SETS)))
     prints = long.groupBy("key").agg(F.first("print").alias("print"), F.first("size").alias("size"))
     sharing = materialize(found.select("key", "shared").join(prints, "key"), "blocks")
     token = F.explode("shared").alias("token")
@@ -91,7 +115,7 @@ def _similar_groups(lines: DataFrame, similarity: float, count: int) -> DataFram
         return pairs.join(side("a"), "a").join(side("b"), "b").where(f"levenshtein(words_a, words_b, {most}) >= 0").select("a", "b")
 
     near = lambda a, b: f"bit_count({a}print ^ {b}print) <= {MOST_BITS} and abs({a}size - {b}size) <= {1 - similarity} * greatest({a}size, {b}size) + 1e-9"
-    # Every line is compared with the smallest key of each of its block pairs first.
+    # Every line is compared with the smallest key of each of its block sets first.
     lists = sharing.select(token, "key", "print", "size")
     heads = lists.groupBy("token").agg(F.min(F.struct("key", "print", "size")).alias("head"))
     close = lists.join(heads, "token").where("key != head.key").where(near("", "head."))
@@ -113,7 +137,7 @@ def remove_repeated_lines(
 
     Before means in a document with a smaller id, or higher up in the same one.
     Lines are the same if equal after normalising, or if their fingerprints
-    differ in 3 bits at most and at most 1 - similarity of their words need an
+    differ in 4 bits at most and at most 1 - similarity of their words need an
     edit. Lines of fewer than least_words words stay. n_lines counts lines with
     a word. Null stays null, and an empty text empty. Rows without id stay whole
     and take no part; rows that repeat an id keep the same lines. An empty

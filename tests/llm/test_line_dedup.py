@@ -2,16 +2,31 @@ import random
 
 import numpy as np
 
-from cohortlift.llm.line_dedup import MOST_BITS, block_pairs, remove_repeated_lines
+from cohortlift.llm.line_dedup import MOST_BITS, block_keys, fingerprints, remove_repeated_lines
+from cohortlift.llm.words import mix
 
 
-def test_close_fingerprints_share_a_block_pair():
+def test_close_fingerprints_share_a_set_of_blocks():
     rng = np.random.default_rng(1)
     prints = rng.integers(0, 1 << 63, 500, dtype=np.uint64)
     other = prints.copy()
     for _ in range(MOST_BITS):
         other ^= np.uint64(1) << rng.integers(0, 64, 500, dtype=np.uint64)
-    assert (block_pairs(prints) == block_pairs(other)).any(axis=1).all()
+    assert (block_keys(prints) == block_keys(other)).any(axis=1).all()
+
+
+def test_fingerprint_is_the_majority_of_the_distinct_words():
+    rng = np.random.default_rng(2)
+    sizes = np.array([1, 700, 12, 3000])
+    hashes = rng.integers(0, 1 << 63, 900, dtype=np.uint64)[rng.integers(0, 900, sizes.sum())]
+    lines = np.split(hashes, np.cumsum(sizes)[:-1])
+    shuffled = np.concatenate([np.append(rng.permutation(x), x[:1]) for x in lines])
+    prints = fingerprints(hashes, sizes)
+    assert (prints == fingerprints(shuffled, sizes + 1)).all() and len(set(prints)) == 4
+    for line, found in zip(lines, prints):
+        votes = np.array([[int(mix(np.array([h >> np.uint64(28)]))[0]) >> b & 1 for b in range(64)] for h in set(line)])
+        assert bin(int(found)).count("1") == (2 * votes.sum(axis=0) > len(votes)).sum()
+    assert len(fingerprints(hashes[:0], sizes[:0])) == 0
 
 
 def test_first_occurrence_of_each_group_stays(spark):
