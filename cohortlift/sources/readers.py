@@ -140,16 +140,18 @@ def source_summary(spark: SparkSession, source_dir: str, names: Iterable[str] =
         raw = spark.read.parquet(f"{source_dir.rstrip('/')}/{name}.parquet")
         actual = _check_columns(name, raw)
         declared = SCHEMAS[name].fields
+        # Columns stored under their declared type need no check, so they aren't read.
+        cast = [f for f in declared if actual[f.name] != f.dataType]
         lost = [
             F.sum(
                 F.when(F.col(f.name).isNotNull() & _try_cast(F.col(f.name), actual[f.name], f.dataType).isNull(), 1)
                 .otherwise(0)
             ).alias(f"lost_{i}")
-            for i, f in enumerate(declared)
+            for i, f in enumerate(cast)
         ]
         counted = raw.agg(F.count(F.lit(1)).alias("n_rows"), *lost)
         checked = F.col("n_rows")
-        for i, f in reversed(list(enumerate(declared))):
+        for i, f in reversed(list(enumerate(cast))):
             checked = F.when(
                 F.coalesce(F.col(f"lost_{i}"), F.lit(0)) > 0,
                 F.raise_error(F.lit(f"table {name}: column {f.name} has values that cannot be cast to "
