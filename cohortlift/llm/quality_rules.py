@@ -118,8 +118,9 @@ def adaptive_limits(counts: DataFrame, distance: float = 6.0, least_group: int =
     """(lang, source) and the upper limit of each measure for that group.
 
     A limit is the upper quartile plus distance times the spread between the
-    quartiles, and no nearer than the measure's least margin. A group of fewer
-    than least_group documents takes the limits of its whole language.
+    quartiles, and no nearer than the measure's least margin. The fewer of
+    least_group documents a group has, the more its limits are drawn to those of
+    its whole language, so that no single document more moves them far.
     """
     sketches = counts.groupBy("lang", "source").agg(
         F.count("*").alias("n"), *(F.kll_sketch_agg_double(F.expr(m)).alias(name) for name, m in MEASURES.items())
@@ -127,10 +128,14 @@ def adaptive_limits(counts: DataFrame, distance: float = 6.0, least_group: int =
     sketches = materialize(sketches, "sketches")
     merged = sketches.groupBy(F.col("lang").alias("of_lang")).agg(*(F.kll_merge_agg_double(name).alias(f"lang_{name}") for name in MEASURES))
 
-    def limit(name: str) -> Column:
-        sketch = F.when(F.col("n") >= least_group, F.col(name)).otherwise(F.col(f"lang_{name}"))
+    own = F.least(F.col("n") / least_group, F.lit(1.0))
+
+    def outer(name: str, sketch: str) -> Column:
         low, high = (F.kll_sketch_get_quantile_double(sketch, F.lit(q)) for q in (0.25, 0.75))
-        return (high + F.greatest((high - low) * distance, F.lit(LEAST_MARGIN[name]))).alias(f"most_{name}")
+        return high + F.greatest((high - low) * distance, F.lit(LEAST_MARGIN[name]))
+
+    def limit(name: str) -> Column:
+        return (own * outer(name, name) + (1 - own) * outer(name, f"lang_{name}")).alias(f"most_{name}")
 
     return sketches.join(merged, F.col("lang").eqNullSafe(F.col("of_lang"))).select("lang", "source", *(limit(m) for m in MEASURES))
 

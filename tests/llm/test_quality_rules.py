@@ -3,7 +3,7 @@ import re
 
 import pyarrow as pa
 
-from cohortlift.llm.quality_rules import SYMBOLS, judged, text_measures
+from cohortlift.llm.quality_rules import SYMBOLS, adaptive_limits, judged, text_measures
 from cohortlift.llm.words import WORD_PATTERN
 
 # Invented texts, some of them broken on purpose.
@@ -44,5 +44,17 @@ def test_limits_follow_the_group(spark):
     assert len(got) == len(rows)
 
 
+def test_limits_move_little_with_one_more_document(spark):
+    def limit(size):
+        rows = [("en", "code", 100, 500, i % 300, 10, 0) for i in range(1000)] + [("en", "prose", 100, 500, 0, 10, 0)] * size
+        counts = spark.createDataFrame(rows, "lang string, source string, n_words long, word_chars long, n_symbols long, n_lines long, n_dup_lines long")
+        return adaptive_limits(counts).where("source = 'prose'").first().most_symbols_per_word
+
+    few, below, at, above = map(limit, (5, 199, 200, 400))
+    assert abs(below - at) < 0.1
+    assert at == above == 0.25
+    assert few > 5
+
+
 def test_empty_table(spark):
     assert judged(spark.createDataFrame([], "doc_id long, text string, lang string, source string")).count() == 0
