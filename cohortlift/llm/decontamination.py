@@ -7,11 +7,12 @@ soon walk in step again, so their outputs differ in few places: edit distance
 has become Hamming distance, for which sampling a few outputs is a
 locality-sensitive hash. Windows of each document are hashed that way and
 looked up among the items' windows. Each hit is verified by exact edit distance
-over the whole item.
+over the whole item. Short items are looked up whole, by one hash.
 """
 
 from __future__ import annotations
 
+import re
 from collections import defaultdict
 from collections.abc import Iterator
 from math import ceil, log
@@ -34,6 +35,9 @@ WALKS = 4
 #: Hits that put an item's start within so many words of each other are one candidate.
 SLACK = 4
 
+#: Letters of scripts written without spaces: Thai, Lao, Tibetan, Burmese, Khmer, Japanese and Chinese.
+UNSPACED = re.compile("[\u0e00-\u0fff\u1000-\u109f\u1780-\u17ff\u3040-\u30ff\u3400-\u4dbf\u4e00-\u9fff\uf900-\ufaff\U00020000-\U0003ffff]")
+
 _U = np.uint64
 
 
@@ -67,10 +71,31 @@ def embed(hashes: np.ndarray, starts: np.ndarray, steps: int, samples: list[tupl
                 yield mix(key)
 
 
+def _letters(words: Words) -> tuple[Words, np.ndarray]:
+    """Each text as one word without what stands between its words, and where each of its bytes was."""
+    place = np.flatnonzero(~NO_PUNCTUATION[words.data])
+    offsets = np.searchsorted(place, words.offsets).astype(np.int64)
+    joined = pa.Array.from_buffers(pa.large_binary(), len(offsets) - 1, [None, pa.py_buffer(offsets), pa.py_buffer(words.data[place])])
+    return words_of(joined, lower=True, parts=np.zeros(256, bool)), place
+
+
+def _table(keys: np.ndarray, items: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    order = np.argsort(keys, kind="stable")
+    return keys[order], items[order]
+
+
+def _equal(table: tuple[np.ndarray, np.ndarray], asked: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """(index in asked, item) of every key of the table that is asked for."""
+    keys, items = table
+    low, high = (np.searchsorted(keys, asked, side=side) for side in ("left", "right"))
+    count = high - low
+    return np.repeat(np.arange(len(asked)), count), items[np.repeat(low - np.cumsum(count) + count, count) + np.arange(count.sum())]
+
+
 class _Index:
-    """The hashed windows of a block of items, by number of steps."""
+    """The hashed windows of a block of items, by number of steps, and its short items as a whole."""
 
-    def __init__(self, texts: list[str], recall: float, similarity: float, least_words: int):
+    def __init__(self, texts: list[str], recall: float, similarity: float, least_words: int, short_items: bool = False):
         words = words_of(pa.array(texts, pa.string()), lower=True, parts=NO_PUNCTUATION)
         self.items = [words.hashes[a:b].tolist() for a, b in zip(words.first[:-1], words.first[1:], strict=True)]
         self.vocabulary = [set(item) for item in self.items]
@@ -88,6 +113,47 @@ class _Index:
             seen = np.zeros(1 << 22, bool)
             seen[keys >> _U(42)] = True
             self.tables.append((stride, steps, samples, keys[order], np.tile(of, len(samples))[order], np.tile(offset, len(samples))[order], seen))
+        short = (words.counts > 0) & (words.counts < least_words) & short_items
+        unspaced = short & np.array([bool(UNSPACED.search(text)) for text in texts], bool)
+        self.runs = {}
+        for n in np.unique(words.counts[short & ~unspaced]).tolist():
+            chosen = np.flatnonzero(short & ~unspaced & (words.counts == n))
+            self.runs[n] = _table(words.windows(n)[0][words.first[chosen]], chosen)
+        # Items without spaces are found by their first 1, 2, 4, 8 ... bytes, as many as they have, and then compared whole.
+        self.heads = {}
+        if unspaced.any():
+            letters, _ = _letters(words)
+            self.lengths = np.diff(letters.offsets)
+            self.whole = letters.hash_bytes(letters.offsets[:-1], letters.offsets[1:])
+            heads = np.array([1 << int(n).bit_length() >> 1 for n in self.lengths])
+            for n in np.unique(heads[unspaced]).tolist():
+                chosen = np.flatnonzero(unspaced & (heads == n))
+                self.heads[n] = _table(letters.hash_bytes(letters.offsets[chosen], letters.offsets[chosen] + n), chosen)
+
+    def copies(self, words: Words) -> Iterator[tuple[int, int, int]]:
+        """(text, item, word of the text where it ends) of every exact copy of a short item."""
+        for n, table in self.runs.items():
+            hashes, whole = words.windows(n)
+            starts = np.flatnonzero(whole)
+            at, items = _equal(table, hashes[starts])
+            texts = words.text_of[starts[at]]
+            yield from zip(texts.tolist(), items.tolist(), (starts[at] + n - words.first[texts]).tolist(), strict=True)
+        if not self.heads or not len(words.hashes):
+            return
+        letters, place = _letters(words)
+        stops = np.repeat(letters.offsets[1:], np.diff(letters.offsets))
+        begins = np.flatnonzero((letters.data & 0xC0) != 0x80)
+        for n, table in self.heads.items():
+            starts = begins[begins + n <= stops[begins]]
+            at, items = _equal(table, letters.hash_bytes(starts, starts + n))
+            starts = starts[at]
+            fits = starts + self.lengths[items] <= stops[starts]
+            starts, items = starts[fits], items[fits]
+            ends = starts + self.lengths[items]
+            same = letters.hash_bytes(starts, ends) == self.whole[items]
+            texts = np.searchsorted(letters.offsets, starts[same], side="right") - 1
+            last = np.searchsorted(words.starts, place[ends[same] - 1], side="right")
+            yield from zip(texts.tolist(), items[same].tolist(), (last - words.first[texts]).tolist(), strict=True)
 
     def candidates(self, words: Words) -> Iterator[tuple[int, int, int]]:
         """(text, item, word where the item would start) of every hit, each once."""
@@ -130,14 +196,16 @@ class _Index:
 
 def benchmark_matches(
     docs: DataFrame, items: DataFrame, id_column: str = "doc_id", text: str = "text", item_id: str = "item_id",
-    item_text: str = "text", similarity: float = 0.75, recall: float = 0.99, least_words: int = 8,
+    item_text: str = "text", similarity: float = 0.75, recall: float = 0.99, least_words: int = 8, short_items: bool = False,
 ) -> DataFrame:
     """(id_column, item_id, item_words, edits, end_word) for every document that holds a benchmark item.
 
     An item of n words is held if at most (1 - similarity) * n word edits turn
     it into a part of the document; end_word is where the closest such part
     ends. Case and punctuation do not count. Items of fewer than least_words
-    words occur by chance and are not looked for. recall is the chance of
+    words can occur by chance; with short_items their exact copies count too,
+    and those in a script without spaces are compared letter by letter, wherever
+    words begin. recall is the chance of
     hitting a copy with as many edits as allowed; unedited copies are always
     found. Items are taken in blocks of bounded size, each against all rows.
     Null and empty texts match nothing; repeated rows and items give a row
@@ -151,18 +219,20 @@ def benchmark_matches(
     out = None
     for block in range(blocks):
         rows = chosen.where(F.pmod(F.xxhash64("item", "text"), F.lit(blocks)) == block).collect()
-        found = narrow.mapInArrow(_finder([r[0] for r in rows], [r[1] for r in rows], recall, similarity, least_words), schema)
+        found = narrow.mapInArrow(_finder([r[0] for r in rows], [r[1] for r in rows], recall, similarity, least_words, short_items), schema)
         out = found if out is None else out.unionByName(found)
     return out.withColumnsRenamed({"id": id_column, "item": "item_id"})
 
 
-def _finder(ids: list, texts: list[str], recall: float, similarity: float, least_words: int):
+def _finder(ids: list, texts: list[str], recall: float, similarity: float, least_words: int, short_items: bool):
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        index = _Index(texts, recall, similarity, least_words)
+        index = _Index(texts, recall, similarity, least_words, short_items)
         for batch in batches:
             for part in slices(batch):
                 words = words_of(part["text"], lower=True, parts=NO_PUNCTUATION)
                 best: dict[tuple[int, int], tuple[int, int]] = {}
+                for row, item, end in index.copies(words):
+                    best[row, item] = min(best.get((row, item), (0, end)), (0, end))
                 for row, item, start in index.candidates(words):
                     size = len(index.items[item])
                     allowed = int((1 - similarity) * size + 1e-9)
@@ -194,4 +264,5 @@ def _finder(ids: list, texts: list[str], recall: float, similarity: float, least
 
 def document_leaks(spark: SparkSession, source_dir: str) -> DataFrame:
     """Every document and benchmark item that it holds."""
-    return benchmark_matches(spark.read.parquet(f"{source_dir}/documents.parquet"), spark.read.parquet(f"{source_dir}/benchmark.parquet"))
+    docs, items = (spark.read.parquet(f"{source_dir}/{name}.parquet") for name in ("documents", "benchmark"))
+    return benchmark_matches(docs, items, short_items=True)

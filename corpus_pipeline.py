@@ -28,7 +28,7 @@ def one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 def without_benchmarks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that hold no benchmark item."""
-    found = benchmark_matches(docs, spark.read.parquet(f"{sf_dir}/benchmark.parquet"))
+    found = benchmark_matches(docs, spark.read.parquet(f"{sf_dir}/benchmark.parquet"), short_items=True)
     return docs.join(found.select("doc_id").distinct(), "doc_id", "left_anti").select(docs.columns)
 
 

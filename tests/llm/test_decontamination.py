@@ -61,6 +61,27 @@ def test_edited_copies_are_found_and_clean_documents_left(spark, monkeypatch):
     assert len({i for i, _ in got if i % 3 == 0}) <= 3
 
 
+def test_short_items_are_found_as_exact_copies(spark):
+    # Invented questions.
+    items = ["What is the capital of Peru?", "Name seven rivers", "水の沸点は何度ですか", "水", "?!", "name seven rivers"]
+    texts = {
+        "so: what is the CAPITAL, of peru": {(0, 6, 7)},
+        "what is the capital city of peru": set(),
+        "rename seven rivers or name seven riversides": set(),
+        "a name seven rivers name seven rivers": {(1, 3, 4), (5, 3, 4)},
+        "問題 次の水の沸点は、水の沸 点は何度ですかと聞く end": {(2, 1, 3), (3, 1, 2)},
+        "水の沸点は何度": {(3, 1, 1)},
+        "": set(), "name seven": set(), "rivers": set(),
+    }
+    docs = spark.createDataFrame([(i, t) for i, t in enumerate(texts)], "doc_id long, text string").coalesce(1)
+    bench = spark.createDataFrame(list(enumerate(items)), "item_id long, text string")
+    got = {i: set() for i in range(len(texts))}
+    for r in benchmark_matches(docs, bench, short_items=True).collect():
+        assert r.edits == 0
+        got[r.doc_id].add((r.item_id, r.item_words, r.end_word))
+    assert list(got.values()) == list(texts.values())
+
+
 def test_empty_tables(spark):
     docs, items = spark.createDataFrame([(1, "a " * 20)], "doc_id long, text string"), spark.createDataFrame([], "item_id long, text string")
     assert benchmark_matches(docs, items).count() == 0
