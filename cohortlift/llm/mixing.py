@@ -121,7 +121,7 @@ def cyclic_weights(sources: list[str | None], cycle: tuple[float, ...] = (3, 1,
 
 def mixed(
     docs: DataFrame, weights=cyclic_weights, share: float = 1.5, most: float = 2.0, id_column: str = "doc_id",
-    text: str = "text", source: str = "source", seed: int = 0, slots: int = SLOTS,
+    text: str = "text", source: str = "source", seed: int = 0, slots: int = SLOTS, carried: tuple[str, ...] = (),
 ) -> Mix:
     """The mix of docs: which words of which documents stand in each slot.
 
@@ -130,13 +130,13 @@ def mixed(
     The mix has share times all words; no source, and so no document, is taken
     more than most times (a whole number). Null and empty texts have no words
     and are never taken; a null source is a source of its own; repeated rows
-    are taken like others. An empty table gives an empty mix. docs carries the
-    id and source columns.
+    are taken like others, and so are rows without id. An empty table gives an
+    empty mix. docs carries the id and source columns, and those named in carried.
     """
-    narrow = docs.select(F.col(id_column).alias("id"), F.col(source).cast("string").alias("source"), F.col(text).alias("text"))
-    counted = materialize(
-        word_counts(narrow).withColumn("__source", group_key("source")).withColumn("__place", shuffled_position(seed, "id")), "sizes"
-    )
+    narrow = docs.select(F.col(id_column).alias("id"), F.col(source).cast("string").alias("source"), F.col(text).alias("text"), *carried)
+    # Rows without id are placed by their text, or they would all meet in one place.
+    placed = narrow.withColumn("__place", shuffled_position(seed, "id", F.when(F.col("id").isNull(), F.col("text"))))
+    counted = materialize(word_counts(placed).withColumn("__source", group_key("source")), "sizes")
     found = counted.groupBy("source").agg(F.sum("size"), F.count("*")).collect()
     found.sort(key=lambda r: (r[0] is None, r[0] or ""))
     rows, sizes = sum(r[2] for r in found), [r[1] for r in found]
@@ -181,7 +181,7 @@ def mixed(
         (F.greatest("start", F.col("block") * F.col("width")) - F.col("start")).alias("first_word"),
         (F.least(F.col("start") + F.col("size"), (F.col("block") + 1) * F.col("width")) - F.col("start")).alias("end_word"),
     )
-    return Mix(placed.select("key", F.col("id").alias(id_column), F.col("source").alias(source), "size", "source_size", "target", "start"), pieces)
+    return Mix(placed.select("key", F.col("id").alias(id_column), F.col("source").alias(source), "size", "source_size", "target", "start", *carried), pieces)
 
 
 def words_taken(mix: Mix) -> DataFrame:

@@ -32,7 +32,7 @@ def running_total(
     )
 
 
-def shuffled_position(seed: int, *columns: str) -> Column:
+def shuffled_position(seed: int, *columns: str | Column) -> Column:
     """A repeatable random position in [0, 1) for each row."""
     return F.pmod(F.xxhash64(F.lit(seed), *columns), F.lit(1 << 52)) / float(1 << 52)
 

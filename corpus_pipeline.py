@@ -34,8 +34,11 @@ def without_benchmarks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Dat
 
 def mixed_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents as often as the mix of sources takes them, to the nearest whole document."""
-    times = words_taken(mixed(docs)).where("size > 0").select("doc_id", F.round(F.col("taken") / F.col("size")).cast("int").alias("__times"))
-    repeated = docs.join(times.where("__times > 0"), "doc_id").withColumn("__copy", F.explode(F.sequence(F.lit(1), "__times")))
+    # Ids can be missing or repeat, so each row gets a key, written once as it would differ when computed again.
+    rows = materialize(docs.withColumn("__row", F.monotonically_increasing_id()), "rows")
+    taken = words_taken(mixed(rows, carried=("__row",))).where("size > 0")
+    times = taken.select("__row", F.round(F.col("taken") / F.col("size")).cast("int").alias("__times"))
+    repeated = rows.join(times.where("__times > 0"), "__row").withColumn("__copy", F.explode(F.sequence(F.lit(1), "__times")))
     return repeated.select(docs.columns)
 
 

@@ -1,0 +1,14 @@
+from collections import Counter
+
+from corpus_pipeline import mixed_sources
+
+
+def test_mixing_keeps_rows_without_id_and_counts_repeated_ids_once_each(spark):
+    rows = [(None, "a", f"n{i} x y z") for i in range(20)] + [(7, "a", f"r{i} x y z") for i in range(20)] + [(i, "b", f"b{i} x y z") for i in range(100, 300)]
+    docs = spark.createDataFrame(rows, "doc_id long, source string, text string")
+    got = mixed_sources(spark, docs, "")
+    assert got.columns == docs.columns
+    # The small source is taken twice, as often as is allowed.
+    times = Counter(tuple(r) for r in got.collect())
+    assert all(times[row] == 2 for row in rows[:40])
+    assert max(times.values()) == 2
