@@ -68,7 +68,11 @@ def user_day_facts(
     and repeated guild rows repeat the user's days, as in the profile table.
     """
     tmax = max_activity_date(activity)
-    days = active_days(activity)
+    profiles = materialize(profiles, "profiles")
+    # Days before the cohort window are few for profiled users, and many for all others.
+    recent = F.col("activity_date") >= F.lit(config.window_start)
+    early = activity.filter(~recent).join(profiles.select("user_id").distinct(), "user_id", "left_semi")
+    days = active_days(activity.filter(recent)).unionByName(active_days(early))
     revenue = daily_user_revenue(purchases).select(
         "user_id", F.col("purchase_date").alias("activity_date"), "gross", "net"
     )
@@ -141,13 +145,16 @@ def unit_days(
         # Without revenue only ages from 0 on count, and no cohort is older than the window.
         days = active_days(activity.filter(F.col("activity_date") >= F.lit(config.window_start)))
     else:
-        revenue = daily_user_revenue(purchases).select("user_id", F.col("purchase_date").alias("activity_date"), "net")
+        # Read twice below, so it is summed once, for the cohorts' users alone.
+        revenue = materialize(
+            daily_user_revenue(purchases)
+            .join(units.select("user_id").distinct(), "user_id", "left_semi")
+            .select("user_id", F.col("purchase_date").alias("activity_date"), "net"),
+            "revenue",
+        )
         # A day before the window matters only for what was bought on it.
         inside = F.col("activity_date") >= F.lit(config.window_start)
-        bought = materialize(
-            revenue.filter(~inside).join(units.select("user_id").distinct(), "user_id", "left_semi").select("user_id", "activity_date"),
-            "early_purchase_days",
-        )
+        bought = revenue.filter(~inside).select("user_id", "activity_date")
         early = activity.filter(~inside).select("user_id", "activity_date").join(bought, ["user_id", "activity_date"], "left_semi")
         days = active_days(activity.filter(inside)).unionByName(early.distinct())
     out = (

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from cohortlift.config import DEFAULT_CONFIG, STANDARD_MARKETS, STANDARD_PLATFORMS, LtvConfig
 from cohortlift.functions.channels import normalize_channel as channel_of
 from cohortlift.functions.segments import segment_label
-from cohortlift.operators import approx, cohorts, curves, facts, lookups, outcomes, profiles, reshape, roi, spend, uplift
+from cohortlift.operators import approx, attribution, cohorts, curves, engagement, facts, lookups, outcomes, profiles, reshape, roi, spend, uplift
 from cohortlift.plans import backfill
 from cohortlift.plans.channel_report import ChannelReportPlan
 from cohortlift.plans.cohort_plan import CohortPlan
@@ -33,9 +33,9 @@ def _plan(spark: SparkSession, source_dir: str, config: LtvConfig, keys=None, in
 
 
 def _default_run_ts(config: LtvConfig) -> dt.datetime:
-    """The run time stamped on published rows: the configured one, else the as-of day at midnight UTC."""
+    """The run time stamped on published rows: the configured one (UTC if it names no zone), else the as-of day at midnight UTC."""
     if config.run_ts is not None:
-        return config.run_ts
+        return config.run_ts if config.run_ts.tzinfo else config.run_ts.replace(tzinfo=dt.timezone.utc)
     return dt.datetime.combine(config.as_of, dt.time(0), tzinfo=dt.timezone.utc)
 
 
@@ -130,6 +130,18 @@ def global_daily_active_users(spark: SparkSession, source_dir: str, config: LtvC
     return cohorts.global_daily_active_users(s.activity, config)
 
 
+def rolling_active_users(spark: SparkSession, source_dir: str, config: LtvConfig = DEFAULT_CONFIG) -> DataFrame:
+    """Daily, weekly and monthly active players per segment and day, and the daily share of the monthly ones."""
+    s = load_sources(spark, source_dir, ["activity", "countries"])
+    return engagement.rolling_active_users(s.activity, s.countries, SEGMENT, config.window_start, config.as_of)
+
+
+def weekly_player_flow(spark: SparkSession, source_dir: str, config: LtvConfig = DEFAULT_CONFIG) -> DataFrame:
+    """New, retained, returned and lapsed players per segment and week."""
+    s = load_sources(spark, source_dir, ["activity", "countries"])
+    return engagement.weekly_player_flow(s.activity, s.countries, SEGMENT, config.window_start, config.as_of)
+
+
 def retention_triangle(spark: SparkSession, source_dir: str, config: LtvConfig = DEFAULT_CONFIG) -> DataFrame:
     plan = _plan(spark, source_dir, config, inputs=("activity", "countries", "installs"))
     return cohorts.retention_triangle(plan.cells(), plan.keys)
@@ -262,14 +274,13 @@ def ltv_profiles(
     """Flagship: fit every segment's lifetime-value curve and append one row per segment.
 
     The rows of this run are appended to ``target`` in one write (rows
-    already there stay); the returned frame reads back this run's rows.
+    already there stay) and returned, also where an earlier run had the same
+    ``run_ts``.
     """
     plan = _plan(spark, source_dir, config)
-    run_ts = _default_run_ts(config)
-    rows = plan.ltv_profiles(run_ts)
-    target = target or default_output_dir(spark, "ltv_profiles")
-    sinks.append_profiles(rows, target)
-    return sinks.read_back(spark, target).filter(F.col("run_ts") == F.lit(run_ts).cast("timestamp"))
+    rows = materialize(plan.ltv_profiles(_default_run_ts(config)), "ltv_profiles")
+    sinks.append_profiles(rows, target or default_output_dir(spark, "ltv_profiles"))
+    return rows
 
 
 def ltv_profiles_reference_markets(
@@ -450,6 +461,12 @@ def campaign_return(spark: SparkSession, source_dir: str, config: LtvConfig = DE
     return outcomes.campaign_return(plan.profiles, plan.sources.purchases, plan.sources.ad_spend, plan.max_date, config)
 
 
+def attribution_comparison(spark: SparkSession, source_dir: str, config: LtvConfig = DEFAULT_CONFIG) -> DataFrame:
+    """Net revenue credited to each campaign by the buyers' first and by their last ad touch."""
+    s = load_sources(spark, source_dir, ["installs", "purchases"])
+    return attribution.attribution_comparison(s.installs, s.purchases, config)
+
+
 def revenue_bridge(spark: SparkSession, source_dir: str, config: LtvConfig = DEFAULT_CONFIG) -> DataFrame:
     """Booked purchases reconciled with the revenue the cohort model uses."""
     plan = _plan(spark, source_dir, config)

@@ -1,11 +1,13 @@
 """The bounded Gompertz fit on curves with known answers."""
 
+import datetime as dt
 from dataclasses import replace
 
 import numpy as np
 import pytest
 
 from cohortlift.config import NORMAL_FIT_BOUNDS, SEGMENT_FIT_BOUNDS, FitBounds
+from cohortlift.operators.curves import coefficient_table, fit_cohort_curves, fit_segment_curves
 from cohortlift.operators.fitting import fit_gompertz, gompertz
 
 X = np.arange(1, 98, dtype=float)
@@ -67,3 +69,26 @@ def test_free_amplitude_is_never_worse_than_a_fixed_one(seed):
         r = fit_gompertz(x, y, NORMAL_FIT_BOUNDS)
         fixed = [fit_gompertz(x, y, replace(NORMAL_FIT_BOUNDS, a_low=a, a_high=a)).sse for a in (40000.0, 44000.0, 50000.0)]
         assert r.converged and r.sse <= min(fixed) * (1 + 1e-9)
+
+
+def test_segment_fits_return_each_coefficient_under_its_name(spark):
+    known = {"a": (12.4, 0.905), "b": (11.3, 0.925)}
+    rows = [(k, int(x), float(gompertz(x, 40000, *bc))) for k, bc in known.items() for x in X]
+    fits = fit_segment_curves(spark.createDataFrame(rows, "segment string, x int, y double"), ["segment"], SEGMENT_FIT_BOUNDS).collect()
+    assert {r["segment"]: (r["b"], r["c"]) for r in fits} == {k: pytest.approx(bc, rel=1e-6) for k, bc in known.items()}
+    assert all(r["a"] == 40000 and r["n_points"] == 97 for r in fits)
+
+
+def test_cohort_fits_return_each_coefficient_under_its_name(spark):
+    known = {1: (45000.0, 12.0, 0.92), 2: (20000.0, 14.2, 0.91)}
+    day = lambda d: dt.date(2024, 4, d)
+    # The second cohort stays below the low-value limit for its first ages.
+    rows = [("s", day(d), int(x), float(gompertz(x, *abc))) for d, abc in known.items() for x in X[: 97 if d == 1 else 8]]
+    points = spark.createDataFrame(rows, "segment string, join_date date, x int, y double")
+    cohorts = spark.createDataFrame([("s", day(d)) for d in (1, 2, 3)], "segment string, join_date date")
+    fits = {r["join_date"].day: r for r in fit_cohort_curves(points, cohorts, ["segment"]).collect()}
+    assert [fits[d]["tier"] for d in (1, 2, 3)] == ["normal", "low_value", "too_small"]
+    for d, abc in known.items():
+        assert (fits[d]["a"], fits[d]["b"], fits[d]["c"]) == pytest.approx(abc, rel=1e-5)
+    table = {(r["join_date"].day, r["component"]): r["value"] for r in coefficient_table(fit_cohort_curves(points, cohorts, ["segment"]), ["segment"]).collect()}
+    assert [table[1, x] for x in "ABC"] == pytest.approx(known[1], rel=1e-5)
