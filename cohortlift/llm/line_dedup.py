@@ -1,16 +1,19 @@
 """Removal of lines that repeat, up to small edits, anywhere in the corpus.
 
-Lines are normalised: case, digits and punctuation do not count. Long lines get
-a SimHash of their words. Two fingerprints of seven blocks that differ in four
-bits at most have three blocks in common, so lines that share three blocks are
-compared: by fingerprint first, then by edit similarity. Of every connected
-group of lines the first occurrence stays.
+Lines are normalised: case, digits and punctuation do not count. Lines in which
+at most a tenth of the words is edited share a block of five words at the same
+place: with k edits, one of k + 1 blocks is left as it was. Lines that share a
+block are compared by their SimHash first, then by edit similarity. Of every
+connected group of lines the first occurrence stays.
+
+The blocks are of words and not of SimHash bits, as one edited word in ten turns
+about nine of 64 bits, and blocks that survive so many are too short to tell
+lines apart.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
-from itertools import combinations
 
 import numpy as np
 import pyarrow as pa
@@ -22,10 +25,11 @@ from cohortlift.llm.packed import Hashes, bucket_count, shared_hashes
 from cohortlift.llm.words import FOLDED_VALUES, NO_PUNCTUATION, mix, slices, words_of
 from cohortlift.plans.storage import materialize, materialize_only
 
-MOST_BITS = 4
-BLOCKS = (10, 9, 9, 9, 9, 9, 9)
-#: Sets of blocks of which close fingerprints share one.
-BLOCK_SETS = list(combinations(range(len(BLOCKS)), len(BLOCKS) - MOST_BITS))
+#: Bits in which the fingerprints of similar lines differ at most; those of unrelated lines differ in about 32.
+MOST_BITS = 20
+
+#: Words of a block, and from one block to the next.
+BLOCK, STRIDE = 5, 10
 
 _U = np.uint64
 
@@ -81,26 +85,62 @@ def lines_of(texts: pa.Array, similarity: float) -> dict[str, np.ndarray | list]
     }
 
 
-def block_keys(prints: np.ndarray) -> np.ndarray:
-    """48-bit keys of every set of blocks of each fingerprint."""
-    ends = np.cumsum(BLOCKS)
-    blocks = [(prints >> _U(int(end - width))) & _U((1 << width) - 1) for end, width in zip(ends, BLOCKS, strict=True)]
-    keys = np.empty((len(prints), len(BLOCK_SETS)), np.uint64)
-    for i, (a, b, c) in enumerate(BLOCK_SETS):
-        keys[:, i] = mix((blocks[a] << _U(20) | blocks[b] << _U(10) | blocks[c]) + _U((i + 1) << 40)) >> _U(16)
-    return keys
+def block_keys(words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """The blocks of each line of ten words or more, as (index of the line, 48-bit key).
+
+    Blocks lie at the start, at the end and every ten words. Those in between
+    are also taken one word earlier and later, in case a word was inserted or
+    deleted before them.
+    """
+    texts = words.to_pylist()
+    letters = np.frombuffer("".join(texts).encode("utf-16-le"), "<u2").astype(np.uint64)
+    sizes = np.array([len(t) for t in texts], np.int64)
+    first = np.cumsum(sizes) - sizes
+    inner = (sizes - 2 * BLOCK + 1) // STRIDE
+    line = np.repeat(np.arange(len(sizes)), inner)
+    place = np.arange(len(line)) - np.repeat(np.cumsum(inner) - inner, inner) + 1
+    every = np.arange(len(sizes))
+    of = np.concatenate([every, every, line, line, line])
+    at = np.concatenate([first, first + sizes - BLOCK, *(first[line] + STRIDE * place + shift for shift in (-1, 0, 1))])
+    name = np.concatenate([np.zeros(len(sizes), np.int64), np.full(len(sizes), -1), place, place, place])
+    keys = mix(name.astype(np.uint64))
+    for k in range(BLOCK):
+        keys = mix(keys ^ letters[at + k])
+    return of, keys >> _U(16)
+
+
+def close_pairs(rows: pa.Table, similarity: float) -> pa.Table:
+    """(a, b): lines of one block with close fingerprints and like sizes that are not in one group yet."""
+    token, key, root, size = (rows[c].to_numpy() for c in ("token", "key", "root", "size"))
+    order = np.lexsort((size, token))
+    token, key, root, size = token[order], key[order], root[order], size[order]
+    prints = rows["print"].to_numpy()[order].view(np.uint64)
+    ends = np.searchsorted(token, token, side="right")
+    at, found, step = np.arange(len(token)), [], 1
+    # Each line meets the next longer one of its block, then the one after, until lengths differ too much.
+    while len(at):
+        at = at[at + step < ends[at]]
+        at = at[size[at + step] - size[at] <= (1 - similarity) * size[at + step] + 1e-9]
+        near = at[(root[at] != root[at + step]) & (np.bitwise_count(prints[at] ^ prints[at + step]) <= MOST_BITS)]
+        found.append(np.stack([key[near], key[near + step]]))
+        step += 1
+    a, b = np.unique(np.sort(np.concatenate([np.zeros((2, 0), np.int64), *found], axis=1), axis=0), axis=1)
+    return pa.table({"a": a, "b": b})
 
 
 def _similar_groups(lines: DataFrame, similarity: float, count: int) -> DataFrame:
     """(key, root) of the long lines that are similar to another."""
     long = lines.where("words is not null")
+    spark = lines.sparkSession
 
     def hashed(batch: pa.RecordBatch) -> Iterator[Hashes]:
         keys, first = np.unique(batch["key"].to_numpy(), return_index=True)
-        found = block_keys(batch["print"].to_numpy().view(np.uint64)[first])
-        yield Hashes(keys, np.zeros(len(keys)), np.repeat(np.arange(len(keys)), found.shape[1]), found.reshape(-1))
+        of, blocks = block_keys(batch["words"].take(pa.array(first)))
+        # A line that repeats itself has some blocks twice.
+        pairs = np.unique(np.stack([of.astype(np.uint64), blocks]), axis=1)
+        yield Hashes(keys, np.zeros(len(keys)), pairs[0].astype(np.int64), pairs[1])
 
-    found = shared_hashes(long.select("key", "print"), hashed, bucket_count(lines.sparkSession, count * len(BLOCK_SETS)))
+    found = shared_hashes(long.select("key", "words"), hashed, bucket_count(spark, 8 * count))
     prints = long.groupBy("key").agg(F.first("print").alias("print"), F.first("size").alias("size"))
     sharing = materialize(found.select("key", "shared").join(prints, "key"), "blocks")
     token = F.explode("shared").alias("token")
@@ -114,32 +154,33 @@ def _similar_groups(lines: DataFrame, similarity: float, count: int) -> DataFram
         side = lambda x: details.select(F.col("key").alias(x), F.col("size").alias(f"size_{x}"), F.col("words").alias(f"words_{x}"))
         return pairs.join(side("a"), "a").join(side("b"), "b").where(f"levenshtein(words_a, words_b, {most}) >= 0").select("a", "b")
 
-    near = lambda a, b: f"bit_count({a}print ^ {b}print) <= {MOST_BITS} and abs({a}size - {b}size) <= {1 - similarity} * greatest({a}size, {b}size) + 1e-9"
-    # Every line is compared with the smallest key of each of its block sets first.
+    # Every line is compared with the smallest key of each of its blocks first.
     lists = sharing.select(token, "key", "print", "size")
     heads = lists.groupBy("token").agg(F.min(F.struct("key", "print", "size")).alias("head"))
-    close = lists.join(heads, "token").where("key != head.key").where(near("", "head."))
+    near = f"bit_count(print ^ head.print) <= {MOST_BITS} and abs(size - head.size) <= {1 - similarity} * greatest(size, head.size) + 1e-9"
+    close = lists.join(heads, "token").where("key != head.key").where(near)
     first = materialize(links(close.select(F.col("key").alias("a"), F.col("head.key").alias("b")).distinct()), "links")
     roots = connected(first).withColumnRenamed("node", "key")
     # Lines that those comparisons have joined need none with each other.
     labelled = sharing.join(roots, "key", "left").select(token, "key", "print", "size", F.coalesce("root", "key").alias("root"))
     split = labelled.groupBy("token").agg((F.min("root") != F.max("root")).alias("split")).where("split").select("token")
     rest = materialize(labelled.join(split, "token"), "rest")
-    one = lambda x: rest.select("token", *(F.col(c).alias(n) for c, n in (("key", x), ("root", f"{x}_root"), ("print", f"{x}_print"), ("size", f"{x}_size"))))
-    pairs = one("a").join(one("b"), "token").where("a < b and a_root != b_root").where(near("a_", "b_")).select("a", "b").distinct()
-    return connected(first.unionByName(links(pairs))).select(F.col("node").alias("key"), "root")
+    buckets = bucket_count(spark, rest.count())
+    pairs = rest.groupBy(F.pmod("token", F.lit(buckets))).applyInArrow(lambda rows: close_pairs(rows, similarity), "a bigint, b bigint")
+    return connected(first.unionByName(links(pairs.distinct()))).select(F.col("node").alias("key"), "root")
 
 
 def remove_repeated_lines(
-    docs: DataFrame, id_column: str = "doc_id", text: str = "text", similarity: float = 0.9, least_words: int = 3
+    docs: DataFrame, id_column: str = "doc_id", text: str = "text", similarity: float = 0.9
 ) -> DataFrame:
     """(id_column, text, n_lines, n_removed): each document without the lines that occurred before.
 
     Before means in a document with a smaller id, or higher up in the same one.
-    Lines are the same if equal after normalising, or if their fingerprints
-    differ in 4 bits at most and at most 1 - similarity of their words need an
-    edit. Lines of fewer than least_words words stay. n_lines counts lines with
-    a word. Null stays null, and an empty text empty. Rows without id stay whole
+    Lines are the same if equal after normalising, or if at most 1 - similarity
+    of the longer one's words need an edit; similarity is 0.9 or more. A few edited
+    lines of 30 words and more can be missed, namely where two words or more were
+    inserted or deleted before the only block that both share. Words are compared by one of 1,920 letters, so one edit
+    in 1,920 passes as none. n_lines counts lines with a word. Null stays null, and an empty text empty. Rows without id stay whole
     and take no part; rows that repeat an id keep the same lines. An empty
     table gives an empty result; other columns play no part.
     """
@@ -156,7 +197,7 @@ def remove_repeated_lines(
 
     def repeated() -> DataFrame:
         lines = docs.where("id is not null").mapInArrow(split, f"id {kind}, line int, key bigint, size int, print bigint, words string")
-        lines = materialize(lines.where(F.col("size") >= least_words), "lines")
+        lines = materialize(lines, "lines")
         groups = _similar_groups(lines, similarity, lines.count())
         grouped = lines.select("id", "line", "key").join(groups, "key", "left").select("id", "line", F.coalesce("root", "key").alias("group"))
         first = grouped.groupBy("group").agg(F.min(F.struct("id", "line")).alias("first"), F.count("*").alias("k")).where("k > 1").drop("k")

@@ -2,17 +2,36 @@ import random
 
 import numpy as np
 
-from cohortlift.llm.line_dedup import MOST_BITS, block_keys, fingerprints, remove_repeated_lines
+from cohortlift.llm.line_dedup import fingerprints, remove_repeated_lines
 from cohortlift.llm.words import mix
 
 
-def test_close_fingerprints_share_a_set_of_blocks():
-    rng = np.random.default_rng(1)
-    prints = rng.integers(0, 1 << 63, 500, dtype=np.uint64)
-    other = prints.copy()
-    for _ in range(MOST_BITS):
-        other ^= np.uint64(1) << rng.integers(0, 64, 500, dtype=np.uint64)
-    assert (block_keys(prints) == block_keys(other)).any(axis=1).all()
+def edited(line, vocabulary, rng):
+    """The line with as many edits as leave it similar."""
+    line = list(line)
+    for _ in range(rng.randint(1, len(line) // 10)):
+        k = rng.randrange(len(line))
+        line[k : k + rng.choice([1, 1, 0])] = rng.choice([[rng.choice(vocabulary)], [rng.choice(vocabulary)], []])
+    return line
+
+
+def test_edited_lines_of_every_length_are_found(spark):
+    rng = random.Random(4)
+    # Words made up for the test, some far more frequent than others.
+    vocabulary = [f"w{chr(97 + i % 26)}{chr(97 + i // 26)}" for i in range(600)]
+    line = lambda n: rng.choices(vocabulary, weights=[1 / (i + 1) for i in range(600)], k=n)
+    classes = [(10, 19), (20, 39), (40, 79), (80, 159), (160, 320)]
+    rows, pairs = [], []
+    for c, (least, most) in enumerate(classes):
+        for _ in range(120):
+            one = line(rng.randint(least, most))
+            pairs.append((c, len(rows), len(rows) + 1))
+            rows += [(len(rows), " ".join(one)), (len(rows) + 1, " ".join(edited(one, vocabulary, rng)))]
+    got = {r.doc_id: r.n_removed for r in remove_repeated_lines(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    assert not any(got[a] for _, a, _ in pairs)
+    for c in range(len(classes)):
+        found = [got[b] for k, _, b in pairs if k == c]
+        assert sum(found) >= 0.9 * len(found), (classes[c], sum(found))
 
 
 def test_fingerprint_is_the_majority_of_the_distinct_words():
@@ -34,14 +53,13 @@ def test_first_occurrence_of_each_group_stays(spark):
     vocabulary = [f"word{chr(97 + i % 26)}{chr(97 + i // 26)}" for i in range(600)]
     own = lambda: " ".join(rng.choices(vocabulary, k=rng.randint(3, 40)))
     notice = rng.choices(vocabulary, k=200)
-    rows, variants = [], 0
+    rows = []
     for i in range(200):
         lines = [own() for _ in range(3)]
         if i % 2:
             changed = list(notice)
             if i % 4 == 3:
                 changed[rng.randrange(200)] = "changed"
-                variants += 1
             lines.insert(1, " ".join(changed))
         lines.insert(rng.randint(0, 3), "Copyright 20%02d, all rights reserved!" % (i % 100))
         lines.insert(rng.randint(0, 3), rng.choice(["", "  ", "Share this"]))
@@ -50,10 +68,10 @@ def test_first_occurrence_of_each_group_stays(spark):
     got = {r.doc_id: r for r in remove_repeated_lines(docs.repartition(6)).collect()}
     joined = "\n".join(got[i].text for i, _, _ in rows)
     assert joined.lower().count("all rights reserved") == 1 and "Copyright" in got[10].text
-    assert joined.count("Share this") == sum(t.count("Share this") for _, t, _ in rows)
+    assert joined.count("Share this") == 1
     kept = sum(notice[5] in x and notice[150] in x and len(x.split()) == 200 for x in joined.split("\n"))
-    assert 1 <= kept <= 1 + 0.25 * variants
-    assert sum(r.n_removed for r in got.values()) == 199 + 100 - kept
+    assert kept == 1
+    assert sum(r.n_removed for r in got.values()) == 199 + 99 + sum(t.count("Share this") for _, t, _ in rows) - 1
     for i, text, _ in rows:
         assert set(got[i].text.split("\n")) <= set(text.split("\n"))
 
