@@ -158,8 +158,8 @@ def judged(docs: DataFrame, id_column: str = "doc_id", text: str = "text", lang:
         above = above | F.coalesce(F.expr(measure) > F.col(f"most_{name}"), F.lit(False))
     same = F.col("lang").eqNullSafe(F.col("of_lang")) & F.col("source").eqNullSafe(F.col("of_source"))
     return counts.join(limits, same, "left").select(
-        F.col("id").alias(id_column), *_COLUMNS, "base_failed",
-        F.when(F.col("base_failed"), F.lit(False)).otherwise(~above).alias("kept"),
+        F.col("id").alias(id_column), *(c for c in _COLUMNS if c != "n_lines"), "base_failed",
+        F.when(F.col("base_failed"), F.lit(False)).otherwise(~above).alias("kept"), "n_lines",
     )
 
 

@@ -17,14 +17,17 @@ def interleaved_shards(
     its place over the source's size. Sorted by that, every stretch of rows has
     the same mixture of sources, so equal cuts give shards that match it. Shard
     sizes differ by one row at most, and a source's share of a shard by about
-    one row for each cut. The order depends on the seed and the ids only.
+    one row for each cut. The order depends on the seed and the ids only; rows
+    without id are placed by their contents.
 
     A null source is a source of its own. Repeated rows each get a slot of
     their own. An empty table gives an empty result. Columns named shard or slot are
     replaced; all others are kept.
     """
     rows = docs.count()
-    keyed = docs.withColumn("__source", group_key(source)).withColumn("__place", shuffled_position(seed, id_column))
+    keyed = docs.withColumn("__source", group_key(source)).withColumn(
+        "__place", shuffled_position(seed, id_column, F.when(F.col(id_column).isNull(), F.xxhash64(*docs.columns)))
+    )
     order = ["__place", id_column]
     ranked = running_total(keyed, ["__source"], "__place", order, F.lit(1), "__rank", rows)
     sizes = keyed.groupBy("__source").agg(F.count("*").alias("__size"))
