@@ -16,20 +16,31 @@ from cohortlift.llm.sharding import interleaved_shards
 from cohortlift.plans.storage import materialize
 
 
+def named(docs: DataFrame) -> DataFrame:
+    """docs with a name for each row in __row: ids can be missing or repeat, so its contents are part of it."""
+    return docs.withColumn("__row", F.struct("doc_id", F.xxhash64("text", "lang", "source").alias("content")))
+
+
 def good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that the quality rules keep."""
-    return docs.join(judged(docs).where("not kept").select("doc_id"), "doc_id", "left_anti").select(docs.columns)
+    bad = judged(named(docs), "__row").where("not kept").select("__row")
+    return named(docs).join(bad, "__row", "left_anti").select(docs.columns)
 
 
 def one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The document with the smallest id of every group of near duplicates."""
-    return docs.join(ngram_components(docs).where("component_id != doc_id").select("doc_id"), "doc_id", "left_anti").select(docs.columns)
+    """The document with the smallest id of every group of near duplicates, and one of rows that are all alike."""
+    found = materialize(ngram_components(named(docs), "__row"), "groups")
+    first = named(docs).join(found.where("component_id != __row").select("__row"), "__row", "left_anti")
+    # Rows that are alike have the same name, so those of them that stay are told apart by nothing.
+    alike = found.where("n_shingles > 0").groupBy("__row").count().where("count > 1").select("__row")
+    single, repeated = (first.join(alike, "__row", how) for how in ("left_anti", "left_semi"))
+    return single.unionByName(repeated.dropDuplicates(["__row"])).select(docs.columns)
 
 
 def without_benchmarks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that hold no benchmark item."""
-    found = benchmark_matches(docs, spark.read.parquet(f"{sf_dir}/benchmark.parquet"), short_items=True)
-    return docs.join(found.select("doc_id").distinct(), "doc_id", "left_anti").select(docs.columns)
+    found = benchmark_matches(named(docs), spark.read.parquet(f"{sf_dir}/benchmark.parquet"), "__row", short_items=True)
+    return named(docs).join(found.select("__row").distinct(), "__row", "left_anti").select(docs.columns)
 
 
 def mixed_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
