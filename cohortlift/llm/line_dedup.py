@@ -17,16 +17,17 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cohortlift.llm.components import connected
 from cohortlift.llm.packed import Hashes, bucket_count, shared_hashes
-from cohortlift.llm.words import FOLDED_VALUES, NO_PUNCTUATION, mix, slices, words_of
+from cohortlift.llm.words import FOLDED_VALUES, NO_PUNCTUATION, mix, slices, text_bytes, words_of
 from cohortlift.plans.storage import materialize, materialize_only
 
 #: Bits in which the fingerprints of similar lines differ at most; those of unrelated lines differ in about 32.
-MOST_BITS = 20
+MOST_BITS = 16
 
 #: Words of a block, and from one block to the next.
 BLOCK, STRIDE = 5, 10
@@ -71,7 +72,10 @@ def lines_of(texts: pa.Array, similarity: float) -> dict[str, np.ndarray | list]
     number = line_of[first] - np.searchsorted(starts, words.offsets[text])
     size = last - first
     long = size * (1 - similarity) >= 1 - 1e-9
-    letters = (words.hashes % _U(0x780) + _U(0x80)).astype("<u2").tobytes().decode("utf-16-le")
+    # Letters from U+0080 to U+07FF, which take two bytes each.
+    letter = (words.hashes % _U(0x780) + _U(0x80)).astype(np.uint16)
+    letters = np.stack([letter >> 6 | 0xC0, letter & 0x3F | 0x80], axis=1).astype(np.uint8)
+    texts = pa.StringArray.from_buffers(len(first), pa.py_buffer((2 * np.append(first, len(letter))).astype(np.int32)), pa.py_buffer(letters.tobytes()))
     key = words.runs(first, last).view(np.int64)
     # Copies need their words and fingerprint only once.
     once = np.zeros(len(key), bool)
@@ -81,7 +85,7 @@ def lines_of(texts: pa.Array, similarity: float) -> dict[str, np.ndarray | list]
     prints[long] = fingerprints(words.hashes[np.repeat(long, size)], size[long])
     return {
         "text": text, "line": number, "key": key, "size": size, "print": prints.view(np.int64),
-        "words": [letters[a:b] if x else None for a, b, x in zip(first.tolist(), last.tolist(), long.tolist(), strict=True)],
+        "words": pc.if_else(pa.array(long), texts, pa.scalar(None, pa.string())),
     }
 
 
@@ -92,10 +96,9 @@ def block_keys(words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     are also taken one word earlier and later, in case a word was inserted or
     deleted before them.
     """
-    texts = words.to_pylist()
-    letters = np.frombuffer("".join(texts).encode("utf-16-le"), "<u2").astype(np.uint64)
-    sizes = np.array([len(t) for t in texts], np.int64)
-    first = np.cumsum(sizes) - sizes
+    data, offsets = text_bytes(words)
+    letters, first = np.frombuffer(data, np.uint16).astype(np.uint64), offsets[:-1] // 2
+    sizes = np.diff(offsets) // 2
     inner = (sizes - 2 * BLOCK + 1) // STRIDE
     line = np.repeat(np.arange(len(sizes)), inner)
     place = np.arange(len(line)) - np.repeat(np.cumsum(inner) - inner, inner) + 1
@@ -109,12 +112,67 @@ def block_keys(words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return of, keys >> _U(16)
 
 
-def close_pairs(rows: pa.Table, similarity: float) -> pa.Table:
-    """(a, b): lines of one block with close fingerprints and like sizes that are not in one group yet."""
+def hub_pairs(rows: pa.Table, similarity: float) -> pa.Table:
+    """(a, b): each line of a block with the block's hub, if their fingerprints and sizes are close.
+
+    The hub is the line closest to the majority of the block's fingerprints.
+    Copies that were each edited in another way resemble their original more than one
+    another, and so does the majority.
+    """
+    token, key, size = (rows[c].to_numpy() for c in ("token", "key", "size"))
+    order = np.lexsort((key, token))
+    token, key, size = token[order], key[order], size[order]
+    prints = rows["print"].to_numpy()[order].view(np.uint64)
+    first = np.flatnonzero(np.append(True, token[1:] != token[:-1]))
+    count = np.diff(np.append(first, len(token)))
+    ones = np.add.reduceat(np.unpackbits(prints.view(np.uint8).reshape(-1, 8), axis=1), first, axis=0, dtype=np.int32)
+    majority = np.packbits(2 * ones > count[:, None], axis=1).view(np.uint64).reshape(-1)
+    away = np.bitwise_count(prints ^ np.repeat(majority, count))
+    hub = np.repeat(np.lexsort((away, token))[first], count)
+    near = (np.bitwise_count(prints ^ prints[hub]) <= MOST_BITS) & (key != key[hub])
+    near &= np.abs(size - size[hub]) <= (1 - similarity) * np.maximum(size, size[hub]) + 1e-9
+    return _distinct(key[near], key[hub][near])
+
+
+def _distinct(a: np.ndarray, b: np.ndarray) -> pa.Table:
+    a, b = np.unique(np.sort(np.stack([a, b]), axis=0), axis=1)
+    return pa.table({"a": a, "b": b})
+
+
+def word_edits(one: str, other: str) -> int:
+    """Fewest edits of letters that turn one text into the other (bit-parallel)."""
+    masks: dict[str, int] = {}
+    for k, letter in enumerate(one):
+        masks[letter] = masks.get(letter, 0) | 1 << k
+    full, top = (1 << len(one)) - 1, 1 << (len(one) - 1)
+    up, down, score = full, 0, len(one)
+    for letter in other:
+        same = masks.get(letter, 0)
+        vertical = same | down
+        across = (((same & up) + up) ^ up) | same
+        plus, minus = down | ~(across | up), up & across
+        score += bool(plus & top) - bool(minus & top)
+        plus, minus = plus << 1 | 1, minus << 1
+        up, down = (minus | ~(vertical | plus)) & full, plus & vertical & full
+    return score
+
+
+def links_within(rows: pa.Table, similarity: float) -> pa.Table:
+    """(a, b): similar lines of one block, as many pairs as it takes to join the groups that they link."""
     token, key, root, size = (rows[c].to_numpy() for c in ("token", "key", "root", "size"))
     order = np.lexsort((size, token))
     token, key, root, size = token[order], key[order], root[order], size[order]
     prints = rows["print"].to_numpy()[order].view(np.uint64)
+    words = rows["words"].take(pa.array(order)).to_pylist()
+    parts: dict[int, tuple[set[str], ...]] = {}
+    tried: set[tuple[int, int]] = set()
+    group: dict[int, int] = {}
+
+    def top(x: int) -> int:
+        while x in group:
+            group[x] = x = group.get(group[x], group[x])
+        return x
+
     ends = np.searchsorted(token, token, side="right")
     at, found, step = np.arange(len(token)), [], 1
     # Each line meets the next longer one of its block, then the one after, until lengths differ too much.
@@ -122,10 +180,24 @@ def close_pairs(rows: pa.Table, similarity: float) -> pa.Table:
         at = at[at + step < ends[at]]
         at = at[size[at + step] - size[at] <= (1 - similarity) * size[at + step] + 1e-9]
         near = at[(root[at] != root[at + step]) & (np.bitwise_count(prints[at] ^ prints[at + step]) <= MOST_BITS)]
-        found.append(np.stack([key[near], key[near + step]]))
+        for i in near.tolist():
+            k = i + step
+            one, other = top(int(root[i])), top(int(root[k]))
+            pair = int(key[i]), int(key[k])
+            if one == other or pair in tried:
+                continue
+            tried.add(pair)
+            most = int((1 - similarity) * size[k] + 1e-9)
+            for name, line in zip(pair, (words[i], words[k]), strict=True):
+                if name not in parts:
+                    parts[name] = tuple({line[n : n + run] for n in range(len(line) - run + 1)} for run in (1, 2))
+            (singles, pairs), (others, other_pairs) = parts[pair[0]], parts[pair[1]]
+            # An edit changes two pairs of neighbours at most, and one word.
+            if len(other_pairs - pairs) <= 2 * most and len(others - singles) <= most and word_edits(words[i], words[k]) <= most:
+                group[one] = other
+                found.append(pair)
         step += 1
-    a, b = np.unique(np.sort(np.concatenate([np.zeros((2, 0), np.int64), *found], axis=1), axis=0), axis=1)
-    return pa.table({"a": a, "b": b})
+    return _distinct(*np.array(found, np.int64).reshape(-1, 2).T)
 
 
 def _similar_groups(lines: DataFrame, similarity: float, count: int) -> DataFrame:
@@ -146,28 +218,30 @@ def _similar_groups(lines: DataFrame, similarity: float, count: int) -> DataFram
     token = F.explode("shared").alias("token")
     most = f"cast(floor({1 - similarity} * greatest(size_a, size_b) + 1e-9) as int)"
 
+    def words_of_lines(keys: DataFrame) -> DataFrame:
+        return long.select("key", "size", "words").join(keys, "key").groupBy("key").agg(F.first("size").alias("size"), F.first("words").alias("words"))
+
     def links(pairs: DataFrame) -> DataFrame:
         # Words are large, so only lines with a close fingerprint fetch theirs.
         pairs = materialize(pairs, "close")
         compared = pairs.select(F.explode(F.array("a", "b")).alias("key")).distinct()
-        details = materialize(long.select("key", "size", "words").join(compared, "key").groupBy("key").agg(F.first("size").alias("size"), F.first("words").alias("words")), "words")
+        details = materialize(words_of_lines(compared), "words")
         side = lambda x: details.select(F.col("key").alias(x), F.col("size").alias(f"size_{x}"), F.col("words").alias(f"words_{x}"))
         return pairs.join(side("a"), "a").join(side("b"), "b").where(f"levenshtein(words_a, words_b, {most}) >= 0").select("a", "b")
 
-    # Every line is compared with the smallest key of each of its blocks first.
-    lists = sharing.select(token, "key", "print", "size")
-    heads = lists.groupBy("token").agg(F.min(F.struct("key", "print", "size")).alias("head"))
-    near = f"bit_count(print ^ head.print) <= {MOST_BITS} and abs(size - head.size) <= {1 - similarity} * greatest(size, head.size) + 1e-9"
-    close = lists.join(heads, "token").where("key != head.key").where(near)
-    first = materialize(links(close.select(F.col("key").alias("a"), F.col("head.key").alias("b")).distinct()), "links")
+    # Every line is compared with the hub of each of its blocks first.
+    shared = sharing.agg(F.sum(F.size("shared"))).first()[0] or 0
+    bucket = F.pmod("token", F.lit(bucket_count(spark, shared)))
+    hubs = sharing.select(token, "key", "print", "size").groupBy(bucket).applyInArrow(lambda rows: hub_pairs(rows, similarity), "a bigint, b bigint")
+    first = materialize(links(hubs.distinct()), "links")
     roots = connected(first).withColumnRenamed("node", "key")
     # Lines that those comparisons have joined need none with each other.
     labelled = sharing.join(roots, "key", "left").select(token, "key", "print", "size", F.coalesce("root", "key").alias("root"))
     split = labelled.groupBy("token").agg((F.min("root") != F.max("root")).alias("split")).where("split").select("token")
     rest = materialize(labelled.join(split, "token"), "rest")
-    buckets = bucket_count(spark, rest.count())
-    pairs = rest.groupBy(F.pmod("token", F.lit(buckets))).applyInArrow(lambda rows: close_pairs(rows, similarity), "a bigint, b bigint")
-    return connected(first.unionByName(links(pairs.distinct()))).select(F.col("node").alias("key"), "root")
+    details = words_of_lines(rest.select("key").distinct()).drop("size")
+    more = rest.join(details, "key").groupBy(bucket).applyInArrow(lambda rows: links_within(rows, similarity), "a bigint, b bigint")
+    return connected(first.unionByName(more)).select(F.col("node").alias("key"), "root")
 
 
 def remove_repeated_lines(

@@ -2,7 +2,7 @@ import random
 
 import numpy as np
 
-from cohortlift.llm.line_dedup import fingerprints, remove_repeated_lines
+from cohortlift.llm.line_dedup import fingerprints, remove_repeated_lines, word_edits
 from cohortlift.llm.words import mix
 
 
@@ -82,3 +82,15 @@ def test_odd_rows(spark):
     got = sorted([tuple(r) for r in remove_repeated_lines(docs).collect()], key=str)
     assert got == sorted([(2, "a b c\n", 3, 2), (1, None, 0, 0), (3, "", 0, 0), (None, "a b c", 1, 0), (4, "", 1, 1), (4, "", 1, 1), (0, "  \n", 0, 0)], key=str)
     assert remove_repeated_lines(docs.limit(0)).count() == 0
+
+
+def test_word_edits_equal_the_plain_recurrence():
+    rng = random.Random(9)
+    for _ in range(300):
+        a, b = ("".join(rng.choices("abcd", k=rng.randint(1, 12))) for _ in range(2))
+        row = list(range(len(b) + 1))
+        for i, x in enumerate(a, 1):
+            last, row[0] = row[0], i
+            for k, y in enumerate(b, 1):
+                last, row[k] = row[k], min(row[k] + 1, row[k - 1] + 1, last + (x != y))
+        assert word_edits(a, b) == row[-1], (a, b)
