@@ -20,11 +20,16 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-_TAG = re.compile(r"""<!--.*?(?:-->|\Z)|<[!?][^>]*>|<(/?)([a-zA-Z][^\s/>]*)((?:[^>"']|"[^"]*"|'[^']*')*)>|<(/?)([a-zA-Z][^\s/>]*)()[^>]*>""", re.S)
+# The number of attributes is bounded, so that quotes which are never closed cost no more than their tag.
+_TAG = re.compile(
+    r"""<!--.*?(?:-->|\Z)|<[!?][^>]*>|<(/?)([a-zA-Z][^\s/>]*)((?:[^>"']{1,4096}|"[^"]{0,4096}"|'[^']{0,4096}'){0,200}+)>|<(/?)([a-zA-Z][^\s/>]*)()[^>]*>""", re.S
+)
 _NAMES = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]+))""", re.I)
 
 # Elements whose content is never text of the page.
 _SILENT = {"script", "style", "noscript", "template", "title", "textarea", "select", "button", "svg", "iframe", "object", "canvas"}
+# Those of them that run to the end of the page if they are not closed.
+_UNTIL_CLOSED = {"script", "style", "title", "textarea"}
 _VOID = {"area", "base", "br", "col", "embed", "hr", "img", "input", "link", "meta", "source", "track", "wbr"}
 _INLINE = {
     "a", "abbr", "b", "bdi", "bdo", "big", "cite", "code", "del", "dfn", "em", "font", "i", "img", "ins", "kbd", "label", "mark", "q",
@@ -33,52 +38,84 @@ _INLINE = {
 _ENDS_ITSELF = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr"}, "option": {"option"}}
 _BOILERPLATE_TAGS = {"nav", "footer", "aside", "menu", "dialog"}
 _BOILERPLATE_NAMES = re.compile(
-    r"(?:^|[\s_-])(?:ads?|advert\w*|banner|sponsor\w*|promo\w*|menu\w*|nav\w*|breadcrumbs?|side-?bar\w*|footer|header|masthead|cookies?|consent|gdpr|notice"
+    r"ads?|advert\w*|banner|sponsor\w*|promo\w*|menu\w*|nav\w*|breadcrumbs?|side|side-?bar\w*|footer|header|masthead|cookies?|consent|gdpr|notice"
     r"|popup|modal|overlay|comments?|commentlist|repl(?:y|ies)|respond|disqus\w*|shar(?:e|ing)|social|related|recommend\w*|newsletter|subscri\w+|login|signup"
-    r"|widget\w*|pagination|pager|contentinfo|navigation|complementary|search|alert)(?=$|[\s_-])", re.I,
+    r"|widget\w*|pagination|pager|contentinfo|complementary|search|alert", re.I,
 )
-_CONTENT_NAMES = re.compile(r"(?:^|[\s_-])(?:article\w*|main|content|post|entry|story|body)(?=$|[\s_-])", re.I)
+_CONTENT_NAMES = re.compile(r"article\w*|main|content|post|entry|story|body", re.I)
+#: Parts of names that say nothing about what an element holds.
+_PLAIN_NAMES = re.compile(r"site|page|list|area|section|box|wrap\w*|container|block|item|inner|outer|top|bottom|left|right|bar|links?|\d*", re.I)
 
-# Weights of the classifier, in log-odds for content.
-_REGION = {1: 4.0, 0: 0.0, -1: -6.0}
+# Weights of the classifier, in log-odds for content. Those of elements add up from the outermost to the innermost.
+_ARTICLE, _BOILERPLATE, _FORM, _BAD_NAME, _GOOD_NAME = 4.0, -6.0, -4.0, -8.0, 1.5
+_LEAST, _MOST = -8.0, 6.0
 _OUTSIDE, _LENGTH, _LINKS, _BIAS = -4.0, 1.0, -4.0, -0.8
-# Costs of calling two blocks differently.
-_ADJACENT, _SIBLING = 0.3, 0.6
+# Costs of calling two blocks differently; neighbours whose elements say different things pay less.
+_ADJACENT, _SIBLING = 0.4, 0.8
 
 
 @dataclass
 class Block:
-    """Text between two block-level tags. region: 1 in an article, -1 in boilerplate, else 0. parent: its element."""
+    """Text between two block-level tags. lean: what its elements say for content; parent and form: numbers of elements."""
 
-    region: int
-    parent: int
+    lean: float = 0.0
+    article: bool = False
+    parent: int = 0
+    form: int = 0
     pieces: list[str] = field(default_factory=list)
     link_chars: int = 0
     text: str = ""
 
 
-def _region(tag: str, attributes: str, outer: int, in_form: bool) -> int:
-    if outer < 0 and not (in_form and tag in ("article", "main")):
-        return outer
-    names = " ".join("".join(m) for m in _NAMES.findall(attributes)) if attributes else ""
-    if tag in _BOILERPLATE_TAGS or tag == "form" or (tag == "header" and outer == 0):
-        return -1
-    if names and tag not in ("body", "html", "article", "main") and _BOILERPLATE_NAMES.search(names):
-        return 0 if outer == 0 and _CONTENT_NAMES.search(names) else -1
-    if tag == "article" and re.search(r"comment|reply", names, re.I):
-        return -1
-    return 1 if tag in ("article", "main") or (names and tag != "body" and _CONTENT_NAMES.search(names)) else outer
+@dataclass
+class Element:
+    """An open element; article, form: whether and in which one it lies."""
+
+    tag: str = ""
+    number: int = 0
+    lean: float = 0.0
+    article: bool = False
+    form: int = 0
+
+
+def _name_lean(attributes: str) -> float:
+    """What the names of an element say for content; a name counts by the share of its parts that are known."""
+    worst = best = 0.0
+    for names in _NAMES.findall(attributes):
+        for name in "".join(names).split():
+            parts = [x for x in re.split(r"[-_]+", name) if not _PLAIN_NAMES.fullmatch(x)]
+            if parts:
+                worst = max(worst, sum(bool(_BOILERPLATE_NAMES.fullmatch(x)) for x in parts) / len(parts))
+                best = max(best, sum(bool(_CONTENT_NAMES.fullmatch(x)) for x in parts) / len(parts))
+    return _BAD_NAME * worst + _GOOD_NAME * best
+
+
+def _inside(outer: Element, tag: str, attributes: str, number: int) -> Element:
+    """The element that such a tag opens within outer."""
+    names = _name_lean(attributes) if attributes and tag not in ("html", "body") else 0.0
+    article = tag in ("article", "main") and names > _BAD_NAME / 2
+    lean = outer.lean + names
+    if article:
+        lean += _ARTICLE
+    elif tag in _BOILERPLATE_TAGS or (tag == "header" and not outer.article):
+        lean += _BOILERPLATE
+    elif tag == "form":
+        lean += _FORM
+    return Element(tag, number, min(_MOST, max(_LEAST, lean)), outer.article or article, number if tag == "form" else outer.form)
 
 
 def blocks_of(html: str) -> list[Block]:
     """The page's blocks that have text, in page order."""
-    open_elements = [("", 0, 0, False)]  # tag, region, number, whether its boilerplate comes from a form
-    blocks, at, count, links = [Block(0, 0)], 0, 0, 0
+    open_elements = [Element()]
+    blocks, at, count, links = [Block()], 0, 0, 0
+    end_of_tags, unclosed = html.rfind(">") + 1, set()
 
     def start_block() -> None:
         if blocks[-1].pieces:
-            blocks.append(Block(0, 0))
-        blocks[-1].region, blocks[-1].parent = open_elements[-1][1], open_elements[-2 if len(open_elements) > 1 else -1][2]
+            blocks.append(Block())
+        own, block = open_elements[-1], blocks[-1]
+        block.lean, block.article, block.form = own.lean, own.article, own.form
+        block.parent = open_elements[-2 if len(open_elements) > 1 else -1].number
 
     def add(text: str) -> None:
         if text:
@@ -87,7 +124,7 @@ def blocks_of(html: str) -> list[Block]:
             if links:
                 blocks[-1].link_chars += len(text)
 
-    while match := _TAG.search(html, at):
+    while match := _TAG.search(html, at, end_of_tags):
         add(html[at : match.start()])
         at = match.end()
         closing, tag, attributes = match[1] or match[4], (match[2] or match[5] or "").lower(), match[3] or ""
@@ -100,26 +137,30 @@ def blocks_of(html: str) -> list[Block]:
         if tag in _INLINE:
             continue
         if tag in _SILENT:
-            if not closing and not attributes.endswith("/"):
-                end = re.compile(rf"</{re.escape(tag)}\b[^>]*>", re.I).search(html, at)
-                at = end.end() if end else len(html)
+            if not closing and not attributes.endswith("/") and tag not in unclosed:
+                end = re.compile(rf"</{tag}\b[^>]*>", re.I).search(html, at, end_of_tags)
+                if end:
+                    at = end.end()
+                elif tag in _UNTIL_CLOSED:
+                    at = len(html)
+                    break
+                else:
+                    unclosed.add(tag)
             continue
         if closing:
             for depth in range(len(open_elements) - 1, 0, -1):
-                if open_elements[depth][0] == tag:
+                if open_elements[depth].tag == tag:
                     del open_elements[depth:]
                     break
         else:
-            if open_elements[-1][0] == "p" or open_elements[-1][0] in _ENDS_ITSELF.get(tag, ()):
+            if open_elements[-1].tag == "p" or open_elements[-1].tag in _ENDS_ITSELF.get(tag, ()):
                 open_elements.pop()
             if tag not in _VOID:
                 count += 1
-                _, outer, _, in_form = open_elements[-1]
-                open_elements.append((tag, _region(tag, attributes, outer, in_form), count, in_form or (tag == "form" and outer >= 0)))
+                open_elements.append(_inside(open_elements[-1], tag, attributes, count))
         links = 0
         start_block()
-    rest = html[at:]
-    add(rest if not re.match(r"<[a-zA-Z/!]", rest) else "")  # a tag that the page's end cuts off is no text
+    add(re.split(r"<[a-zA-Z/!]", html[at:], maxsplit=1)[0])  # a tag that the page's end cuts off is no text
     for block in blocks:
         block.text = " ".join("".join(block.pieces).split())
     return [b for b in blocks if b.text]
@@ -127,10 +168,15 @@ def blocks_of(html: str) -> list[Block]:
 
 def costs(blocks: list[Block]) -> list[float]:
     """What calling each block boilerplate costs more than calling it content: the log-odds for content."""
-    outside = _OUTSIDE if any(b.region > 0 for b in blocks) else 0.0
+    outside = _OUTSIDE if any(b.article for b in blocks) else 0.0
+    in_form: dict[int, int] = {}
+    for b in blocks:
+        in_form[b.form] = in_form.get(b.form, 0) + len(b.text)
     out = []
     for b in blocks:
-        odds = _BIAS + _REGION[b.region] + (outside if not b.region else 0.0)
+        odds = _BIAS + b.lean + (0.0 if b.article else outside)
+        if b.form and 2 * in_form[b.form] > sum(in_form.values()):
+            odds -= _FORM  # some sites put the whole page into a form
         odds += _LENGTH * log1p(b.text.count(" ") / 4) + _LINKS * min(1.0, b.link_chars / len(b.text))
         out.append(odds)
     return out
@@ -184,8 +230,8 @@ def main_text(html: str | None) -> str:
     last_of: dict[int, int] = {}
     edges = []
     for i, block in enumerate(blocks):
-        if i and blocks[i - 1].region == block.region:
-            edges.append((i - 1, i, _ADJACENT))
+        if i:
+            edges.append((i - 1, i, _ADJACENT / (1 + abs(blocks[i - 1].lean - block.lean))))
         if block.parent in last_of:
             edges.append((last_of[block.parent], i, _SIBLING))
         last_of[block.parent] = i

@@ -6,7 +6,7 @@ import re
 
 import pyarrow.parquet as pq
 
-from cohortlift.llm.page_text import extract_text, main_text, minimum_cut
+from cohortlift.llm.page_text import blocks_of, costs, extract_text, main_text, minimum_cut
 
 
 def test_cut_is_minimal():
@@ -57,3 +57,37 @@ def test_odd_pages(spark):
     pages = spark.createDataFrame(rows, "page_id long, text string, html string")
     assert sorted(tuple(r) for r in extract_text(pages).collect()) == [(1, "a b"), (1, "a b"), (2, "")]
     assert extract_text(pages.limit(0)).count() == 0
+
+
+# Sentences made up for the test.
+LONG = "This sentence goes on for a while about the river, the mill beside it and the people who once worked there."
+
+
+def test_names_alone_do_not_decide():
+    for opening in ('<div class="social-history">', '<section id="search-for-meaning">'):
+        assert main_text(f"<article><p>{LONG}</p>{opening}<p>{LONG}</p><p>So it was.</p></article>") == "\n\n".join([LONG, LONG, "So it was."])
+    comments = f'<div class="comment-list"><p>{LONG}</p></div>'
+    assert main_text(f"<article><p>{LONG}</p>{comments}</article>") == LONG
+
+
+def test_pages_in_a_form_and_elements_left_open_keep_their_text():
+    assert main_text(f"<form><div><p>{LONG}</p><p>{LONG}</p></div></form>") == f"{LONG}\n\n{LONG}"
+    for tag in ("button", "svg"):
+        assert main_text(f"<article><p>{LONG}</p><{tag}><p>{LONG}</p></article>") == f"{LONG}\n\n{LONG}"
+
+
+def test_the_cut_improves_on_single_blocks():
+    """Pages without an article element: short paragraphs among long ones, and short notes around them."""
+    rng, right, alone = random.Random(3), 0, 0
+    for _ in range(100):
+        body = [LONG if rng.random() < 0.7 else rng.choice(["So it was.", "Nobody knew.", "A mill"]) for _ in range(8)]
+        page = f"<ul><li><a href=1>Home</a><li><a href=2>News</a></ul><div>{''.join(f'<p>{x}</p>' for x in body)}</div><div class=footer><p>All rights reserved.</p></div>"
+        blocks = blocks_of(page)
+        alone += [b.text for b, gain in zip(blocks, costs(blocks), strict=True) if gain > 0] == body
+        right += main_text(page) == "\n\n".join(body)
+    assert right >= 80 and right >= alone + 50
+
+
+def test_broken_tags_take_linear_time():
+    for piece in ('<a "', "<p class='x", '<a b="c>', "<button>", "<!-"):
+        main_text(piece * (1_000_000 // len(piece)))
