@@ -157,6 +157,19 @@ def word_edits(one: str, other: str) -> int:
     return score
 
 
+#: Lengths of the runs of words that lines are compared by before their edits are counted.
+_RUNS = (2, 1, 3, 4)
+
+
+def _bits(line: str, run: int) -> int:
+    """A number with a bit set for every run of so many letters; some may share a bit."""
+    bits = bytearray(1 << 11)
+    for n in range(len(line) - run + 1):
+        bit = hash(line[n : n + run])
+        bits[bit >> 3 & 0x7FF] |= 1 << (bit & 7)
+    return int.from_bytes(bits, "little")
+
+
 def links_within(rows: pa.Table, similarity: float) -> pa.Table:
     """(a, b): similar lines of one block, as many pairs as it takes to join the groups that they link."""
     token, key, root, size = (rows[c].to_numpy() for c in ("token", "key", "root", "size"))
@@ -164,7 +177,7 @@ def links_within(rows: pa.Table, similarity: float) -> pa.Table:
     token, key, root, size = token[order], key[order], root[order], size[order]
     prints = rows["print"].to_numpy()[order].view(np.uint64)
     words = rows["words"].take(pa.array(order)).to_pylist()
-    parts: dict[int, tuple[set[str], ...]] = {}
+    parts: dict[int, list[int]] = {}
     tried: set[tuple[int, int]] = set()
     group: dict[int, int] = {}
 
@@ -190,10 +203,11 @@ def links_within(rows: pa.Table, similarity: float) -> pa.Table:
             most = int((1 - similarity) * size[k] + 1e-9)
             for name, line in zip(pair, (words[i], words[k]), strict=True):
                 if name not in parts:
-                    parts[name] = tuple({line[n : n + run] for n in range(len(line) - run + 1)} for run in (1, 2))
-            (singles, pairs), (others, other_pairs) = parts[pair[0]], parts[pair[1]]
-            # An edit changes two pairs of neighbours at most, and one word.
-            if len(other_pairs - pairs) <= 2 * most and len(others - singles) <= most and word_edits(words[i], words[k]) <= most:
+                    parts[name] = [_bits(line, run) for run in _RUNS]
+            # An edit changes as many runs as a run has words, at most.
+            if all(
+                max((a & ~b).bit_count(), (b & ~a).bit_count()) <= run * most for run, a, b in zip(_RUNS, parts[pair[0]], parts[pair[1]], strict=True)
+            ) and word_edits(words[i], words[k]) <= most:
                 group[one] = other
                 found.append(pair)
         step += 1
