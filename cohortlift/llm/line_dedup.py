@@ -158,7 +158,7 @@ def word_edits(one: str, other: str) -> int:
 
 
 #: Lengths of the runs of words that lines are compared by before their edits are counted.
-_RUNS = (2, 1, 3, 4)
+_RUNS = (2, 1)
 
 
 def _bits(line: str, run: int) -> int:
