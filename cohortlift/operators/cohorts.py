@@ -150,13 +150,8 @@ def fill_matured_revenue(cells: DataFrame) -> DataFrame:
     )
 
 
-def daily_active_users(activity: DataFrame, countries: DataFrame, config: LtvConfig, keys: list[str]) -> DataFrame:
-    """Exact distinct users per segment and day over the trailing window.
-
-    The segment comes from the activity row itself (its country name via the
-    lookup and its platform), so users outside every cohort count too and a
-    user active in two countries counts in both.
-    """
+def segment_activity(activity: DataFrame, countries: DataFrame, config: LtvConfig, keys: list[str]) -> DataFrame:
+    """Activity rows of the trailing window that belong to a configured segment."""
     rows = country_lookup_join(activity.filter(F.col("activity_date") >= F.lit(config.window_start)), countries)
     for k in keys:
         rows = rows.filter(F.col(k).isNotNull())
@@ -164,6 +159,17 @@ def daily_active_users(activity: DataFrame, countries: DataFrame, config: LtvCon
         rows = rows.filter(F.col("country_name").isin(list(config.markets)))
     if config.platforms is not None:
         rows = rows.filter(F.col("platform").isin(list(config.platforms)))
+    return rows
+
+
+def daily_active_users(activity: DataFrame, countries: DataFrame, config: LtvConfig, keys: list[str]) -> DataFrame:
+    """Exact distinct users per segment and day over the trailing window.
+
+    The segment comes from the activity row itself (its country name via the
+    lookup and its platform), so users outside every cohort count too and a
+    user active in two countries counts in both.
+    """
+    rows = segment_activity(activity, countries, config, keys)
     return rows.groupBy(*keys, "activity_date").agg(F.count_distinct("user_id").alias("dau"))
 
 

@@ -9,6 +9,7 @@ return what they read back.
 from __future__ import annotations
 
 import datetime as dt
+import logging
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -16,12 +17,13 @@ from pyspark.sql import functions as F
 from cohortlift.config import DEFAULT_CONFIG, STANDARD_MARKETS, STANDARD_PLATFORMS, LtvConfig
 from cohortlift.functions.channels import normalize_channel as channel_of
 from cohortlift.functions.segments import segment_label
-from cohortlift.operators import approx, attribution, cohorts, curves, engagement, facts, lookups, outcomes, profiles, reshape, roi, spend, uplift
+from cohortlift.operators import approx, attribution, cohorts, curves, engagement, facts, lookups, outcomes, player_value, profiles, reshape, roi, spend, uplift
 from cohortlift.plans import backfill
 from cohortlift.plans.channel_report import ChannelReportPlan
 from cohortlift.plans.cohort_plan import CohortPlan
+from cohortlift.plans.redrawn_plan import RedrawnPlan
 from cohortlift.plans.storage import default_output_dir, materialize
-from cohortlift.sources import sinks
+from cohortlift.sources import activity_store, sinks
 from cohortlift.sources.readers import load_sources, source_summary, utc_date
 
 SEGMENT = ["country_name", "platform"]
@@ -47,6 +49,23 @@ def read_sources(spark: SparkSession, source_dir: str) -> DataFrame:
     return source_summary(spark, source_dir)
 
 
+def activity_store_update(spark: SparkSession, source_dir: str, store: str | None = None, daily: int = 3) -> DataFrame:
+    """Bring the compact activity table in ``store`` up to date and return it.
+
+    The last ``daily`` deliveries are merged one by one, as a job that runs every
+    day does, and all older ones that the table lacks in one step before them.
+    """
+    activity = load_sources(spark, source_dir, ["activity"]).activity
+    store = store or default_output_dir(spark, "activity_store")
+    first, last = activity.agg(*(f(utc_date(F.col("received_at"))) for f in (F.min, F.max))).first()
+    if last is not None:
+        recent = [last - dt.timedelta(days=n) for n in reversed(range(daily))]
+        activity_store.merge_deliveries(activity, store, first, last - dt.timedelta(days=daily))
+        for day in recent:
+            activity_store.merge_deliveries(activity, store, day, day)
+    return activity_store.read_activity_store(spark, store)
+
+
 # -- user level ------------------------------------------------------------------
 
 
@@ -265,6 +284,17 @@ def ltv_forecast(spark: SparkSession, source_dir: str, config: LtvConfig = DEFAU
     return curves.curve_forecast(plan.fits, plan.keys, 1, config.forecast_horizon)
 
 
+def ltv_intervals(
+    spark: SparkSession, source_dir: str, config: LtvConfig = DEFAULT_CONFIG, redraws: int = 200, seed: int = 7
+) -> DataFrame:
+    """Predicted lifetime value of each segment at ages 7, 30, 90 and 365 with its 90% interval.
+
+    The whole model is repeated on redrawn players; the same seed gives the same rows.
+    """
+    plan = RedrawnPlan(load_sources(spark, source_dir, LIVE_INPUTS), config, redraws, seed)
+    return plan.intervals([7, 30, 90, 365], 0.9)
+
+
 def ltv_profiles(
     spark: SparkSession,
     source_dir: str,
@@ -475,6 +505,15 @@ def revenue_bridge(spark: SparkSession, source_dir: str, config: LtvConfig = DEF
     return outcomes.revenue_bridge(plan.profiles, s.activity, s.purchases, s.guild_joins, days, config)
 
 
+def player_value_forecast(spark: SparkSession, source_dir: str, config: LtvConfig = DEFAULT_CONFIG) -> DataFrame:
+    """Expected 30-day revenue of every new player from their first seven days; logs its error on players it was not fitted on."""
+    plan = _plan(spark, source_dir, config)
+    players = player_value.early_players(plan.profiles, plan.sources.activity, plan.sources.purchases, plan.max_date)
+    forecast = materialize(player_value.player_value_forecast(players), "player_value")
+    logging.getLogger(__name__).info("30-day revenue of players unknown to the model: %s", player_value.forecast_error(forecast).first())
+    return forecast
+
+
 def revenue_outlook(spark: SparkSession, source_dir: str, config: LtvConfig = DEFAULT_CONFIG) -> DataFrame:
     """Net revenue expected on each of the next 90 days from players already acquired."""
     plan = _plan(spark, source_dir, config)
