@@ -170,13 +170,38 @@ def _bits(line: str, run: int) -> int:
     return int.from_bytes(bits, "little")
 
 
+def close_pairs(rows: pa.Table, similarity: float) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Index pairs of lines of one block that no link joins yet, with close fingerprints and sizes.
+
+    rows are ordered by block and size. Each line meets the next longer one of
+    its block, then the one after, until lengths differ too much.
+    """
+    token, root, size = (rows[c].to_numpy() for c in ("token", "root", "size"))
+    prints = rows["print"].to_numpy().view(np.uint64)
+    ends = np.searchsorted(token, token, side="right")
+    at, step = np.arange(len(token)), 1
+    while len(at):
+        at = at[at + step < ends[at]]
+        at = at[size[at + step] - size[at] <= (1 - similarity) * size[at + step] + 1e-9]
+        near = at[(root[at] != root[at + step]) & (np.bitwise_count(prints[at] ^ prints[at + step]) <= MOST_BITS)]
+        yield near, near + step
+        step += 1
+
+
+def lines_to_compare(rows: pa.Table, similarity: float) -> pa.Table:
+    """The rows of lines that have a close pair in their block."""
+    rows = rows.sort_by([("token", "ascending"), ("size", "ascending")])
+    chosen = np.zeros(len(rows), bool)
+    for one, other in close_pairs(rows, similarity):
+        chosen[one] = chosen[other] = True
+    return rows.filter(pa.array(chosen))
+
+
 def links_within(rows: pa.Table, similarity: float) -> pa.Table:
     """(a, b): similar lines of one block, as many pairs as it takes to join the groups that they link."""
-    token, key, root, size = (rows[c].to_numpy() for c in ("token", "key", "root", "size"))
-    order = np.lexsort((size, token))
-    token, key, root, size = token[order], key[order], root[order], size[order]
-    prints = rows["print"].to_numpy()[order].view(np.uint64)
-    words = rows["words"].take(pa.array(order)).to_pylist()
+    rows = rows.sort_by([("token", "ascending"), ("size", "ascending")])
+    key, root, size = (rows[c].to_numpy() for c in ("key", "root", "size"))
+    words = rows["words"].to_pylist()
     parts: dict[int, list[int]] = {}
     tried: set[tuple[int, int]] = set()
     group: dict[int, int] = {}
@@ -186,15 +211,9 @@ def links_within(rows: pa.Table, similarity: float) -> pa.Table:
             group[x] = x = group.get(group[x], group[x])
         return x
 
-    ends = np.searchsorted(token, token, side="right")
-    at, found, step = np.arange(len(token)), [], 1
-    # Each line meets the next longer one of its block, then the one after, until lengths differ too much.
-    while len(at):
-        at = at[at + step < ends[at]]
-        at = at[size[at + step] - size[at] <= (1 - similarity) * size[at + step] + 1e-9]
-        near = at[(root[at] != root[at + step]) & (np.bitwise_count(prints[at] ^ prints[at + step]) <= MOST_BITS)]
-        for i in near.tolist():
-            k = i + step
+    found = []
+    for near, others in close_pairs(rows, similarity):
+        for i, k in zip(near.tolist(), others.tolist(), strict=True):
             one, other = top(int(root[i])), top(int(root[k]))
             pair = int(key[i]), int(key[k])
             if one == other or pair in tried:
@@ -210,7 +229,6 @@ def links_within(rows: pa.Table, similarity: float) -> pa.Table:
             ) and word_edits(words[i], words[k]) <= most:
                 group[one] = other
                 found.append(pair)
-        step += 1
     return _distinct(*np.array(found, np.int64).reshape(-1, 2).T)
 
 
@@ -252,7 +270,14 @@ def _similar_groups(lines: DataFrame, similarity: float, count: int) -> DataFram
     # Lines that those comparisons have joined need none with each other.
     labelled = sharing.join(roots, "key", "left").select(token, "key", "print", "size", F.coalesce("root", "key").alias("root"))
     split = labelled.groupBy("token").agg((F.min("root") != F.max("root")).alias("split")).where("split").select("token")
-    rest = materialize(labelled.join(split, "token"), "rest")
+    alike = labelled.join(split, "token").groupBy(bucket).applyInArrow(
+        lambda rows: lines_to_compare(rows.select(["token", "key", "print", "size", "root"]), similarity), "token bigint, key bigint, print bigint, size int, root bigint"
+    )
+    alike = materialize(alike, "alike")
+    # Similar lines share most of their blocks, and blocks of the same lines need one comparison between them.
+    members = [F.count("*").alias("n"), F.bit_xor(F.xxhash64("key")).alias("one"), F.bit_xor(F.xxhash64("key", F.lit(1))).alias("other")]
+    different = alike.groupBy("token").agg(*members).groupBy("n", "one", "other").agg(F.min("token").alias("token")).select("token")
+    rest = materialize(alike.join(different, "token"), "rest")
     details = words_of_lines(rest.select("key").distinct()).drop("size")
     more = rest.join(details, "key").groupBy(bucket).applyInArrow(lambda rows: links_within(rows, similarity), "a bigint, b bigint")
     return connected(first.unionByName(more)).select(F.col("node").alias("key"), "root")
