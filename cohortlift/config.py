@@ -122,6 +122,8 @@ class LtvConfig:
     network_aliases: tuple[tuple[str, str], ...] = DEFAULT_NETWORK_ALIASES
     fit_bounds: FitBounds = field(default_factory=FitBounds)
     forecast_horizon: int = 365
+    #: Added to the age before a cohort's curve is read; see forecast_arpi.
+    forecast_age_shift: int = 0
     roi_ages: tuple[int, ...] = (7, 30, 90)
     fee_factor: float = 0.7
     run_ts: dt.datetime | None = None

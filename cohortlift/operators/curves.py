@@ -203,18 +203,19 @@ def coefficient_table(fits: DataFrame, keys: list[str]) -> DataFrame:
     )
 
 
-def forecast_arpi(arpi: DataFrame, fits: DataFrame, keys: list[str], horizon: int) -> DataFrame:
+def forecast_arpi(arpi: DataFrame, fits: DataFrame, keys: list[str], horizon: int, age_shift: int = 0) -> DataFrame:
     """ARPI per cohort for ages 0..horizon: observed cells kept, others from the cohort's curve.
 
-    The curve uses ln of the age itself; it is 0 at age 0 and for too-small
-    cohorts.  ``observed`` tells which rule applied.
+    The curve uses ln of the age plus age_shift; it is 0 at age 0 and for too-small
+    cohorts. Curves are fitted to places counted from 1, which age 0 takes, so a
+    shift of 1 reads them where they were fitted.  ``observed`` tells which rule applied.
     """
     group = [*keys, "join_date"]
     grid = fits.select(*group, "tier", "a", "b", "c", F.explode(F.sequence(F.lit(0), F.lit(horizon))).alias("age"))
     cells = arpi.select(*group, "age", F.col("arpi").alias("cell"))
     joined = grid.join(cells, [*group, "age"], "left")
     curve = F.when((F.col("age") == 0) | (F.col("tier") == "too_small"), F.lit(0.0)).otherwise(
-        gompertz_value(F.col("a"), F.col("b"), F.col("c"), F.col("age").cast("double"))
+        gompertz_value(F.col("a"), F.col("b"), F.col("c"), (F.col("age") + age_shift).cast("double"))
     )
     return joined.select(
         *group,

@@ -85,7 +85,7 @@ class ChannelReportPlan:
 
     @cached_property
     def forecast(self) -> DataFrame:
-        return curves.forecast_arpi(self.arpi, self.fits, KEYS, self.config.forecast_horizon)
+        return curves.forecast_arpi(self.arpi, self.fits, KEYS, self.config.forecast_horizon, self.config.forecast_age_shift)
 
     def metrics(self, forecast: DataFrame | None = None) -> DataFrame:
         """aCPI, installs, payback, yield and ROI per channel cohort on ``forecast``."""

@@ -387,7 +387,7 @@ def coefficient_table(spark: SparkSession, source_dir: str, config: LtvConfig =
 
 def forecast_arpi(spark: SparkSession, source_dir: str, config: LtvConfig = DEFAULT_CONFIG) -> DataFrame:
     plan = _plan(spark, source_dir, config)
-    return curves.forecast_arpi(plan.arpi, plan.cohort_fits, plan.keys, config.forecast_horizon)
+    return curves.forecast_arpi(plan.arpi, plan.cohort_fits, plan.keys, config.forecast_horizon, config.forecast_age_shift)
 
 
 # -- spend and the channel report --------------------------------------------------

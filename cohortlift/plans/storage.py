@@ -1,8 +1,8 @@
 """Where intermediate and published tables live.
 
 Intermediate tables are written as Parquet in the folder the cluster names in
-``spark.checkpoint.dir``, or in the warehouse folder where that is unset; both
-are shared by all executors. Published tables go wherever the caller says.
+``spark.checkpoint.dir``. Where that is unset, the warehouse folder serves, unless
+it lies on a local disk that the executors of a cluster don't share. Published tables go wherever the caller says.
 """
 
 from __future__ import annotations
@@ -20,11 +20,13 @@ _steps: ContextVar[list | None] = ContextVar("steps", default=None)
 
 def shared_dir(spark: SparkSession) -> str:
     """The shared folder for intermediate tables; fails if the session names none."""
-    found = (
-        spark.sparkContext.getCheckpointDir()
-        or spark.conf.get("spark.checkpoint.dir", None)
-        or spark.conf.get("spark.sql.warehouse.dir", None)
-    )
+    found = spark.sparkContext.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
+    if not found:
+        # Spark names a folder beside the running program where no warehouse is set.
+        found = spark.conf.get("spark.sql.warehouse.dir", None)
+        on_one_machine = spark.sparkContext.master.startswith("local") and not spark.sparkContext.master.startswith("local-cluster")
+        if found and not on_one_machine and found.startswith(("file:", "/")):
+            found = None
     if not found:
         raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
     return found.rstrip("/")

@@ -2,8 +2,7 @@
 
 Each job reads a folder of Parquet files that grows as the feed delivers,
 keeps its progress and state in a checkpoint folder, and writes one
-increment per micro-batch with ``foreachBatch``.  Increments are written
-under their batch id with overwrite, so a batch replayed after a failure
-replaces its own earlier output instead of adding to it; the read side folds
-the increments into the final table.
+increment per micro-batch with ``foreachBatch``.  A batch replayed after a
+failure adds nothing twice. Increments are folded into ever fewer, larger
+tables as the stream goes on; the read side combines those into the final one.
 """

@@ -1,7 +1,6 @@
 """Daily active users per segment, maintained from the activity feed.
 
-Each micro-batch stores its distinct (segment, day, user) triples under its
-own id; reading counts each triple once over all batches. Nothing is dropped
+Each micro-batch stores its distinct (segment, day, user) triples; reading counts each triple once over all batches. Nothing is dropped
 for being late, however late it comes, and no state is held between batches.
 """
 
@@ -13,7 +12,7 @@ from pyspark.sql import types as T
 
 from cohortlift.config import LtvConfig
 from cohortlift.operators.lookups import country_code_pairs
-from cohortlift.streaming.common import read_feed, read_increments, start
+from cohortlift.streaming.common import read_feed, read_stored, start
 
 SEGMENT = ["country_name", "platform"]
 
@@ -51,10 +50,10 @@ def start_daily_active_users(
     """Start the streaming job; returns the ``StreamingQuery``."""
     stream = read_feed(spark, "activity", activity_folder, files_per_batch)
     triples = active_triples(stream, countries, config)
-    return start(triples, lambda batch: batch.distinct(), target, checkpoint, available_now, "daily_active_users")
+    return start(triples, DataFrame.distinct, DataFrame.distinct, target, checkpoint, available_now, "daily_active_users")
 
 
 def read_daily_active_users(spark: SparkSession, target: str) -> DataFrame:
     """Current daily active users: distinct users over all batches per segment and day."""
-    inc = read_increments(spark, target, INCREMENT_SCHEMA)
+    inc = read_stored(spark, target, INCREMENT_SCHEMA)
     return inc.select(*SEGMENT, "activity_date", "user_id").distinct().groupBy(*SEGMENT, "activity_date").agg(F.count(F.lit(1)).alias("dau"))

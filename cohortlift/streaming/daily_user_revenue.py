@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from cohortlift.sources.readers import utc_date
-from cohortlift.streaming.common import read_feed, read_increments, start
+from cohortlift.streaming.common import read_feed, read_stored, start
 
 INCREMENT_SCHEMA = T.StructType(
     [
@@ -38,6 +38,12 @@ def revenue_increment(batch: DataFrame) -> DataFrame:
     )
 
 
+def added_up(increments: DataFrame) -> DataFrame:
+    """One row per user and day, in place of one for each batch."""
+    totals = increments.groupBy("user_id", "purchase_date").agg(*(F.sum(c).alias(c) for c in ("gross", "net", "n_gross", "n_net", "n_rows")))
+    return totals.select(*(F.col(f.name).cast(f.dataType) for f in INCREMENT_SCHEMA.fields))
+
+
 def start_daily_user_revenue(
     spark: SparkSession,
     purchases_folder: str,
@@ -47,11 +53,11 @@ def start_daily_user_revenue(
     available_now: bool = True,
 ):
     stream = read_feed(spark, "purchases", purchases_folder, files_per_batch)
-    return start(stream, revenue_increment, target, checkpoint, available_now, "daily_user_revenue")
+    return start(stream, revenue_increment, added_up, target, checkpoint, available_now, "daily_user_revenue")
 
 
 def read_daily_user_revenue(spark: SparkSession, target: str) -> DataFrame:
-    inc = read_increments(spark, target, INCREMENT_SCHEMA)
+    inc = read_stored(spark, target, INCREMENT_SCHEMA)
     return inc.groupBy("user_id", "purchase_date").agg(
         F.when(F.sum("n_gross") > 0, F.sum("gross")).cast("decimal(28,2)").alias("gross"),
         F.when(F.sum("n_net") > 0, F.sum("net")).cast("decimal(28,2)").alias("net"),

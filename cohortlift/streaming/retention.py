@@ -1,7 +1,7 @@
 """Cohort retention maintained from the activity feed.
 
 Each micro-batch stores its distinct activity rows (user, day, join date,
-code, platform) under its own id, so no row is dropped for being late.  The triangle is the batch retention job over that
+code, platform), so no row is dropped for being late.  The triangle is the batch retention job over that
 table, so a late install-day row that creates or changes a profile is
 reflected the next time the triangle is read.
 """
@@ -15,7 +15,7 @@ from cohortlift.operators import cohorts
 from cohortlift.plans.cohort_plan import CohortPlan
 from cohortlift.sources.readers import Sources
 from cohortlift.sources.schemas import SCHEMAS
-from cohortlift.streaming.common import read_feed, read_increments, start
+from cohortlift.streaming.common import read_feed, read_stored, start
 
 ROW_KEYS = ["user_id", "activity_date", "join_date", "country_code", "platform"]
 
@@ -30,13 +30,14 @@ def start_activity_store(
 ):
     stream = read_feed(spark, "activity", activity_folder, files_per_batch)
     columns = [f.name for f in SCHEMAS["activity"].fields]
-    return start(stream, lambda b: b.select(*columns).dropDuplicates(ROW_KEYS), target, checkpoint, available_now, "activity_store")
+    distinct = lambda rows: rows.select(*columns).dropDuplicates(ROW_KEYS)
+    return start(stream, distinct, distinct, target, checkpoint, available_now, "activity_store")
 
 
 def read_retention_triangle(
     spark: SparkSession, target: str, countries: DataFrame, installs: DataFrame, config: LtvConfig
 ) -> DataFrame:
     """The retention triangle over the activity rows stored so far."""
-    activity = read_increments(spark, target, SCHEMAS["activity"])
+    activity = read_stored(spark, target, SCHEMAS["activity"])
     plan = CohortPlan(Sources(activity=activity, countries=countries, installs=installs), config)
     return cohorts.retention_triangle(plan.cells(), plan.keys)

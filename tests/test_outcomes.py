@@ -106,6 +106,8 @@ def test_forecast_keeps_observed_cells(spark):
     arpi = spark.createDataFrame([("s", day(1), 1, 7.0), ("s", day(1), 2, None)], "k string, join_date date, age int, arpi double")
     got = by(curves.forecast_arpi(arpi, fits, ["k"], 2), "age", "arpi", "observed")
     assert got == {0: (0.0, False), 1: (7.0, True), 2: (pytest.approx(40000 * math.exp(-12 * 0.92 ** math.log(2))), False)}
+    shifted = by(curves.forecast_arpi(arpi, fits, ["k"], 2, age_shift=1), "age", "arpi")
+    assert shifted == {0: 0.0, 1: 7.0, 2: pytest.approx(40000 * math.exp(-12 * 0.92 ** math.log(3)))}
     ahead = by(curves.curve_forecast(fits, ["k"], 1, 3), "age", "predicted")
     assert set(ahead) == {1, 2, 3} and ahead[1] == pytest.approx(40000 * math.exp(-12))
 

@@ -1,10 +1,16 @@
-"""Late rows count, whatever the batches before them held."""
+"""Late rows count, whatever the batches before them held, and stored batches are folded without loss."""
 
 import datetime as dt
+import os
+from decimal import Decimal
+
+import pytest
 
 from cohortlift.config import DEFAULT_CONFIG
 from cohortlift.sources.schemas import SCHEMAS
+from cohortlift.streaming import common
 from cohortlift.streaming.daily_active_users import read_daily_active_users, start_daily_active_users
+from cohortlift.streaming.daily_user_revenue import added_up, read_daily_user_revenue, revenue_increment
 
 
 def test_row_of_eleven_days_ago_counts(spark, tmp_path):
@@ -18,3 +24,44 @@ def test_row_of_eleven_days_ago_counts(spark, tmp_path):
         query.awaitTermination()
     got = {r.activity_date: r.dau for r in read_daily_active_users(spark, str(tmp_path / "out")).collect()}
     assert got == {days[0]: 1, days[1]: 1}
+
+
+def test_folded_batches_add_up_and_repeats_change_nothing(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(common, "FOLDED", 2)
+    target = str(tmp_path / "out")
+
+    def store(k):
+        bought = spark.createDataFrame(
+            [("u1", dt.datetime(2024, 4, 1, 12), Decimal(k), None), (f"u{k}", dt.datetime(2024, 4, 2, 12), Decimal(1), Decimal(1))],
+            "user_id string, purchase_ts timestamp, gross decimal(18,2), net decimal(18,2)",
+        )
+        common.store_increment(revenue_increment(bought), k, target, added_up)
+
+    def totals():
+        return {(r.user_id, r.purchase_date.day): (r.gross, r.net, r.n_rows) for r in read_daily_user_revenue(spark, target).collect()}
+
+    assert totals() == {}
+    for k in range(11):
+        store(k)
+        store(k)  # as after a stop between the write and Spark's own note of it
+        assert totals() == {("u1", 1): (sum(range(k + 1)), None, k + 1)} | {(f"u{i}", 2): (1, 1, 1) for i in range(k + 1)}
+    store(3)
+    assert totals()["u1", 1] == (55, None, 11)
+    tables = [name for level in os.listdir(target) if level != "state" for name in os.listdir(f"{target}/{level}")]
+    assert len(tables) <= 4 * 4
+
+
+def test_a_batch_that_fails_while_folding_is_run_again(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(common, "FOLDED", 2)
+    target, days = str(tmp_path / "out"), spark.range(4).selectExpr("id as day")
+
+    def fail(_):
+        raise OSError("lost the connection")
+
+    read = lambda: sorted(r.day for r in common.read_stored(spark, target, days.schema).collect())
+    common.store_increment(days.where("day = 0"), 0, target, lambda rows: rows.distinct())
+    with pytest.raises(OSError):
+        common.store_increment(days.where("day = 1"), 1, target, fail)
+    assert read() == [0]
+    common.store_increment(days.where("day = 1"), 1, target, lambda rows: rows.distinct())
+    assert read() == [0, 1]
