@@ -1,14 +1,14 @@
 """The user-day grain: each profiled user's active days with age and revenue.
 
-Activity is reduced to distinct (user, day) pairs before it is joined to
-anything, so repeated rows and accounts that log many rows per day cost one
-row per day after the map-side combine.  Revenue is summed per user and
-UTC day before its join, which fixes the grain.
+Activity is reduced to the days of each user before it is joined to anything,
+one bit per day, so its rows cross the network once.  Revenue is summed per
+user and UTC day, which fixes the grain.  All joins are by user, and days
+become rows after the last of them.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cohortlift.config import LtvConfig
@@ -33,6 +33,32 @@ def active_days(activity: DataFrame) -> DataFrame:
     return activity.select("user_id", "activity_date").distinct()
 
 
+def day_blocks(activity: DataFrame, *keys: str) -> DataFrame:
+    """Active days of each user (and ``keys``) as ``bits``, one bit per day, in blocks of 64 days counted from 1970-01-01."""
+    return activity.filter(F.col("activity_date").isNotNull()).groupBy(*keys, "user_id", day_block("activity_date").alias("block")).agg(
+        F.bit_or(F.expr("shiftleft(1L, pmod(unix_date(activity_date), 64))")).alias("bits")
+    )
+
+
+def day_block(date: str) -> Column:
+    """Number of the block of 64 days that holds a date."""
+    return F.floor(F.unix_date(date) / 64).cast("int")
+
+
+def with_days(blocks: DataFrame) -> DataFrame:
+    """A row for each ``activity_date`` in the blocks of ``day_blocks``."""
+    places = F.filter(F.sequence(F.lit(0), F.lit(63)), lambda place: F.getbit("bits", place) == 1)
+    days = F.transform(places, lambda place: F.date_from_unix_date(F.col("block") * 64 + place))
+    return blocks.withColumn("activity_date", F.explode(days)).drop("block", "bits")
+
+
+def revenue_by_day(revenue: DataFrame, *measures: str) -> DataFrame:
+    """One row per user: ``bought``, the measures of each of the user's ``purchase_date`` days."""
+    return revenue.filter(F.col("purchase_date").isNotNull()).groupBy("user_id").agg(
+        F.map_from_entries(F.collect_list(F.struct("purchase_date", F.struct(*measures)))).alias("bought")
+    )
+
+
 def first_purchase_date(purchases: DataFrame) -> DataFrame:
     """UTC date of each buyer's earliest purchase, refunds and zero-value rows included."""
     return purchases.groupBy("user_id").agg(utc_date(F.min("purchase_ts")).alias("first_purchase_date"))
@@ -68,24 +94,18 @@ def user_day_facts(
     and repeated guild rows repeat the user's days, as in the profile table.
     """
     tmax = max_activity_date(activity)
-    profiles = materialize(profiles, "profiles")
-    # Days before the cohort window are few for profiled users, and many for all others.
-    recent = F.col("activity_date") >= F.lit(config.window_start)
-    early = activity.filter(~recent).join(profiles.select("user_id").distinct(), "user_id", "left_semi")
-    days = active_days(activity.filter(recent)).unionByName(active_days(early))
-    revenue = daily_user_revenue(purchases).select(
-        "user_id", F.col("purchase_date").alias("activity_date"), "gross", "net"
+    facts = (
+        profiles.filter(F.col("join_date") <= tmax.scalar())
+        .join(first_purchase_date(purchases), "user_id", "left")
+        .join(revenue_by_day(daily_user_revenue(purchases), "gross", "net"), "user_id", "left")
+        .join(guild_joins.select("user_id", "guild_join_date"), "user_id", "left")
+        .join(day_blocks(activity), "user_id")
     )
-    first_buy = first_purchase_date(purchases)
-    guild = guild_joins.select("user_id", "guild_join_date")
     facts = (
-        profiles.join(days, "user_id")
+        with_days(facts)
         .withColumn("age", F.datediff("activity_date", "join_date"))
         .filter(F.col("age") <= config.max_age)
-        .filter(F.col("join_date") <= tmax.scalar())
-        .join(revenue, ["user_id", "activity_date"], "left")
-        .join(first_buy, "user_id", "left")
-        .join(guild, "user_id", "left")
+        .withColumn("bought", F.col("bought")[F.col("activity_date")])
     )
     return facts.select(
         "user_id",
@@ -98,8 +118,8 @@ def user_day_facts(
         F.col("age").cast("int").alias("age"),
         F.datediff("first_purchase_date", "join_date").cast("int").alias("purchase_age"),
         F.datediff("guild_join_date", "join_date").cast("int").alias("guild_age"),
-        "gross",
-        "net",
+        "bought.gross",
+        "bought.net",
     )
 
 
@@ -130,6 +150,13 @@ def profile_units(profiles: DataFrame, keys: list[str], guild_joins: DataFrame |
     )
 
 
+def with_pooled_units(units: DataFrame, keys: list[str]) -> DataFrame:
+    """``units`` and, marked ``pooled``, one unit per user for the coarser ``keys``, so that one pass over activity serves both."""
+    group = ["user_id", "join_date", *keys]
+    pooled = units.groupBy(*group).agg(*[F.sum(w).alias(w) for w in ("org_weight", "paid_weight")])
+    return units.withColumn("pooled", F.lit(False)).unionByName(pooled.withColumn("pooled", F.lit(True)), allowMissingColumns=True)
+
+
 def unit_days(
     units: DataFrame,
     activity: DataFrame,
@@ -141,27 +168,31 @@ def unit_days(
     Days before the cohort window are left out unless the user bought
     something on them.
     """
-    if purchases is None:
-        # Without revenue only ages from 0 on count, and no cohort is older than the window.
-        days = active_days(activity.filter(F.col("activity_date") >= F.lit(config.window_start)))
-    else:
-        # Read twice below, so it is summed once, for the cohorts' users alone.
+    inside = F.col("activity_date") >= F.lit(config.window_start)
+    blocks = day_blocks(activity.filter(inside))
+    if purchases is not None:
+        # Both are read twice below. Revenue is summed for the cohorts' users alone.
+        units = materialize(units, "units")
         revenue = materialize(
             daily_user_revenue(purchases)
             .join(units.select("user_id").distinct(), "user_id", "left_semi")
-            .select("user_id", F.col("purchase_date").alias("activity_date"), "net"),
+            .select("user_id", "purchase_date", "net"),
             "revenue",
         )
-        # A day before the window matters only for what was bought on it.
-        inside = F.col("activity_date") >= F.lit(config.window_start)
-        bought = revenue.filter(~inside).select("user_id", "activity_date")
-        early = activity.filter(~inside).select("user_id", "activity_date").join(bought, ["user_id", "activity_date"], "left_semi")
-        days = active_days(activity.filter(inside)).unionByName(early.distinct())
+        # A day before the window matters only for what was bought on it. A table of its own shows how few those are.
+        bought = materialize(
+            revenue.filter(F.col("purchase_date") < F.lit(config.window_start)).select("user_id", F.col("purchase_date").alias("activity_date")),
+            "early_purchases",
+        )
+        early = activity.filter(~inside).join(bought, ["user_id", "activity_date"], "left_semi")
+        blocks = blocks.unionByName(day_blocks(early))
+        units = units.join(revenue_by_day(revenue, "net"), "user_id", "left")
+    # Without revenue only ages from 0 on count, and no cohort is older than the window.
     out = (
-        units.join(days, "user_id")
+        with_days(units.join(blocks, "user_id"))
         .withColumn("age", F.datediff("activity_date", "join_date"))
         .filter(F.col("age") <= config.max_age)
     )
     if purchases is None:
         return out.withColumn("net", F.lit(None).cast("decimal(28,2)"))
-    return out.join(revenue, ["user_id", "activity_date"], "left")
+    return out.withColumn("net", F.col("bought")[F.col("activity_date")]["net"]).drop("bought")

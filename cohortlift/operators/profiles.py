@@ -9,7 +9,9 @@ one are organic.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+import datetime as dt
+
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from cohortlift.config import LtvConfig
@@ -72,6 +74,32 @@ def install_day_profile(activity: DataFrame, countries: DataFrame, config: LtvCo
     )
 
 
+def install_day_history(activity: DataFrame, countries: DataFrame, config: LtvConfig, last: dt.date) -> DataFrame:
+    """``install_day_profile`` as it stood on each day up to ``last``, knowing only the activity up to that day.
+
+    A profile holds from its join date until the day before ``until``, on which
+    the first row with an earlier join date came (NULL if none did).
+    """
+    seen = activity.filter((F.col("activity_date") <= F.lit(last)) & F.col("join_date").isNotNull())
+    places = seen.groupBy("user_id", "join_date", "country_code", "platform").agg(
+        F.min("activity_date").alias("seen"), F.bool_or(F.col("activity_date") == F.col("join_date")).alias("on_install_day")
+    )
+    place = F.struct(
+        F.col("country_code").isNull().alias("code_missing"), "country_code", F.col("platform").isNull().alias("platform_missing"), "platform"
+    )
+    earlier = Window.partitionBy("user_id").orderBy("join_date").rowsBetween(Window.unboundedPreceding, -1)
+    chosen = (
+        places.groupBy("user_id", "join_date")
+        .agg(F.min("seen").alias("seen"), F.min(F.when(F.col("on_install_day"), place)).alias("pick"))
+        .withColumn("until", F.min("seen").over(earlier))
+        .filter(F.col("pick").isNotNull() & (F.col("join_date") >= F.lit(config.window_start)))
+        .filter(F.col("until").isNull() | (F.col("until") > F.greatest(F.col("join_date"), F.lit(config.as_of))))
+        .select("user_id", "join_date", "until", "pick.country_code", "pick.platform")
+    )
+    names = country_name_by_code(countries)
+    return chosen.join(names, chosen["country_code"] == names["lookup_code"], "left").drop("lookup_code")
+
+
 def valid_installs(installs: DataFrame, config: LtvConfig) -> DataFrame:
     """Attribution rows that count as installs of the game.
 
@@ -86,18 +114,21 @@ def valid_installs(installs: DataFrame, config: LtvConfig) -> DataFrame:
     )
 
 
+def earliest_touches(installs: DataFrame, config: LtvConfig) -> DataFrame:
+    """Valid install rows at each user's earliest install time, kept together by user for what follows."""
+    valid = valid_installs(installs, config).filter(F.col("install_ts").isNotNull())
+    earliest = valid.groupBy("user_id").agg(F.min("install_ts").alias("earliest"))
+    # No time is before the earliest. An equality would deal the rows by user and time, and they'd have to be sent again.
+    return valid.join(earliest, "user_id").filter(F.col("install_ts") <= F.col("earliest")).drop("earliest")
+
+
 def first_touch_attribution(installs: DataFrame, config: LtvConfig) -> DataFrame:
     """Valid install touches at each user's earliest install time.
 
     Touches tied on the earliest time all stay, one row per distinct
-    (lower-cased source, campaign columns, os).  The earliest time is an
-    aggregate, so a user with very many touches is combined map-side instead
-    of being sorted in one task.
+    (lower-cased source, campaign columns, os).
     """
-    valid = valid_installs(installs, config).filter(F.col("install_ts").isNotNull())
-    earliest = valid.groupBy("user_id").agg(F.min("install_ts").alias("install_ts"))
-    firsts = valid.join(earliest, ["user_id", "install_ts"], "left_semi")
-    distinct_touches = firsts.select(
+    distinct_touches = earliest_touches(installs, config).select(
         "user_id",
         "install_ts",
         F.lower("campaign_source").alias("source"),
@@ -129,9 +160,9 @@ def first_touch_one_per_user(installs: DataFrame, config: LtvConfig) -> DataFram
 
 def profile_touches(installs: DataFrame, config: LtvConfig) -> DataFrame:
     """Distinct first-touch rows in profile form (publisher = source app)."""
-    touches = first_touch_attribution(installs, config).select(
+    touches = earliest_touches(installs, config).select(
         "user_id",
-        "channel",
+        normalize_channel(F.lower("campaign_source"), config.channel_rules).alias("channel"),
         "campaign_name_id",
         "campaign_group_id",
         "campaign_name",
@@ -152,7 +183,12 @@ def user_profiles(activity: DataFrame, countries: DataFrame, installs: DataFrame
     source, are ``organic``.  Users with a NULL country name or platform
     belong to no segment and are dropped after the install-day choice.
     """
-    base = install_day_profile(activity, countries, config)
+    return with_first_touch(install_day_profile(activity, countries, config), installs, config)
+
+
+def with_first_touch(base: DataFrame, installs: DataFrame, config: LtvConfig) -> DataFrame:
+    """User profiles from install-day profiles, whose further columns are kept."""
+    further = [c for c in base.columns if c not in PROFILE_COLUMNS]
     for c in ("country_name", "platform"):
         base = base.filter(F.col(c).isNotNull())
     if config.markets is not None:
@@ -173,4 +209,5 @@ def user_profiles(activity: DataFrame, countries: DataFrame, installs: DataFrame
         "campaign_name",
         "publisher",
         "creative",
+        *further,
     )

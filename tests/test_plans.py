@@ -2,11 +2,12 @@
 
 import contextlib
 import io
+import re
 
 import pytest
 
 from cohortlift.config import DEFAULT_CONFIG
-from cohortlift.operators import facts
+from cohortlift.operators import facts, outcomes
 from cohortlift.plans.cohort_plan import CohortPlan
 from cohortlift.sources.readers import load_sources
 from tests.helpers import data_dir
@@ -57,3 +58,14 @@ def test_cohort_tables_stay_jvm_side(plan):
 def test_python_runs_only_in_the_fit(plan):
     text = plan_text(plan.fits)
     assert "EvalPython" not in text
+
+
+def dealt_by(df) -> list[str]:
+    """Columns by which rows are sent to other tasks, for each time that they are."""
+    return re.findall(r"hashpartitioning\((.*?), \d+\)", plan_text(df))
+
+
+def test_user_days_are_not_sent_once_they_are_rows(plan):
+    s = plan.sources
+    days = facts.user_day_facts(plan.profiles, s.activity, s.purchases, s.guild_joins, DEFAULT_CONFIG)
+    assert dealt_by(days) and not any("activity_date" in columns for columns in dealt_by(days))
