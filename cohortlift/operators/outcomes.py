@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from cohortlift.config import LtvConfig
 from cohortlift.functions.curves import gompertz_value
 from cohortlift.functions.numeric import safe_divide
-from cohortlift.operators.facts import first_purchase_date, guild_multiplicity
+from cohortlift.operators.facts import day_block, day_blocks, first_purchase_date, guild_multiplicity
 from cohortlift.operators.profiles import first_join_date
 from cohortlift.operators.spend import spend_rows
 from cohortlift.sources.readers import utc_date
@@ -117,20 +117,18 @@ def revenue_bridge(
     rows = profiles.groupBy("user_id").agg(F.first("join_date").alias("join_date"), F.count("*").alias("n_profiles"))
     joined = first_join_date(activity).select("user_id", F.col("join_date").alias("first_join"))
     bought = unique_purchases(purchases)
-    active = (
-        activity.join(bought.select("user_id", F.col("purchase_date").alias("activity_date")).distinct(), ["user_id", "activity_date"], "left_semi")
-        .select("user_id", F.col("activity_date").alias("purchase_date")).distinct().withColumn("active", F.lit(True))
-    )
+    active = F.getbit("bits", F.pmod(F.unix_date("purchase_date"), F.lit(64))) == 1
     step = (
         F.when(F.col("first_join") < F.lit(config.window_start), "older_user")
         .when(F.col("n_profiles").isNull(), "no_profile")
-        .when(F.col("active").isNull(), "inactive_day")
+        .when(~F.coalesce(active, F.lit(False)), "inactive_day")
         .when(F.datediff("purchase_date", "join_date") > config.max_age, "late_age")
         .otherwise("kept")
     )
     judged = (
         bought.join(joined, "user_id", "left").join(rows, "user_id", "left")
-        .join(guild_multiplicity(guild_joins), "user_id", "left").join(active, ["user_id", "purchase_date"], "left")
+        .join(guild_multiplicity(guild_joins), "user_id", "left")
+        .withColumn("block", day_block("purchase_date")).join(day_blocks(activity), ["user_id", "block"], "left")
         .select("gross", "net", "n_rows", (F.col("n_profiles") * F.coalesce("n_guild_rows", F.lit(1))).alias("n_facts"), step.alias("step"))
     )
     one = F.lit(1)

@@ -501,8 +501,9 @@ def revenue_bridge(spark: SparkSession, source_dir: str, config: LtvConfig = DEF
     """Booked purchases reconciled with the revenue the cohort model uses."""
     plan = _plan(spark, source_dir, config)
     s = plan.sources
-    days = facts.user_day_facts(plan.profiles, s.activity, s.purchases, s.guild_joins, config)
-    return outcomes.revenue_bridge(plan.profiles, s.activity, s.purchases, s.guild_joins, days, config)
+    known = materialize(plan.profiles, "profiles")
+    days = facts.user_day_facts(known, s.activity, s.purchases, s.guild_joins, config)
+    return outcomes.revenue_bridge(known, s.activity, s.purchases, s.guild_joins, days, config)
 
 
 def player_value_forecast(spark: SparkSession, source_dir: str, config: LtvConfig = DEFAULT_CONFIG) -> DataFrame:

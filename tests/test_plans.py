@@ -69,3 +69,10 @@ def test_user_days_are_not_sent_once_they_are_rows(plan):
     s = plan.sources
     days = facts.user_day_facts(plan.profiles, s.activity, s.purchases, s.guild_joins, DEFAULT_CONFIG)
     assert dealt_by(days) and not any("activity_date" in columns for columns in dealt_by(days))
+
+
+def test_revenue_bridge_sends_users_with_blocks_of_days(plan):
+    s = plan.sources
+    days = facts.user_day_facts(plan.profiles, s.activity, s.purchases, s.guild_joins, DEFAULT_CONFIG)
+    bridge = outcomes.revenue_bridge(plan.profiles, s.activity, s.purchases, s.guild_joins, days, DEFAULT_CONFIG)
+    assert not any("activity_date" in columns for columns in dealt_by(bridge))
