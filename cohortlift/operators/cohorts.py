@@ -7,7 +7,7 @@ per segment: the dense age grid, running revenue sums and maturity masks.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cohortlift.config import LtvConfig
@@ -39,11 +39,13 @@ def cohort_age_totals(udays: DataFrame, keys: list[str]) -> DataFrame:
     ).withColumnRenamed("age_bucket", "age")
 
 
-def cohort_cells(grouped: DataFrame, keys: list[str], tmax: DataFrame, config: LtvConfig) -> DataFrame:
+def cohort_cells(grouped: DataFrame, keys: list[str], tmax: DataFrame | Column, config: LtvConfig, reached: bool = False) -> DataFrame:
     """Dense (keys, join_date, age 0..horizon) table with every live cohort measure.
 
     ``grouped`` is the output of ``cohort_age_totals``; it should be a
-    materialized table, since it is read twice (grid and values).
+    materialized table, since it is read twice (grid and values).  ``tmax`` is the
+    latest activity date: a table of one value, or a column made from ``keys``.
+    With ``reached`` only the ages that a cohort has reached get a row.
 
     active        distinct users of the cohort active at exactly that age
     paid_active   the same, for users with a paid first touch
@@ -57,11 +59,11 @@ def cohort_cells(grouped: DataFrame, keys: list[str], tmax: DataFrame, config: L
     """
     # Every cohort has its install-day row at age 0, so the age-0 cells list the
     # cohorts without a separate distinct.
-    grid = grouped.filter(F.col("age") == 0).select(
-        *keys, "join_date", F.explode(F.sequence(F.lit(0), F.lit(config.horizon))).alias("age")
-    )
-    # The maturity cut-off is one value, computed once as a scalar subquery.
-    dense = grid.join(grouped, [*keys, "join_date", "age"], "left").withColumn("max_date", tmax.scalar())
+    # A maturity cut-off of one value is computed once, as a scalar subquery.
+    last = tmax if isinstance(tmax, Column) else tmax.scalar()
+    oldest = F.least(F.datediff(last, "join_date"), F.lit(config.horizon)) if reached else F.lit(config.horizon)
+    grid = grouped.filter(F.col("age") == 0).select(*keys, "join_date", F.explode(F.sequence(F.lit(0), oldest)).alias("age"))
+    dense = grid.join(grouped, [*keys, "join_date", "age"], "left").withColumn("max_date", last)
     # The segment-wide window comes first: its partitioning by the segment keys
     # also serves the per-cohort running sums, so both share one exchange.
     segment = Window.partitionBy(*keys) if keys else None

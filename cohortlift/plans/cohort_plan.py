@@ -35,6 +35,9 @@ class CohortPlan:
     shares its segment's organic figures.
     """
 
+    #: Whether the cells leave out ages that a cohort has not reached; curves don't need those.
+    reached_only = False
+
     def __init__(self, sources: Sources, config: LtvConfig, keys: list[str] | None = None):
         self.sources = sources
         self.config = config
@@ -56,15 +59,28 @@ class CohortPlan:
 
     # -- cohort level -------------------------------------------------------
 
+    def _unit_totals(self, keys: list[str], base_keys: list[str]) -> DataFrame:
+        """Unit-days summed per cohort and age at ``keys``, and where ``pooled`` at ``base_keys``."""
+        s = self.sources
+        units = facts.profile_units(self.profiles, keys, s.guild_joins)
+        if keys == base_keys:
+            units = units.withColumn("pooled", F.lit(False))
+        else:
+            units = facts.with_pooled_units(materialize(units, "units"), base_keys)
+        return cohorts.cohort_age_totals(facts.unit_days(units, s.activity, s.purchases, self.config), [*keys, "pooled"])
+
+    @cached_property
+    def totals(self) -> DataFrame:
+        return materialize(self._unit_totals(self.keys, self.base_keys), "cohort_totals")
+
     def cells(self, keys: list[str] | None = None) -> DataFrame:
+        """Cohort cells at ``keys``, which are those of the plan or its ``base_keys``."""
         keys = list(self.keys if keys is None else keys)
         tag = tuple(keys)
         if tag not in self._cells:
-            s = self.sources
-            units = facts.profile_units(self.profiles, keys, s.guild_joins)
-            udays = facts.unit_days(units, s.activity, s.purchases, self.config)
-            totals = materialize(cohorts.cohort_age_totals(udays, keys), "cohort_totals")
-            self._cells[tag] = materialize(cohorts.cohort_cells(totals, keys, self.max_date, self.config), "cells")
+            totals = self.totals.filter(F.col("pooled") == F.lit(keys != self.keys))
+            totals = totals.drop("pooled", *[k for k in self.keys if k not in keys])
+            self._cells[tag] = materialize(cohorts.cohort_cells(totals, keys, self.max_date, self.config, self.reached_only), "cells")
         return self._cells[tag]
 
     @cached_property
@@ -127,15 +143,17 @@ class CohortPlan:
         listed = self.uplift.select(*self.keys, "join_date")
         return materialize(curves.fit_cohort_curves(points, listed, self.keys), "cohort_fits")
 
-    def ltv_profiles(self, run_ts: dt.datetime | None = None, channel: str | None = "No Channel") -> DataFrame:
-        """Published form of the fits: one row per segment with the equation text."""
+    def ltv_profiles(
+        self, run_ts: dt.datetime | None = None, channel: str | None = "No Channel", fits: DataFrame | None = None
+    ) -> DataFrame:
+        """Published form of ``fits``, by default all of the plan: one row per segment with the equation text."""
         ts = run_ts or self.config.run_ts or dt.datetime.now(dt.timezone.utc).replace(microsecond=0)
         if ts.tzinfo is None:
             ts = ts.replace(tzinfo=dt.timezone.utc)
         channel_col = F.lit(channel) if channel is not None else F.col("channel")
         country = F.col("country_name") if "country_name" in self.keys else F.lit(None).cast("string")
         platform = F.col("platform") if "platform" in self.keys else F.lit(None).cast("string")
-        return self.fits.select(
+        return (self.fits if fits is None else fits).select(
             F.lit(ts).cast("timestamp").alias("run_ts"),
             country.alias("country"),
             platform.alias("platform"),

@@ -7,16 +7,20 @@ and nobody came through Facebook on the fourth.
 
 import datetime as dt
 import math
+from dataclasses import replace
 from decimal import Decimal
 
 import pytest
+from pyspark.sql import functions as F
 
 from cohortlift.config import FitBounds, LtvConfig
 from cohortlift.operators import approx, cohorts, curves, facts, outcomes, profiles, roi, spend
-from cohortlift.plans.backfill import backfill_profiles, days_table
+from cohortlift.plans import channel_report, cohort_plan
+from cohortlift.plans.backfill import BackfillPlan, as_of_view, backfill_profiles, days_table
 from cohortlift.plans.channel_report import ChannelReportPlan
 from cohortlift.plans.cohort_plan import CohortPlan
-from tests.fixtures import APP, at, day, frames, golden, install
+from cohortlift.plans.storage import materialize
+from tests.fixtures import APP, act, at, day, frames, golden, install
 
 CONFIG = LtvConfig(as_of=dt.date(2024, 4, 4))
 SEGMENT = ["country_name", "platform"]
@@ -190,3 +194,12 @@ def test_restarted_backfill_repeats_no_day(spark, sources, tmp_path):
         assert spark.read.parquet(days_table(target)).count() == 3
     finally:
         spark.conf.set("spark.sql.session.timeZone", zone)
+
+
+def test_channels_and_segments_share_one_pass_over_activity(sources, monkeypatch):
+    written = []
+    monkeypatch.setattr(cohort_plan, "materialize", lambda df, name: written.append(name) or materialize(df, name))
+    plan = CohortPlan(sources, CONFIG, [*SEGMENT, "channel"])
+    installs = lambda cells: sorted(r["active"] for r in cells.filter("age = 0").collect())
+    assert installs(plan.cells()) == [1, 1, 1, 1, 1, 1, 1] and installs(plan.base_cells) == [1, 2, 2, 2]
+    assert written.count("cohort_totals") == 1
