@@ -28,7 +28,12 @@ class ChannelReportPlan:
     def __init__(self, sources: Sources, config: LtvConfig, profiles: DataFrame):
         self.sources = sources
         self.config = config
-        self.all_profiles = profiles
+        self._profiles = profiles
+
+    @cached_property
+    def all_profiles(self) -> DataFrame:
+        """What the report needs of the profiles; channels and the pooled figures both read it."""
+        return materialize(self._profiles.select("user_id", "join_date", "channel"), "profiles")
 
     @cached_property
     def spend(self) -> DataFrame:
@@ -44,25 +49,25 @@ class ChannelReportPlan:
         return facts.max_activity_date(self.sources.activity)
 
     @cached_property
-    def user_days(self) -> DataFrame:
-        """Active days of all profiled users with their revenue; channels and the pooled figures both read it."""
+    def totals(self) -> DataFrame:
+        """Unit-days summed per cohort and age: by channel, and where ``pooled`` for all profiled users."""
         s = self.sources
-        units = facts.profile_units(self.all_profiles, [], s.guild_joins)
-        return materialize(facts.unit_days(units, s.activity, s.purchases, self.config), "user_days")
-
-    def _cells(self, days: DataFrame, keys: list[str]) -> DataFrame:
-        totals = materialize(cohorts.cohort_age_totals(days, keys), "cohort_totals")
-        return materialize(cohorts.cohort_cells(totals, keys, self.max_date, self.config), "cells")
+        by_channel = facts.profile_units(self.profiles, KEYS, s.guild_joins).withColumn("pooled", F.lit(False))
+        everyone = facts.profile_units(self.all_profiles, [], s.guild_joins).withColumn("pooled", F.lit(True))
+        units = by_channel.unionByName(everyone, allowMissingColumns=True)
+        days = facts.unit_days(units, s.activity, s.purchases, self.config)
+        return materialize(cohorts.cohort_age_totals(days, [*KEYS, "pooled"]), "cohort_totals")
 
     @cached_property
     def channel_cells(self) -> DataFrame:
-        units = facts.profile_units(self.profiles, KEYS, self.sources.guild_joins).drop("join_date")
-        return self._cells(self.user_days.drop("org_weight", "paid_weight").join(units, "user_id"), KEYS)
+        totals = self.totals.filter(~F.col("pooled")).drop("pooled")
+        return materialize(cohorts.cohort_cells(totals, KEYS, self.max_date, self.config), "cells")
 
     @cached_property
     def day_cells(self) -> DataFrame:
         """Cells of all profiled users pooled by cohort date: the shared organic figures."""
-        return self._cells(self.user_days, [])
+        totals = self.totals.filter("pooled").drop("pooled", *KEYS)
+        return materialize(cohorts.cohort_cells(totals, [], self.max_date, self.config), "cells")
 
     @cached_property
     def dau(self) -> DataFrame:

@@ -203,3 +203,10 @@ def test_channels_and_segments_share_one_pass_over_activity(sources, monkeypatch
     installs = lambda cells: sorted(r["active"] for r in cells.filter("age = 0").collect())
     assert installs(plan.cells()) == [1, 1, 1, 1, 1, 1, 1] and installs(plan.base_cells) == [1, 2, 2, 2]
     assert written.count("cohort_totals") == 1
+
+
+def test_report_counts_user_days_once(sources, plan, monkeypatch):
+    written = []
+    monkeypatch.setattr(channel_report, "materialize", lambda df, name: written.append(name) or materialize(df, name))
+    assert ChannelReportPlan(sources, CONFIG, plan.profiles).cohorts.count() == 4
+    assert written.count("cohort_totals") == 1 and "user_days" not in written
