@@ -210,3 +210,16 @@ def test_report_counts_user_days_once(sources, plan, monkeypatch):
     monkeypatch.setattr(channel_report, "materialize", lambda df, name: written.append(name) or materialize(df, name))
     assert ChannelReportPlan(sources, CONFIG, plan.profiles).cohorts.count() == 4
     assert written.count("cohort_totals") == 1 and "user_days" not in written
+
+
+def test_days_of_a_backfill_equal_single_runs(spark, sources):
+    # Made up: u08 joined on the 2nd, until a row of the 4th names an earlier day.
+    late = [*act("u08", 2, [0, 1]), (day(4), "u08", day(1), "US", "iOS", at(4))]
+    s = replace(sources, activity=sources.activity.unionByName(frames(spark, activity=late).activity))
+    days = [day(2), day(3), day(4)]
+    together = BackfillPlan(s, CONFIG, days)
+    rows = lambda df: sorted(map(tuple, df.collect()), key=str)
+    for d in days:
+        alone = CohortPlan(as_of_view(s, d), CONFIG.with_(as_of=d))
+        for both in ((together.uplift, alone.uplift), (together.mean_curve, alone.mean_curve)):
+            assert rows(both[0].filter(F.col("as_of") == F.lit(d)).drop("as_of")) == rows(both[1])
