@@ -16,7 +16,6 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cohortlift.plans.storage import materialize
 from cohortlift.sources.readers import utc_date
 from cohortlift.streaming.common import read_increments
 
@@ -53,18 +52,13 @@ def merge_deliveries(activity: DataFrame, store: str, first: dt.date, last: dt.d
     day = utc_date(F.col("received_at"))
     new = activity.filter(day.between(F.lit(first), F.lit(last)) & ~day.isin(sorted(merged)))
     received = F.col("received_at")
-    counted = new.groupBy(*KEYS).agg(
-        F.count("*").alias("n_rows"), F.min(received).alias("first_received_at"), F.max(received).alias("last_received_at"),
-        F.collect_set(day).alias("deliveries"),
-    )
-    counted = materialize(counted, "delivery")
-    found = counted.agg(
-        F.collect_set("activity_date").alias("days"), F.array_distinct(F.flatten(F.collect_set("deliveries"))).alias("deliveries")
-    ).first()
+    found = new.agg(F.collect_set("activity_date").alias("days"), F.collect_set(day).alias("deliveries")).first()
     if not found["days"]:
         return
     before = {d: sides[d] for d in found["days"] if d in sides}
-    rows = counted.drop("deliveries").unionByName(_current(spark, store, before)).groupBy(*KEYS).agg(
+    # New and stored rows are added up together, so that each is sent to its like only once.
+    delivered = new.select(*KEYS, F.lit(1).cast("bigint").alias("n_rows"), received.alias("first_received_at"), received.alias("last_received_at"))
+    rows = delivered.unionByName(_current(spark, store, before)).groupBy(*KEYS).agg(
         F.sum("n_rows").alias("n_rows"), F.min("first_received_at").alias("first_received_at"), F.max("last_received_at").alias("last_received_at")
     )
     free = F.when(_on_side(before, 0), 1).otherwise(0)

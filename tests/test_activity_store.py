@@ -1,8 +1,10 @@
 """The compact activity table against one count over all rows (all rows are made up for the tests)."""
 
 import datetime as dt
+import os
 import random
 
+from cohortlift.plans.storage import shared_dir
 from cohortlift.sources.activity_store import KEYS, merge_deliveries, read_activity_store
 from cohortlift.sources.schemas import SCHEMAS
 
@@ -55,3 +57,10 @@ def test_a_merge_that_failed_halfway_is_not_seen_and_can_be_repeated(spark, tmp_
     assert stored(spark, store) == before
     merge_deliveries(activity, store, dt.date(2024, 4, 6), dt.date(2024, 4, 7))
     assert sum(r[5] for r in stored(spark, store)) == 300
+
+
+def test_a_merge_writes_no_second_copy_of_the_delivery(spark, tmp_path):
+    shared = shared_dir(spark).removeprefix("file:")
+    before = set(os.listdir(shared))
+    merge_deliveries(delivered(spark), str(tmp_path / "store"), dt.date(2024, 4, 1), dt.date(2024, 4, 7))
+    assert set(os.listdir(shared)) == before
