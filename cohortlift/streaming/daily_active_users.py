@@ -1,7 +1,7 @@
 """Daily active users per segment, maintained from the activity feed.
 
-Each micro-batch stores its distinct (segment, day, user) triples; reading counts each triple once over all batches. Nothing is dropped
-for being late, however late it comes, and no state is held between batches.
+Each micro-batch stores the active days of each user and segment, one bit per day; reading
+counts each day once over all batches. Nothing is dropped for being late, however late it comes, and no state is held between batches.
 """
 
 from __future__ import annotations
@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from cohortlift.config import LtvConfig
+from cohortlift.operators.facts import day_blocks, with_days
 from cohortlift.operators.lookups import country_code_pairs
 from cohortlift.streaming.common import read_feed, read_stored, start
 
@@ -31,12 +32,18 @@ INCREMENT_SCHEMA = T.StructType(
     [
         T.StructField("country_name", T.StringType()),
         T.StructField("platform", T.StringType()),
-        T.StructField("activity_date", T.DateType()),
         T.StructField("user_id", T.StringType()),
+        T.StructField("block", T.IntegerType()),
+        T.StructField("bits", T.LongType()),
     ]
 )
 
 
+def merged(blocks: DataFrame) -> DataFrame:
+    """One row per segment, user and block of days."""
+    return blocks.groupBy(*SEGMENT, "user_id", "block").agg(F.bit_or("bits").alias("bits"))
+
+
 def start_daily_active_users(
     spark: SparkSession,
     activity_folder: str,
@@ -50,10 +57,10 @@ def start_daily_active_users(
     """Start the streaming job; returns the ``StreamingQuery``."""
     stream = read_feed(spark, "activity", activity_folder, files_per_batch)
     triples = active_triples(stream, countries, config)
-    return start(triples, DataFrame.distinct, DataFrame.distinct, target, checkpoint, available_now, "daily_active_users")
+    return start(triples, lambda rows: day_blocks(rows, *SEGMENT), merged, target, checkpoint, available_now, "daily_active_users")
 
 
 def read_daily_active_users(spark: SparkSession, target: str) -> DataFrame:
     """Current daily active users: distinct users over all batches per segment and day."""
-    inc = read_stored(spark, target, INCREMENT_SCHEMA)
-    return inc.select(*SEGMENT, "activity_date", "user_id").distinct().groupBy(*SEGMENT, "activity_date").agg(F.count(F.lit(1)).alias("dau"))
+    days = with_days(merged(read_stored(spark, target, INCREMENT_SCHEMA)))
+    return days.groupBy(*SEGMENT, "activity_date").agg(F.count(F.lit(1)).alias("dau"))

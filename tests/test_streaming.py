@@ -6,11 +6,13 @@ from decimal import Decimal
 
 import pytest
 
-from cohortlift.config import DEFAULT_CONFIG
+from cohortlift.config import DEFAULT_CONFIG, LtvConfig
 from cohortlift.sources.schemas import SCHEMAS
 from cohortlift.streaming import common
-from cohortlift.streaming.daily_active_users import read_daily_active_users, start_daily_active_users
+from cohortlift.streaming.common import read_stored
+from cohortlift.streaming.daily_active_users import INCREMENT_SCHEMA, read_daily_active_users, start_daily_active_users
 from cohortlift.streaming.daily_user_revenue import added_up, read_daily_user_revenue, revenue_increment
+from tests.fixtures import act, frames
 
 
 def test_row_of_eleven_days_ago_counts(spark, tmp_path):
@@ -65,3 +67,12 @@ def test_a_batch_that_fails_while_folding_is_run_again(spark, tmp_path, monkeypa
     assert read() == [0]
     common.store_increment(days.where("day = 1"), 1, target, lambda rows: rows.distinct())
     assert read() == [0, 1]
+
+
+def test_a_users_days_are_stored_in_one_row(spark, tmp_path):
+    feed, target = f"{tmp_path}/feed", f"{tmp_path}/out"
+    s = frames(spark, activity=act("u1", 2, [0, 1, 2, 5]), countries=[("US", "United States")])
+    s.activity.write.parquet(feed)
+    start_daily_active_users(spark, feed, s.countries, target, f"{tmp_path}/checkpoint", LtvConfig()).awaitTermination()
+    assert read_stored(spark, target, INCREMENT_SCHEMA).count() == 1
+    assert sorted(r["activity_date"].day for r in read_daily_active_users(spark, target).collect()) == [2, 3, 4, 7]
