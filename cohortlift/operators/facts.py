@@ -40,6 +40,11 @@ def day_blocks(activity: DataFrame, *keys: str) -> DataFrame:
     )
 
 
+def merged_blocks(blocks: DataFrame) -> DataFrame:
+    """Blocks of ``day_blocks`` made from several parts of the activity, as if made from all of it at once."""
+    return blocks.groupBy(*[c for c in blocks.columns if c != "bits"]).agg(F.bit_or("bits").alias("bits"))
+
+
 def day_block(date: str) -> Column:
     """Number of the block of 64 days that holds a date."""
     return F.floor(F.unix_date(date) / 64).cast("int")
@@ -47,9 +52,8 @@ def day_block(date: str) -> Column:
 
 def with_days(blocks: DataFrame) -> DataFrame:
     """A row for each ``activity_date`` in the blocks of ``day_blocks``."""
-    places = F.filter(F.sequence(F.lit(0), F.lit(63)), lambda place: F.getbit("bits", place) == 1)
-    days = F.transform(places, lambda place: F.date_from_unix_date(F.col("block") * 64 + place))
-    return blocks.withColumn("activity_date", F.explode(days)).drop("block", "bits")
+    places = blocks.withColumn("place", F.explode(F.sequence(F.lit(0), F.lit(63)))).filter(F.getbit("bits", "place") == 1)
+    return places.withColumn("activity_date", F.date_from_unix_date(F.col("block") * 64 + F.col("place"))).drop("block", "bits", "place")
 
 
 def revenue_by_day(revenue: DataFrame, *measures: str) -> DataFrame:

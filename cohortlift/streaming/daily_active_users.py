@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from cohortlift.config import LtvConfig
-from cohortlift.operators.facts import day_blocks, with_days
+from cohortlift.operators.facts import day_blocks, merged_blocks, with_days
 from cohortlift.operators.lookups import country_code_pairs
 from cohortlift.streaming.common import read_feed, read_stored, start
 
@@ -39,11 +39,6 @@ INCREMENT_SCHEMA = T.StructType(
 )
 
 
-def merged(blocks: DataFrame) -> DataFrame:
-    """One row per segment, user and block of days."""
-    return blocks.groupBy(*SEGMENT, "user_id", "block").agg(F.bit_or("bits").alias("bits"))
-
-
 def start_daily_active_users(
     spark: SparkSession,
     activity_folder: str,
@@ -57,10 +52,10 @@ def start_daily_active_users(
     """Start the streaming job; returns the ``StreamingQuery``."""
     stream = read_feed(spark, "activity", activity_folder, files_per_batch)
     triples = active_triples(stream, countries, config)
-    return start(triples, lambda rows: day_blocks(rows, *SEGMENT), merged, target, checkpoint, available_now, "daily_active_users")
+    return start(triples, lambda rows: day_blocks(rows, *SEGMENT), merged_blocks, target, checkpoint, available_now, "daily_active_users")
 
 
 def read_daily_active_users(spark: SparkSession, target: str) -> DataFrame:
     """Current daily active users: distinct users over all batches per segment and day."""
-    days = with_days(merged(read_stored(spark, target, INCREMENT_SCHEMA)))
+    days = with_days(merged_blocks(read_stored(spark, target, INCREMENT_SCHEMA)))
     return days.groupBy(*SEGMENT, "activity_date").agg(F.count(F.lit(1)).alias("dau"))

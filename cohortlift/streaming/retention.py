@@ -1,23 +1,36 @@
 """Cohort retention maintained from the activity feed.
 
 Each micro-batch stores its distinct activity rows (user, day, join date,
-code, platform), so no row is dropped for being late.  The triangle is the batch retention job over that
-table, so a late install-day row that creates or changes a profile is
-reflected the next time the triangle is read.
+code, platform), so no row is dropped for being late. Rows that differ only in
+the day are stored as one, with a bit per day.  The triangle is the batch
+retention job over that table, so a late install-day row that creates or
+changes a profile is reflected the next time the triangle is read.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import types as T
 
 from cohortlift.config import LtvConfig
 from cohortlift.operators import cohorts
+from cohortlift.operators.facts import day_blocks, merged_blocks, with_days
 from cohortlift.plans.cohort_plan import CohortPlan
 from cohortlift.sources.readers import Sources
-from cohortlift.sources.schemas import SCHEMAS
 from cohortlift.streaming.common import read_feed, read_stored, start
 
-ROW_KEYS = ["user_id", "activity_date", "join_date", "country_code", "platform"]
+PLACE = ["join_date", "country_code", "platform"]
+
+INCREMENT_SCHEMA = T.StructType(
+    [
+        T.StructField("join_date", T.DateType()),
+        T.StructField("country_code", T.StringType()),
+        T.StructField("platform", T.StringType()),
+        T.StructField("user_id", T.StringType()),
+        T.StructField("block", T.IntegerType()),
+        T.StructField("bits", T.LongType()),
+    ]
+)
 
 
 def start_activity_store(
@@ -29,15 +42,13 @@ def start_activity_store(
     available_now: bool = True,
 ):
     stream = read_feed(spark, "activity", activity_folder, files_per_batch)
-    columns = [f.name for f in SCHEMAS["activity"].fields]
-    distinct = lambda rows: rows.select(*columns).dropDuplicates(ROW_KEYS)
-    return start(stream, distinct, distinct, target, checkpoint, available_now, "activity_store")
+    return start(stream, lambda rows: day_blocks(rows, *PLACE), merged_blocks, target, checkpoint, available_now, "activity_store")
 
 
 def read_retention_triangle(
     spark: SparkSession, target: str, countries: DataFrame, installs: DataFrame, config: LtvConfig
 ) -> DataFrame:
     """The retention triangle over the activity rows stored so far."""
-    activity = read_stored(spark, target, SCHEMAS["activity"])
+    activity = with_days(read_stored(spark, target, INCREMENT_SCHEMA))
     plan = CohortPlan(Sources(activity=activity, countries=countries, installs=installs), config)
     return cohorts.retention_triangle(plan.cells(), plan.keys)

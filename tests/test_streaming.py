@@ -8,10 +8,11 @@ import pytest
 
 from cohortlift.config import DEFAULT_CONFIG, LtvConfig
 from cohortlift.sources.schemas import SCHEMAS
-from cohortlift.streaming import common
+from cohortlift.streaming import common, retention
 from cohortlift.streaming.common import read_stored
 from cohortlift.streaming.daily_active_users import INCREMENT_SCHEMA, read_daily_active_users, start_daily_active_users
 from cohortlift.streaming.daily_user_revenue import added_up, read_daily_user_revenue, revenue_increment
+from cohortlift.streaming.retention import read_retention_triangle, start_activity_store
 from tests.fixtures import act, frames
 
 
@@ -76,3 +77,13 @@ def test_a_users_days_are_stored_in_one_row(spark, tmp_path):
     start_daily_active_users(spark, feed, s.countries, target, f"{tmp_path}/checkpoint", LtvConfig()).awaitTermination()
     assert read_stored(spark, target, INCREMENT_SCHEMA).count() == 1
     assert sorted(r["activity_date"].day for r in read_daily_active_users(spark, target).collect()) == [2, 3, 4, 7]
+
+
+def test_activity_is_stored_in_one_row_per_user_and_place(spark, tmp_path):
+    feed, target = f"{tmp_path}/feed", f"{tmp_path}/out"
+    s = frames(spark, activity=act("u1", 2, [0, 1, 2, 5]), countries=[("US", "United States")], installs=[])
+    s.activity.write.parquet(feed)
+    start_activity_store(spark, feed, target, f"{tmp_path}/checkpoint").awaitTermination()
+    assert read_stored(spark, target, retention.INCREMENT_SCHEMA).count() == 1
+    triangle = read_retention_triangle(spark, target, s.countries, s.installs, LtvConfig())
+    assert sorted(r["age"] for r in triangle.collect() if r["active"]) == [0, 1, 2, 5]
