@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cohortlift.config import LtvConfig
+from cohortlift.operators.facts import day_blocks, with_days
 from cohortlift.operators.lookups import country_lookup_join
 
 # Measures of the cohort cell table.
@@ -164,6 +165,11 @@ def segment_activity(activity: DataFrame, countries: DataFrame, config: LtvConfi
     return rows
 
 
+def users_by_day(rows: DataFrame, keys: list[str]) -> DataFrame:
+    """Distinct users per ``keys`` and ``activity_date``; a user's days cross the network as bits, not as rows."""
+    return with_days(day_blocks(rows, *keys)).groupBy(*keys, "activity_date").agg(F.count("user_id").alias("dau"))
+
+
 def daily_active_users(activity: DataFrame, countries: DataFrame, config: LtvConfig, keys: list[str]) -> DataFrame:
     """Exact distinct users per segment and day over the trailing window.
 
@@ -171,17 +177,12 @@ def daily_active_users(activity: DataFrame, countries: DataFrame, config: LtvCon
     lookup and its platform), so users outside every cohort count too and a
     user active in two countries counts in both.
     """
-    rows = segment_activity(activity, countries, config, keys)
-    return rows.groupBy(*keys, "activity_date").agg(F.count_distinct("user_id").alias("dau"))
+    return users_by_day(segment_activity(activity, countries, config, keys), keys)
 
 
 def global_daily_active_users(activity: DataFrame, config: LtvConfig) -> DataFrame:
     """Exact distinct users per day over all countries and platforms."""
-    return (
-        activity.filter(F.col("activity_date") >= F.lit(config.window_start))
-        .groupBy("activity_date")
-        .agg(F.count_distinct("user_id").alias("dau"))
-    )
+    return users_by_day(activity.filter(F.col("activity_date") >= F.lit(config.window_start)), [])
 
 
 def retained_by_day(

@@ -7,9 +7,10 @@ import re
 import pytest
 
 from cohortlift.config import DEFAULT_CONFIG
-from cohortlift.operators import facts, outcomes
+from cohortlift.operators import cohorts, facts, outcomes
 from cohortlift.plans.cohort_plan import CohortPlan
 from cohortlift.sources.readers import load_sources
+from tests.fixtures import act, frames
 from tests.helpers import data_dir
 
 
@@ -76,3 +77,18 @@ def test_revenue_bridge_sends_users_with_blocks_of_days(plan):
     days = facts.user_day_facts(plan.profiles, s.activity, s.purchases, s.guild_joins, DEFAULT_CONFIG)
     bridge = outcomes.revenue_bridge(plan.profiles, s.activity, s.purchases, s.guild_joins, days, DEFAULT_CONFIG)
     assert not any("activity_date" in columns for columns in dealt_by(bridge))
+
+
+def test_daily_users_are_sent_with_blocks_of_days(spark):
+    s = frames(
+        spark,
+        activity=act("u1", 2, [0, 1, 1]) + act("u1", 2, [1], code="DE") + act("u2", 3, [0]),
+        countries=[("us", "United States"), ("de", "Germany")],
+    )
+    segments = cohorts.daily_active_users(s.activity, s.countries, DEFAULT_CONFIG, ["country_name"])
+    everyone = cohorts.global_daily_active_users(s.activity, DEFAULT_CONFIG)
+    for users in (segments, everyone):
+        assert not any("user_id" in columns and "activity_date" in columns for columns in dealt_by(users))
+    counts = {(r["country_name"], r["activity_date"].day): r["dau"] for r in segments.collect()}
+    assert counts == {("United States", 2): 1, ("United States", 3): 2, ("Germany", 3): 1}
+    assert {r["activity_date"].day: r["dau"] for r in everyone.collect()} == {2: 1, 3: 2}
