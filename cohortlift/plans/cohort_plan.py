@@ -3,8 +3,8 @@
 ``CohortPlan`` builds each shared frame once (profiles, cohort cells, daily
 active users, uplift, ARPI, curve points, fits) and hands the same lazy
 DataFrame to every job that needs it, so one Spark action computes each
-exchange once.  The cohort cells and the fits are small and read by many
-branches; they are checkpointed when the session has a checkpoint folder.
+exchange once.  The cohort cells, the uplift and the fits are small and read by
+many branches; they are written as tables.
 """
 
 from __future__ import annotations
@@ -94,9 +94,11 @@ class CohortPlan:
 
     @cached_property
     def uplift(self) -> DataFrame:
-        return uplift.cohort_uplift(
+        found = uplift.cohort_uplift(
             self.base_cells, self.dau, self.base_keys, self.config.alignment, self.config.paid_only
         )
+        # ARPI and the fits of cohorts each read it, and all activity is counted for it.
+        return materialize(found, "uplift")
 
     def _revenue_cells(self, cells: DataFrame) -> DataFrame:
         """Cells whose matured empty revenue is 0 when ``zero_fill`` is set, else unchanged."""

@@ -92,3 +92,8 @@ def test_daily_users_are_sent_with_blocks_of_days(spark):
     counts = {(r["country_name"], r["activity_date"].day): r["dau"] for r in segments.collect()}
     assert counts == {("United States", 2): 1, ("United States", 3): 2, ("Germany", 3): 1}
     assert {r["activity_date"].day: r["dau"] for r in everyone.collect()} == {2: 1, 3: 2}
+
+
+def test_uplift_is_counted_once_for_all_that_read_it(plan):
+    files = plan.uplift.inputFiles()
+    assert files and all("cohortlift-uplift" in f for f in files)
