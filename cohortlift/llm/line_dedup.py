@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 from cohortlift.llm.components import connected
 from cohortlift.llm.packed import Hashes, bucket_count, shared_hashes
 from cohortlift.llm.words import FOLDED_VALUES, NO_PUNCTUATION, mix, slices, text_bytes, words_of
-from cohortlift.plans.storage import materialize, materialize_only
+from cohortlift.plans.storage import materialize, materialize_only, shuffles_removed_early
 
 #: Bits in which the fingerprints of similar lines differ at most; those of unrelated lines differ in about 32.
 MOST_BITS = 16
@@ -244,14 +244,15 @@ def _similar_groups(lines: DataFrame, similarity: float, count: int) -> DataFram
         pairs = np.unique(np.stack([of.astype(np.uint64), blocks]), axis=1)
         yield Hashes(keys, np.zeros(len(keys)), pairs[0].astype(np.int64), pairs[1])
 
-    found = shared_hashes(long.select("key", "words"), hashed, bucket_count(spark, 8 * count))
-    prints = long.groupBy("key").agg(F.first("print").alias("print"), F.first("size").alias("size"))
-    sharing = materialize(found.select("key", "shared").join(prints, "key"), "blocks")
+    found = materialize(shared_hashes(long.select("key", "words"), hashed, bucket_count(spark, 8 * count)).select("key", "shared"), "shared")
+    # The words of all lines are large, so they are shuffled only here.
+    sharing = found.join(long.select("key", "print", "size", "words"), "key").dropDuplicates(["key"])
+    sharing = materialize(sharing, "blocks", compression="zstd")
     token = F.explode("shared").alias("token")
     most = f"cast(floor({1 - similarity} * greatest(size_a, size_b) + 1e-9) as int)"
 
     def words_of_lines(keys: DataFrame) -> DataFrame:
-        return long.select("key", "size", "words").join(keys, "key").groupBy("key").agg(F.first("size").alias("size"), F.first("words").alias("words"))
+        return sharing.select("key", "size", "words").join(keys, "key")
 
     def links(pairs: DataFrame) -> DataFrame:
         # Words are large, so only lines with a close fingerprint fetch theirs.
@@ -310,7 +311,7 @@ def remove_repeated_lines(
 
     def repeated() -> DataFrame:
         lines = docs.where("id is not null").mapInArrow(split, f"id {kind}, line int, key bigint, size int, print bigint, words string")
-        lines = materialize(lines, "lines")
+        lines = materialize(lines, "lines", compression="zstd")
         groups = _similar_groups(lines, similarity, lines.count())
         grouped = lines.select("id", "line", "key").join(groups, "key", "left").select("id", "line", F.coalesce("root", "key").alias("group"))
         first = grouped.groupBy("group").agg(F.min(F.struct("id", "line")).alias("first"), F.count("*").alias("k")).where("k > 1").drop("k")
@@ -319,7 +320,8 @@ def remove_repeated_lines(
             .groupBy(F.col("id").alias("of")).agg(F.collect_set("line").alias("gone"))
         )
 
-    gone = materialize_only(repeated, "repeated-lines")
+    with shuffles_removed_early(docs.sparkSession):
+        gone = materialize_only(repeated, "repeated-lines")
 
     def rewrite(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

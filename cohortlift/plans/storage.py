@@ -8,7 +8,8 @@ it lies on a local disk that the executors of a cluster don't share. Published t
 from __future__ import annotations
 
 import uuid
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
@@ -32,15 +33,16 @@ def shared_dir(spark: SparkSession) -> str:
     return found.rstrip("/")
 
 
-def materialize(df: DataFrame, name: str = "table") -> DataFrame:
+def materialize(df: DataFrame, name: str = "table", compression: str | None = None) -> DataFrame:
     """Write ``df`` as a Parquet table in the shared folder and read it back.
 
     The table is computed once, in one job, and what reads it survives the loss
     of the executors that built it. It is removed when the application ends.
+    compression: the session's, unless given.
     """
     spark = df.sparkSession
     path = f"{shared_dir(spark)}/cohortlift-{name}-{uuid.uuid4().hex}"
-    df.write.parquet(path)
+    df.write.parquet(path, compression=compression)
     location = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
     files = location.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
     files.deleteOnExit(location)
@@ -66,6 +68,21 @@ def materialize_only(build: Callable[[], DataFrame], name: str = "table") -> Dat
     return table
 
 
+@contextmanager
+def shuffles_removed_early(spark: SparkSession) -> Iterator[None]:
+    """Have Spark remove the shuffle files of each query when it ends, not when its DataFrames are garbage.
+
+    For steps that follow one another through materialized tables: a query that runs again would shuffle again.
+    """
+    name = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+    before = spark.conf.get(name, "false")
+    spark.conf.set(name, "true")
+    try:
+        yield
+    finally:
+        spark.conf.set(name, before)
+
+
 def default_output_dir(spark: SparkSession, name: str) -> str:
     """A fresh folder for a published table when the caller gives none.
 

@@ -1,4 +1,6 @@
 import random
+import time
+from pathlib import Path
 
 import numpy as np
 
@@ -84,6 +86,24 @@ def test_odd_rows(spark):
     assert remove_repeated_lines(docs.limit(0)).count() == 0
 
 
+def test_steps_leave_no_shuffle_files(spark):
+    rng = random.Random(8)
+    # Words made up for the test.
+    rows = [(i, " ".join(rng.choices([f"w{chr(97 + k)}" for k in range(26)], k=12))) for i in range(50)]
+    docs = spark.createDataFrame(rows + [(i + 50, text) for i, text in rows], "doc_id long, text string")
+    folders = spark.sparkContext._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager().localDirsString()
+    files = lambda: {x for folder in folders for x in Path(folder).rglob("shuffle_*.data")}
+    setting = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+    before, value = files(), spark.conf.get(setting)
+    remove_repeated_lines(docs)
+    # Spark removes the files of a query shortly after it ends.
+    end = time.monotonic() + 5
+    while files() - before and time.monotonic() < end:
+        time.sleep(0.1)
+    assert not files() - before
+    assert spark.conf.get(setting) == value
+
+
 def test_word_edits_equal_the_plain_recurrence():
     rng = random.Random(9)
     for _ in range(300):
