activity_store_update: find what was delivered in one pass

Symptom: an update of the activity table read all activity nine times, twice for each merge and once to find the first and last delivery.
Evidence: on 8.0 million activity rows (0.09 GB) activity_store_update read 78.1 million rows; every merge looked through the whole table for the dates it would change, and again for its rows.
Fix: the activity dates of each delivery are found in one pass that all merges share, and a merge bounds received_at itself, so its scan skips files and row groups of other days.
Effect: at 1 GB of input CPU 849 -> 855 s, shuffle 4.32 -> 4.32 GB, spill 0.00 -> 0.00 GB, read 7.08 -> 2.97 GB, longest task 15 -> 18 s, peak JVM execution memory of a task 638 -> 638 MB; at 6 GB of input CPU 3018 -> 2921 s, shuffle 26.00 -> 26.00 GB, spill 0.00 -> 0.00 GB, read 42.41 -> 17.68 GB, longest task 12 -> 15 s, peak JVM execution memory of a task 638 -> 638 MB; with hot keys, at 1 GB of input CPU 883 -> 717 s, shuffle 3.83 -> 3.83 GB, spill 0.00 -> 0.00 GB, read 6.74 -> 2.72 GB, longest task 13 -> 14 s, peak JVM execution memory of a task 570 -> 570 MB.

@@ -57,12 +57,16 @@ def activity_store_update(spark: SparkSession, source_dir: str, store: str | Non
     """
     activity = load_sources(spark, source_dir, ["activity"]).activity
     store = store or default_output_dir(spark, "activity_store")
-    first, last = activity.agg(*(f(utc_date(F.col("received_at"))) for f in (F.min, F.max))).first()
-    if last is not None:
-        recent = [last - dt.timedelta(days=n) for n in reversed(range(daily))]
-        activity_store.merge_deliveries(activity, store, first, last - dt.timedelta(days=daily))
-        for day in recent:
-            activity_store.merge_deliveries(activity, store, day, day)
+    days = activity_store.delivered_days(activity).persist()
+    try:
+        first, last = days.agg(F.min("delivery"), F.max("delivery")).first()
+        if last is not None:
+            recent = [last - dt.timedelta(days=n) for n in reversed(range(daily))]
+            activity_store.merge_deliveries(activity, store, first, last - dt.timedelta(days=daily), days)
+            for day in recent:
+                activity_store.merge_deliveries(activity, store, day, day, days)
+    finally:
+        days.unpersist()
     return activity_store.read_activity_store(spark, store)
 
 

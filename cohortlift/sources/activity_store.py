@@ -16,7 +16,7 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cohortlift.sources.readers import utc_date
+from cohortlift.sources.readers import utc_date, utc_midnight
 from cohortlift.streaming.common import read_increments
 
 KEYS = ["activity_date", "user_id", "join_date", "country_code", "platform"]
@@ -45,16 +45,33 @@ def read_activity_store(spark: SparkSession, store: str) -> DataFrame:
     return _current(spark, store, _state(spark, store)[2]).select(*KEYS, "n_rows", "first_received_at", "last_received_at")
 
 
-def merge_deliveries(activity: DataFrame, store: str, first: dt.date, last: dt.date) -> None:
-    """Merge the deliveries of the days from ``first`` to ``last`` into the table; those already in it change nothing."""
+def delivered_days(activity: DataFrame) -> DataFrame:
+    """The activity dates in each delivery. However many rows there are, this has one for each pair of days at most."""
+    return activity.select(utc_date(F.col("received_at")).alias("delivery"), "activity_date").distinct()
+
+
+def _rows_to_merge(activity: DataFrame, deliveries: list[dt.date], merged: set[dt.date]) -> DataFrame:
+    """Rows of these deliveries, which are all between the first and last of them but those merged before."""
+    received, end = F.col("received_at"), max(deliveries) + dt.timedelta(days=1)
+    # Bounds on the stored column, not on a day made from it, let the scan skip files and row groups of other days.
+    inside = (received >= utc_midnight(F.lit(min(deliveries)))) & (received < utc_midnight(F.lit(end)))
+    return activity.filter(inside & ~utc_date(received).isin(sorted(merged)))
+
+
+def merge_deliveries(activity: DataFrame, store: str, first: dt.date, last: dt.date, days: DataFrame | None = None) -> None:
+    """Merge the deliveries of the days from ``first`` to ``last`` into the table; those already in it change nothing.
+
+    days: the ``delivered_days`` of ``activity``, for callers that merge several times and have kept them.
+    """
     spark = activity.sparkSession
     version, merged, sides = _state(spark, store)
-    day = utc_date(F.col("received_at"))
-    new = activity.filter(day.between(F.lit(first), F.lit(last)) & ~day.isin(sorted(merged)))
-    received = F.col("received_at")
-    found = new.agg(F.collect_set("activity_date").alias("days"), F.collect_set(day).alias("deliveries")).first()
+    delivery = F.col("delivery")
+    days = delivered_days(activity) if days is None else days
+    missing = days.filter(delivery.between(F.lit(first), F.lit(last)) & ~delivery.isin(sorted(merged)))
+    found = missing.agg(F.collect_set("activity_date").alias("days"), F.collect_set("delivery").alias("deliveries")).first()
     if not found["days"]:
         return
+    new, received = _rows_to_merge(activity, found["deliveries"], merged), F.col("received_at")
     before = {d: sides[d] for d in found["days"] if d in sides}
     # New and stored rows are added up together, so that each is sent to its like only once.
     delivered = new.select(*KEYS, F.lit(1).cast("bigint").alias("n_rows"), received.alias("first_received_at"), received.alias("last_received_at"))

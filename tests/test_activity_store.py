@@ -4,8 +4,12 @@ import datetime as dt
 import os
 import random
 
+from pyspark.sql import functions as F
+
+from cohortlift.plans import jobs
 from cohortlift.plans.storage import shared_dir
-from cohortlift.sources.activity_store import KEYS, merge_deliveries, read_activity_store
+from cohortlift.sources.activity_store import KEYS, _rows_to_merge, merge_deliveries, read_activity_store
+from cohortlift.sources.readers import Sources
 from cohortlift.sources.schemas import SCHEMAS
 
 
@@ -64,3 +68,27 @@ def test_a_merge_writes_no_second_copy_of_the_delivery(spark, tmp_path):
     before = set(os.listdir(shared))
     merge_deliveries(delivered(spark), str(tmp_path / "store"), dt.date(2024, 4, 1), dt.date(2024, 4, 7))
     assert set(os.listdir(shared)) == before
+
+
+def test_an_update_looks_through_all_rows_once_and_then_once_for_each_merge(spark, tmp_path, monkeypatch):
+    activity, read = delivered(spark), spark.sparkContext.accumulator(0)
+    counted = F.udf(lambda day: read.add(1) or day, "date").asNondeterministic()
+    monkeypatch.setattr(jobs, "load_sources", lambda *_: Sources(activity=activity.withColumn("activity_date", counted("activity_date"))))
+    jobs.activity_store_update(spark, "", str(tmp_path / "store"), daily=3)
+    assert read.value == 300 * (1 + 4)
+    assert sum(r[5] for r in stored(spark, str(tmp_path / "store"))) == 300
+
+
+def test_a_merge_skips_files_of_other_days(spark, tmp_path):
+    delivered(spark).write.parquet(str(tmp_path / "activity"))
+    rows = _rows_to_merge(spark.read.parquet(str(tmp_path / "activity")), [dt.date(2024, 4, 5), dt.date(2024, 4, 3)], {dt.date(2024, 4, 4)})
+    pushed = rows._jdf.queryExecution().executedPlan().toString().split("PushedFilters: ")[1]
+    assert "GreaterThanOrEqual(received_at,2024-04-03" in pushed and "LessThan(received" in pushed
+    assert {r["received_at"].day for r in rows.collect()} == {3, 5}
+
+
+def test_rows_without_a_time_of_receipt_or_a_date_are_left_out(spark, tmp_path):
+    day, noon = dt.date(2024, 4, 1), dt.datetime(2024, 4, 1, 12, tzinfo=dt.timezone.utc)
+    rows = [(day, "u1", day, None, None, noon), (day, "u1", day, None, None, noon), (day, "u2", day, "US", "iOS", None), (None, "u3", day, "US", "iOS", noon)]
+    merge_deliveries(spark.createDataFrame(rows, "activity_date date, user_id string, join_date date, country_code string, platform string, received_at timestamp"), str(tmp_path / "store"), day, day)
+    assert [(r[1], r[5]) for r in stored(spark, str(tmp_path / "store"))] == [("u1", 2)]
