rolling_active_users: send each player's active days in one row, once

Symptom: counting daily, weekly and monthly players shuffled more than four times as much as it read.
Evidence: on 8.0 million activity rows (0.09 GB) rolling_active_users shuffled 423 MB. A row for each active day was sent twice, once to drop repeats and once to order a player's days, and all of that ran a second time only to list the segments.
Fix: a player's days are sent once, as bits in one row, and the next active day is looked up in that row, without a sort. Days without a change are filled in from the count before them, so no second pass lists the segments.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1068 -> 494 s, shuffle 4.63 -> 0.74 GB, spill 0.00 -> 0.00 GB, read 0.73 -> 0.36 GB, longest task 17 -> 24 s, peak JVM execution memory of a task 537 -> 436 MB; at 6 GB of input CPU 5290 -> 1738 s, shuffle 28.25 -> 4.96 GB, spill 0.00 -> 0.00 GB, read 4.38 -> 2.19 GB, longest task 15 -> 17 s, peak JVM execution memory of a task 537 -> 470 MB; with hot keys, at 1 GB of input CPU 978 -> 417 s, shuffle 3.96 -> 0.65 GB, spill 0.00 -> 0.00 GB, read 0.67 -> 0.33 GB, longest task 21 -> 17 s, peak JVM execution memory of a task 470 -> 336 MB.

@@ -8,7 +8,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cohortlift.functions.numeric import safe_divide
@@ -21,6 +21,25 @@ def _segment_rows(activity: DataFrame, countries: DataFrame, keys: list[str]) ->
     return country_lookup_join(activity, countries).dropna(subset=keys)
 
 
+def _active_days(rows: DataFrame, keys: list[str], start: dt.date, last: dt.date) -> DataFrame:
+    """Each player's active days per segment, with the player's next one as ``following``.
+
+    A player's days cross the network in one row, as bits of numbers that hold 64 days each.
+    """
+    place = F.datediff("activity_date", F.lit(start))
+    bit = F.call_function("shiftleft", F.lit(1).cast("bigint"), F.pmod(place, F.lit(64)))
+    blocks = range(0, (last - start).days + 1, 64)
+    players = rows.groupBy(*keys, "user_id").agg(*(F.bit_or(F.when(place.between(b, b + 63), bit)).alias(f"from_{b}") for b in blocks))
+
+    def places(block: int) -> Column:
+        return F.filter(F.sequence(F.lit(block), F.lit(block + 63)), lambda p: F.getbit(f"from_{block}", p - block) == 1)
+
+    in_order = players.select(*keys, F.concat(*map(places, blocks)).alias("places"))
+    days = in_order.select(*keys, "places", F.posexplode("places").alias("n", "place"))
+    day = lambda place: F.date_add(F.lit(start), place)
+    return days.select(*keys, day(F.col("place")).alias("activity_date"), day(F.get("places", F.col("n") + 1)).alias("following"))
+
+
 def rolling_active_users(activity: DataFrame, countries: DataFrame, keys: list[str], first: dt.date, last: dt.date) -> DataFrame:
     """Distinct players per segment active on each day, in the 7 and in the 30 days up to it.
 
@@ -30,21 +49,23 @@ def rolling_active_users(activity: DataFrame, countries: DataFrame, keys: list[s
     the end of the window or on the next active day, whichever comes first;
     no day is copied into the windows that hold it.
     """
-    seen = activity.filter(F.col("activity_date").between(F.lit(first - dt.timedelta(days=MONTH - 1)), F.lit(last)))
-    days = _segment_rows(seen, countries, keys).select(*keys, "user_id", "activity_date").distinct()
-    following = F.lead("activity_date").over(Window.partitionBy(*keys, "user_id").orderBy("activity_date"))
+    start = first - dt.timedelta(days=MONTH - 1)
+    seen = activity.filter(F.col("activity_date").between(F.lit(start), F.lit(last)))
+    days = _active_days(_segment_rows(seen, countries, keys), keys, start, last)
     sizes = {"dau": 1, "wau": WEEK, "mau": MONTH}
     change = lambda day, **by: F.struct(day.alias("day"), *(F.lit(by.get(k, 0)).alias(k) for k in sizes))
-    start = change(F.col("activity_date"), dau=1, wau=1, mau=1)
+    begins = change(F.col("activity_date"), dau=1, wau=1, mau=1)
     ends = [change(F.least(F.date_add("activity_date", n), "following"), **{name: -1}) for name, n in sizes.items()]
-    changes = days.withColumn("following", following).select(*keys, F.inline(F.array(start, *ends)))
+    changes = days.select(*keys, F.inline(F.array(begins, *ends))).filter(F.col("day") <= F.lit(last))
     per_day = changes.groupBy(*keys, F.greatest("day", F.lit(first)).alias("day")).agg(*(F.sum(k).alias(k) for k in sizes))
-    every_day = per_day.select(*keys).distinct().select(*keys, F.explode(F.sequence(F.lit(first), F.lit(last))).alias("day"))
-    so_far = Window.partitionBy(*keys).orderBy("day").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    # Counts hold until the next day on which one changes.
+    by_day = Window.partitionBy(*keys).orderBy("day")
+    until = F.coalesce(F.date_sub(F.lead("day").over(by_day), 1), F.lit(last))
+    so_far = by_day.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     return (
-        every_day.join(per_day, [*keys, "day"], "left")
-        .select(*keys, "day", *(F.coalesce(F.sum(k).over(so_far), F.lit(0)).cast("bigint").alias(k) for k in sizes))
+        per_day.select(*keys, "day", until.alias("until"), *(F.sum(k).over(so_far).alias(k) for k in sizes))
         .filter("mau > 0")
+        .select(*keys, F.explode(F.sequence("day", "until")).alias("day"), *sizes)
         .withColumn("stickiness", safe_divide(F.col("dau"), F.col("mau")))
     )
 
