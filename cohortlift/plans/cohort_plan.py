@@ -73,14 +73,20 @@ class CohortPlan:
     def totals(self) -> DataFrame:
         return materialize(self._unit_totals(self.keys, self.base_keys), "cohort_totals")
 
-    def cells(self, keys: list[str] | None = None) -> DataFrame:
-        """Cohort cells at ``keys``, which are those of the plan or its ``base_keys``."""
+    def cells(self, keys: list[str] | None = None, written: bool = True) -> DataFrame:
+        """Cohort cells at ``keys``, which are those of the plan or its ``base_keys``.
+
+        written: as a table, for several readers. One that reads them once does without, and columns that it leaves out aren't computed.
+        """
         keys = list(self.keys if keys is None else keys)
         tag = tuple(keys)
         if tag not in self._cells:
             totals = self.totals.filter(F.col("pooled") == F.lit(keys != self.keys))
             totals = totals.drop("pooled", *[k for k in self.keys if k not in keys])
-            self._cells[tag] = materialize(cohorts.cohort_cells(totals, keys, self.max_date, self.config, self.reached_only), "cells")
+            cells = cohorts.cohort_cells(totals, keys, self.max_date, self.config, self.reached_only)
+            if not written:
+                return cells
+            self._cells[tag] = materialize(cells, "cells")
         return self._cells[tag]
 
     @cached_property

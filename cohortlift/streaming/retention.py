@@ -51,4 +51,4 @@ def read_retention_triangle(
     """The retention triangle over the activity rows stored so far."""
     activity = with_days(read_stored(spark, target, INCREMENT_SCHEMA))
     plan = CohortPlan(Sources(activity=activity, countries=countries, installs=installs), config)
-    return cohorts.retention_triangle(plan.cells(), plan.keys)
+    return cohorts.retention_triangle(plan.cells(written=False), plan.keys)

@@ -7,13 +7,15 @@ from decimal import Decimal
 import pytest
 
 from cohortlift.config import DEFAULT_CONFIG, LtvConfig
+from cohortlift.operators import cohorts
+from cohortlift.plans.cohort_plan import CohortPlan
 from cohortlift.sources.schemas import SCHEMAS
 from cohortlift.streaming import common, retention
 from cohortlift.streaming.common import read_stored
 from cohortlift.streaming.daily_active_users import INCREMENT_SCHEMA, read_daily_active_users, start_daily_active_users
 from cohortlift.streaming.daily_user_revenue import added_up, read_daily_user_revenue, revenue_increment
 from cohortlift.streaming.retention import read_retention_triangle, start_activity_store
-from tests.fixtures import act, frames
+from tests.fixtures import act, frames, install
 
 
 def test_row_of_eleven_days_ago_counts(spark, tmp_path):
@@ -87,3 +89,21 @@ def test_activity_is_stored_in_one_row_per_user_and_place(spark, tmp_path):
     assert read_stored(spark, target, retention.INCREMENT_SCHEMA).count() == 1
     triangle = read_retention_triangle(spark, target, s.countries, s.installs, LtvConfig())
     assert sorted(r["age"] for r in triangle.collect() if r["active"]) == [0, 1, 2, 5]
+
+
+def test_triangle_of_the_stream_equals_that_of_the_tables_and_computes_nothing_else(spark, tmp_path):
+    feed, target, countries = f"{tmp_path}/feed", f"{tmp_path}/out", [("us", "United States"), ("de", None)]
+    played = act("u1", 2, [0, 1, 5]) * 2 + act("u2", 2, [0, 3], code=None) + act("u3", 3, [0, 2], platform=None) + act("u4", 3, [1]) + act("u5", 3, [0, 4]) + act("u6", 4, [0], code="DE")
+    s = frames(spark, activity=played, countries=countries, installs=[install("u1", 2), install("u1", 2), install(None, 2), install("u5", 3, source=None)])
+    s.activity.write.parquet(feed)
+    start_activity_store(spark, feed, target, f"{tmp_path}/checkpoint").awaitTermination()
+    triangle = read_retention_triangle(spark, target, s.countries, s.installs, LtvConfig())
+
+    s.purchases = s.guild_joins = s.ad_spend = None
+    plan = CohortPlan(s, LtvConfig())
+    expected = cohorts.retention_triangle(plan.cells(), plan.keys)
+    assert triangle.dtypes == expected.dtypes and sorted(triangle.collect()) == sorted(expected.collect())
+    assert sum(r["active"] for r in triangle.collect()) == 5
+    # Retention needs neither sums of revenue nor the latest day of all activity.
+    text = triangle._jdf.queryExecution().executedPlan().toString()
+    assert "Window" not in text and "ubquery" not in text
